@@ -42,7 +42,8 @@ def cut_lineage(df: DataFrame) -> DataFrame:
     """Materialise ``df`` in the reliable checkpoint folder and return it.
 
     The result survives the loss of executors, keeps the partitioning of
-    ``df`` and has a short plan, so loops do not grow their plans.
+    ``df`` and has a short plan, so loops do not grow their plans.  An eager
+    checkpoint computes ``df`` once, in the job that writes it.
     """
     checkpoint_dir(df.sparkSession)
     return df.checkpoint(eager=True)

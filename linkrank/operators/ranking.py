@@ -20,6 +20,7 @@ from __future__ import annotations
 
 from collections.abc import Callable
 
+from pyspark import StorageLevel
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
@@ -36,9 +37,13 @@ def _partitions(df: DataFrame) -> int:
 
 
 def partitioned_edges(link_edges: DataFrame, key: str) -> DataFrame:
-    """Edges hash-partitioned by ``key`` and checkpointed, for reuse across iterations."""
+    """Edges hash-partitioned by ``key`` and cached for reuse across iterations.
+
+    A lost cached partition is rebuilt from the scan and one shuffle, so the
+    cache needs no checkpoint; ``unpersist`` it when the loop ends.
+    """
     edges = edges_only(link_edges)
-    return cut_lineage(edges.repartition(_partitions(edges), key))
+    return edges.repartition(_partitions(edges), key).persist(StorageLevel.MEMORY_AND_DISK)
 
 
 # --------------------------------------------------------------------------- PageRank
@@ -58,11 +63,10 @@ def pagerank_step(state: DataFrame, edges_by_src: DataFrame, n: int, damping: fl
     """One damped update of ``state(id, out_degree, in_degree, rank)``.
 
     ``rank'(v) = (1-d)/N + d*m/N + d * sum over u->v of rank(u)/out_degree(u)``
-    where ``m`` is the rank held by dangling vertices.
+    where ``m`` is the rank held by dangling vertices.  ``m`` is a one-row
+    aggregate joined into the same plan, so a step is a single job.
     """
-    mass_row = state.filter(F.col("out_degree") == 0).agg(F.sum("rank").alias("m")).collect()[0]
-    mass = float(mass_row["m"] or 0.0)
-    base = (1.0 - damping) / n + damping * mass / n
+    mass = state.filter(F.col("out_degree") == 0).agg(F.coalesce(F.sum("rank"), F.lit(0.0)).alias("_mass"))
     shares = state.filter(F.col("out_degree") > 0).select(
         F.col("id").alias("src"), (F.col("rank") / F.col("out_degree")).alias("share")
     )
@@ -72,11 +76,16 @@ def pagerank_step(state: DataFrame, edges_by_src: DataFrame, n: int, damping: fl
         .agg(F.sum("share").alias("incoming"))
         .withColumnRenamed("dst", "id")
     )
-    return state.join(incoming, "id", "left").select(
-        "id",
-        "out_degree",
-        "in_degree",
-        (F.lit(base) + F.lit(damping) * F.coalesce(F.col("incoming"), F.lit(0.0))).alias("rank"),
+    base = F.lit((1.0 - damping) / n) + F.lit(damping / n) * F.col("_mass")
+    return (
+        state.join(incoming, "id", "left")
+        .crossJoin(F.broadcast(mass))
+        .select(
+            "id",
+            "out_degree",
+            "in_degree",
+            (base + F.lit(damping) * F.coalesce(F.col("incoming"), F.lit(0.0))).alias("rank"),
+        )
     )
 
 
@@ -103,7 +112,6 @@ def pagerank(
     count = n if n is not None else degrees.count()
     if count == 0:
         return degrees.select("id", F.lit(0.0).alias("rank"))
-    edges = partitioned_edges(link_edges, "src")
     start = F.lit(1.0 / count)
     if initial is None:
         state = degrees.withColumn("rank", start)
@@ -112,14 +120,17 @@ def pagerank(
         state = degrees.join(saved, "id", "left").select(
             "id", "out_degree", "in_degree", F.coalesce(F.col("_saved"), start).alias("rank")
         )
-    state = cut_lineage(state)
-    for k in range(first_iteration, first_iteration + iterations):
-        nxt = pagerank_step(state, edges, count, damping)
-        if drop_isolated and k == 1:
-            nxt = nxt.filter((F.col("out_degree") > 0) | (F.col("in_degree") > 0))
-        state = cut_lineage(nxt)
-        if on_iteration is not None:
-            on_iteration(k, state)
+    edges = partitioned_edges(link_edges, "src")
+    try:
+        for k in range(first_iteration, first_iteration + iterations):
+            nxt = pagerank_step(state, edges, count, damping)
+            if drop_isolated and k == 1:
+                nxt = nxt.filter((F.col("out_degree") > 0) | (F.col("in_degree") > 0))
+            state = cut_lineage(nxt)
+            if on_iteration is not None:
+                on_iteration(k, state)
+    finally:
+        edges.unpersist()
     return state.select("id", "rank")
 
 
@@ -148,10 +159,30 @@ def hub_step(authorities: DataFrame, edges: DataFrame, value_type: str = "double
     return summed.withColumnRenamed("src", "id")
 
 
-def _max_scores(auth: DataFrame, hub: DataFrame) -> tuple[float, float]:
-    a = auth.agg(F.max("authority").cast("double")).collect()[0][0] or 0.0
-    h = hub.agg(F.max("hub").cast("double")).collect()[0][0] or 0.0
-    return float(a), float(h)
+def _max_scores(state: DataFrame) -> tuple[float, float]:
+    row = state.agg(F.max("authority").cast("double"), F.max("hub").cast("double")).collect()[0]
+    return float(row[0] or 0.0), float(row[1] or 0.0)
+
+
+def _hits_round(state: DataFrame, by_src: DataFrame, by_dst: DataFrame, value_type: str) -> DataFrame:
+    """One simultaneous round: both new scores read ``state`` (the previous round)."""
+    new_auth = authority_step(state.select("id", "hub"), by_src, value_type)
+    new_hub = hub_step(state.select("id", "authority"), by_dst, value_type)
+    return new_auth.join(new_hub, "id", "full")
+
+
+def _normalised(state: DataFrame) -> DataFrame:
+    """Scores divided by their round's maxima (no division by 0); the maxima
+    are a one-row aggregate joined into the same plan."""
+    top = state.agg(F.max("authority").alias("_ma"), F.max("hub").alias("_mh"))
+    scaled = state.crossJoin(F.broadcast(top))
+    return scaled.select(
+        "id",
+        F.when(F.coalesce(F.col("_ma"), F.lit(0.0)) == 0, F.col("authority"))
+        .otherwise(F.col("authority") / F.col("_ma"))
+        .alias("authority"),
+        F.when(F.coalesce(F.col("_mh"), F.lit(0.0)) == 0, F.col("hub")).otherwise(F.col("hub") / F.col("_mh")).alias("hub"),
+    )
 
 
 def hits(
@@ -171,59 +202,62 @@ def hits(
     scores by that round's largest score.  A vertex without in-edges has
     authority 0 and one without out-edges hub 0 once a round has run.
     ``on_round(k, authority, hub)`` sees each round's checkpointed scores.
+
+    Sums are exact (``decimal(38,0)``) while ``M * D**k`` stays below
+    ``10**37``, with ``M`` the largest score so far and ``D`` the largest
+    degree; a round that could pass it switches the run to doubles (and, for
+    ``normalize="max"``, to dividing every round).  Exact scores are divided
+    by their maxima once, at the end, which equals dividing every round.
     """
     vertices = graph_vertices(link_edges)
     if initial is None:
-        auth = vertices.select("id", F.lit(1).cast(EXACT).alias("authority"))
-        hub = vertices.select("id", F.lit(1).cast(EXACT).alias("hub"))
+        state = vertices.select("id", F.lit(1).cast(EXACT).alias("authority"), F.lit(1).cast(EXACT).alias("hub"))
     else:
         saved = initial.select("id", "authority", "hub")
-        start = vertices.join(saved, "id", "left")
-        auth = start.select("id", F.coalesce(F.col("authority"), F.lit(0.0)).cast(EXACT).alias("authority"))
-        hub = start.select("id", F.coalesce(F.col("hub"), F.lit(0.0)).cast(EXACT).alias("hub"))
-    auth, hub = cut_lineage(auth), cut_lineage(hub)
+        state = vertices.join(saved, "id", "left").select(
+            "id",
+            F.coalesce(F.col("authority"), F.lit(0.0)).cast(EXACT).alias("authority"),
+            F.coalesce(F.col("hub"), F.lit(0.0)).cast(EXACT).alias("hub"),
+        )
+    state = cut_lineage(state)
     value_type = EXACT
     if rounds > 0:
+        top = 1.0 if initial is None else max(_max_scores(state))
+        degree_max = vertex_degrees(link_edges).agg(F.max("in_degree"), F.max("out_degree")).collect()[0]
+        widest = float(max(degree_max[0] or 0, degree_max[1] or 0, 1))
+        checked = top * widest**rounds >= _EXACT_LIMIT
         by_src = partitioned_edges(link_edges, "src")
         by_dst = partitioned_edges(link_edges, "dst")
-        degree_max = vertex_degrees(link_edges).agg(F.max("in_degree"), F.max("out_degree")).collect()[0]
-        max_in, max_out = float(degree_max[0] or 0), float(degree_max[1] or 0)
-        max_a, max_h = _max_scores(auth, hub)
-    for k in range(first_round, first_round + rounds):
-        if value_type == EXACT and max(max_h * max_in, max_a * max_out) >= _EXACT_LIMIT:
-            value_type = "double"
-            auth = auth.select("id", F.col("authority").cast("double").alias("authority"))
-            hub = hub.select("id", F.col("hub").cast("double").alias("hub"))
-            if normalize == "max":
-                auth = _divide(auth, "authority", max_a)
-                hub = _divide(hub, "hub", max_h)
-        new_auth = authority_step(hub, by_src, value_type)
-        new_hub = hub_step(auth, by_dst, value_type)
-        if normalize == "max" and value_type == "double":
-            a_max, h_max = _max_scores(new_auth, new_hub)
-            new_auth, new_hub = _divide(new_auth, "authority", a_max), _divide(new_hub, "hub", h_max)
-        auth, hub = cut_lineage(new_auth), cut_lineage(new_hub)
-        max_a, max_h = _max_scores(auth, hub)
-        if on_round is not None:
-            on_round(k, auth, hub)
-    result = vertices.join(auth, "id", "left").join(hub, "id", "left")
-    result = result.select(
+    try:
+        for k in range(first_round, first_round + rounds):
+            if value_type == EXACT and checked and max(_max_scores(state)) * widest >= _EXACT_LIMIT:
+                value_type = "double"
+                state = state.select(
+                    "id", F.col("authority").cast("double").alias("authority"), F.col("hub").cast("double").alias("hub")
+                )
+                if normalize == "max":
+                    state = _normalised(state)
+            nxt = _hits_round(state, by_src, by_dst, value_type)
+            if normalize == "max" and value_type == "double":
+                nxt = _normalised(nxt)
+            state = cut_lineage(nxt)
+            if on_round is not None:
+                on_round(k, state.select("id", "authority").filter(F.col("authority").isNotNull()),
+                         state.select("id", "hub").filter(F.col("hub").isNotNull()))
+    finally:
+        if rounds > 0:
+            by_src.unpersist()
+            by_dst.unpersist()
+    result = vertices.join(state, "id", "left").select(
         "id",
         F.coalesce(F.col("authority").cast("double"), F.lit(0.0)).alias("authority"),
         F.coalesce(F.col("hub").cast("double"), F.lit(0.0)).alias("hub"),
     )
     if normalize == "max" and value_type == EXACT:
-        a_max, h_max = _max_scores(auth, hub)
-        result = _divide(_divide(result, "authority", a_max), "hub", h_max)
+        result = _normalised(result)
     return result
 
 
-def _divide(df: DataFrame, col: str, by: float) -> DataFrame:
-    if not by:
-        return df
-    return df.withColumn(col, F.col(col).cast("double") / F.lit(float(by)))
-
-
 # --------------------------------------------------------------------------- reports
 
 
