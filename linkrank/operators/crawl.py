@@ -10,12 +10,12 @@ from __future__ import annotations
 
 from dataclasses import dataclass
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from linkrank.functions.codec import decode_payload
 from linkrank.functions.links import captured_href, is_mail_link, link_matches
-from linkrank.functions.urls import with_canonical_url, with_resolved_href
+from linkrank.functions.urls import resolve_href, with_canonical_url, with_resolved_href
 
 
 def distinct_fetches(crawl: DataFrame) -> DataFrame:
@@ -96,10 +96,30 @@ def resolve_links(matches: DataFrame) -> DataFrame:
 
 
 def distinct_links(resolved: DataFrame) -> DataFrame:
-    """One row per ``(doc_id, dst_url)`` with a resolved target."""
+    """One row per ``(doc_id, dst_url)`` with a resolved target, from per-match rows."""
     return resolved.filter(F.col("dst_url").isNotNull()).select("doc_id", "src_url", "dst_url").distinct()
 
 
+def page_targets(html: Column, page_url: Column) -> Column:
+    """Distinct resolved targets of a page, as an array, in first-seen order.
+
+    Matching, mail filtering, resolving and de-duplication run inside the
+    row, so a page's links need no grouping: after decoding (whose Python
+    step hides the ``doc_id`` partitioning from the planner) no shuffle is
+    needed, and a stream needs no state.
+    """
+    kept = F.filter(link_matches(html), lambda m: ~is_mail_link(m))
+    resolved = F.transform(kept, lambda m: resolve_href(captured_href(m), page_url))
+    return F.array_distinct(F.filter(resolved, lambda u: u.isNotNull()))
+
+
+def page_links(decoded: DataFrame) -> DataFrame:
+    """``(doc_id, src_url, dst_url)``: one row per decoded page and distinct target."""
+    return decoded.select(
+        "doc_id", "src_url", F.explode(page_targets(F.col("html"), F.col("src_url"))).alias("dst_url")
+    )
+
+
 def url_vocabulary(pages: DataFrame, links: DataFrame) -> DataFrame:
     """Distinct URLs known to the crawl: page URLs and every link target."""
     return pages.select("url").unionByName(links.select(F.col("dst_url").alias("url"))).distinct()
@@ -115,7 +135,7 @@ class LinkExtraction:
     decoded: DataFrame  # pages decoded: doc_id, fetched_at, src_url, html, decode_ok
     matches: DataFrame  # doc_id, fetched_at, src_url, decode_ok, match_no, anchor, href
     resolved: DataFrame  # kept matches with dst_url
-    links: DataFrame  # doc_id, src_url, dst_url
+    links: DataFrame  # doc_id, src_url, dst_url: distinct targets per fetch
 
 
 def extract_links(crawl: DataFrame, doc_urls: DataFrame, fetches: DataFrame | None = None) -> LinkExtraction:
@@ -136,5 +156,5 @@ def extract_links(crawl: DataFrame, doc_urls: DataFrame, fetches: DataFrame | No
         decoded=decoded,
         matches=matches,
         resolved=resolved,
-        links=distinct_links(resolved),
+        links=page_links(decoded),
     )

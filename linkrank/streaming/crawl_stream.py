@@ -22,8 +22,6 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming.state import GroupStateTimeout
 
 from linkrank.context import new_run_dir
-from linkrank.functions.links import captured_href, is_mail_link, link_matches
-from linkrank.functions.urls import resolve_href
 from linkrank.operators import crawl as C
 from linkrank.operators.graph import dense_index
 from linkrank.sources.tables import SCHEMAS, read_table
@@ -57,14 +55,8 @@ def _run(writer, checkpoint: str) -> None:
 
 
 def fetch_targets(decoded: DataFrame) -> Column:
-    """Distinct resolved targets of each decoded fetch, as an array.
-
-    Matching, mail filtering and resolving run inside the row, so a fetch's
-    targets need no grouping and no streaming state.
-    """
-    kept = F.filter(link_matches(F.col("html")), lambda m: ~is_mail_link(m))
-    resolved = F.transform(kept, lambda m: resolve_href(captured_href(m), F.col("src_url")))
-    return F.array_distinct(F.filter(resolved, lambda u: u.isNotNull()))
+    """Distinct resolved targets of each decoded fetch, as an array."""
+    return C.page_targets(F.col("html"), F.col("src_url"))
 
 
 def _decoded_fetches(spark: SparkSession, tables: str, stream: DataFrame) -> DataFrame:
