@@ -65,3 +65,44 @@ def new_run_dir(spark: SparkSession, job: str) -> str:
     """A fresh folder for one run of ``job``; runs never share a folder."""
     stamp = datetime.now(timezone.utc).strftime("%Y%m%dT%H%M%S")
     return f"{output_root(spark)}/{job}/run-{stamp}-{uuid.uuid4().hex[:8]}"
+
+
+class RunFolder:
+    """The output folder of one job run, which a rerun can resume.
+
+    A stage's table counts as complete once Spark's committer has written its
+    ``_SUCCESS`` marker.  Rerunning with the same folder reuses complete
+    stages; a stage left half-written by a stopped run is written again
+    beside it (``<name>.retry-<id>``), so nothing is ever deleted.
+    """
+
+    def __init__(self, spark: SparkSession, path: str):
+        self.spark = spark
+        self.path = path.rstrip("/")
+        jvm = spark.sparkContext._jvm
+        self._path_class = jvm.org.apache.hadoop.fs.Path
+        self._fs = self._path_class(self.path).getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
+
+    def _complete(self, path: str) -> bool:
+        return bool(self._fs.exists(self._path_class(f"{path}/_SUCCESS")))
+
+    def done(self, name: str) -> str | None:
+        """Path of a complete output of stage ``name``, if any."""
+        candidates = [f"{self.path}/{name}"]
+        matches = self._fs.globStatus(self._path_class(f"{self.path}/{name}.retry-*")) or []
+        candidates += sorted(str(status.getPath()) for status in matches)
+        return next((c for c in candidates if self._complete(c)), None)
+
+    def write(self, name: str, df: DataFrame) -> DataFrame:
+        """Write stage ``name`` unless it is complete; return its table."""
+        found = self.done(name)
+        if found is None:
+            found = f"{self.path}/{name}"
+            if self._fs.exists(self._path_class(found)):
+                found = f"{found}.retry-{uuid.uuid4().hex[:8]}"
+            df.write.parquet(found)
+        return self.spark.read.parquet(found)
+
+    def read(self, name: str) -> DataFrame | None:
+        found = self.done(name)
+        return None if found is None else self.spark.read.parquet(found)

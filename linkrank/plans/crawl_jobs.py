@@ -12,7 +12,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from linkrank.context import new_run_dir
+from linkrank.context import RunFolder, new_run_dir
 from linkrank.functions.links import captured_href, is_mail_link, link_matches
 from linkrank.functions.urls import href_reason, page_url_reason, url_host_text, with_resolved_href
 from linkrank.operators import crawl as C
@@ -148,34 +148,61 @@ def build_reverse_graph(spark: SparkSession, tables: str, site: str = DEFAULT_SI
     return spark.read.parquet(f"{run_dir}/reverse")
 
 
-def crawl_to_rankings(spark: SparkSession, tables: str, site: str = DEFAULT_SITE, k: int = 30) -> DataFrame:
+def crawl_to_rankings(
+    spark: SparkSession, tables: str, site: str = DEFAULT_SITE, k: int = 30, run_dir: str | None = None
+) -> DataFrame:
     """Whole run from raw crawl to the top-``k`` URLs by PageRank, authority and hub.
 
-    Writes the dictionary, the forward and reverse lists, a snapshot per
-    iteration and round, and the three top lists under one run folder.
+    Writes the quarantine, links, dictionary, site graph, forward and reverse
+    lists, a snapshot per PageRank iteration and HITS round, and the three top
+    lists under one run folder.  Given the ``run_dir`` of a stopped run, it
+    reuses every complete table and resumes both rankings from their last
+    complete snapshot.
     """
-    run_dir, edges, dictionary = _build_graph(spark, tables, site)
-    G.adjacency_lists(edges).write.parquet(f"{run_dir}/forward")
-    G.reverse_graph(edges).write.parquet(f"{run_dir}/reverse")
+    run = RunFolder(spark, run_dir or new_run_dir(spark, "crawl_to_rankings"))
+    chain = _chain(spark, tables)
+    run.write("quarantine", chain.rejects.select("doc_id", "fetched_at", "payload"))
+    links = run.write("links", chain.links)
+    pages = run.write("pages", chain.pages)
+    dictionary = run.read("url_dictionary")
+    if dictionary is None:
+        dictionary = run.write("url_dictionary", G.build_url_index(C.url_vocabulary(pages, links)))
+    edges = run.write("edges", site_graph(spark, links, pages, dictionary, site))
+    run.write("forward", G.adjacency_lists(edges))
+    run.write("reverse", G.reverse_graph(edges))
     n = G.graph_vertices(edges).count()
 
-    def rank_snapshot(i: int, state: DataFrame) -> None:
-        state.select("id", "rank").write.parquet(f"{run_dir}/rank_{i}")
+    done_ranks = [i for i in range(1, ITERATIONS + 1) if run.done(f"rank_{i}")]
+    start = max(done_ranks, default=0)
+    ranks = run.read(f"rank_{start}") if start else None
+    if start < ITERATIONS:
+        ranks = R.pagerank(
+            edges,
+            ITERATIONS - start,
+            DAMPING,
+            n=n,
+            initial=ranks,
+            first_iteration=start + 1,
+            on_iteration=lambda i, state: run.write(f"rank_{i}", state.select("id", "rank")),
+        )
+
+    done_rounds = [i for i in range(1, ITERATIONS + 1) if run.done(f"authority_{i}") and run.done(f"hub_{i}")]
+    start = max(done_rounds, default=0)
+    saved = None
+    if start:
+        saved = run.read(f"authority_{start}").join(run.read(f"hub_{start}"), "id", "full")
 
     def hits_snapshot(i: int, auth: DataFrame, hub: DataFrame) -> None:
-        auth.write.parquet(f"{run_dir}/authority_{i}")
-        hub.write.parquet(f"{run_dir}/hub_{i}")
+        run.write(f"authority_{i}", auth)
+        run.write(f"hub_{i}", hub)
 
-    ranks = R.pagerank(edges, ITERATIONS, DAMPING, n=n, on_iteration=rank_snapshot)
-    scores = R.hits(edges, ITERATIONS, on_round=hits_snapshot)
+    scores = R.hits(edges, ITERATIONS - start, initial=saved, on_round=hits_snapshot, first_round=start + 1)
     tops = []
     for name, frame, col in (("pagerank", ranks, "rank"), ("authority", scores, "authority"), ("hub", scores, "hub")):
         labelled = R.label_scores(frame.select("id", F.col(col).alias("score")), dictionary)
         best = R.top_pages(labelled, "score", k, ("url",))
         tops.append(best.select(F.lit(name).alias("list"), "position", "url", "score"))
-    top = tops[0].unionByName(tops[1]).unionByName(tops[2])
-    top.write.parquet(f"{run_dir}/top_lists")
-    return spark.read.parquet(f"{run_dir}/top_lists")
+    return run.write("top_lists", tops[0].unionByName(tops[1]).unionByName(tops[2]))
 
 
 # --------------------------------------------------------------------------- reports

@@ -3,13 +3,15 @@
 from __future__ import annotations
 
 import base64
+import shutil
 import zlib
 
+import pytest
 from pyspark.sql import functions as F
 
 from linkrank.operators import crawl as C
 from linkrank.operators import graph as G
-from linkrank.plans.crawl_jobs import site_graph
+from linkrank.plans.crawl_jobs import crawl_to_rankings, site_graph
 
 # Made-up crawl: page URLs as logged and the hrefs on each page.
 DOCS = {
@@ -64,3 +66,26 @@ def test_dense_index_ignores_partitioning(spark):
         rows = sorted((r.id, r.url) for r in index.collect())
         assert [i for i, _ in rows] == list(range(3000))
         assert [u for _, u in rows] == sorted(u for _, u in rows)
+
+
+def test_crawl_to_rankings_resumes_from_snapshots(spark, tmp_path):
+    crawl, urls = _crawl(spark)
+    tables = str(tmp_path / "tables")
+    crawl.write.parquet(f"{tables}/crawl_dump.parquet")
+    urls.write.parquet(f"{tables}/doc_urls.parquet")
+    full_dir = str(tmp_path / "full")
+    full = sorted(tuple(r) for r in crawl_to_rankings(spark, tables, site="site.test", run_dir=full_dir).collect())
+    assert {r[0] for r in full} == {"pagerank", "authority", "hub"}
+    # A stopped run: everything up to the fifth PageRank iteration and third
+    # HITS round, plus a half-written sixth iteration without its marker.
+    stopped = tmp_path / "stopped"
+    stopped.mkdir()
+    keep = ["quarantine", "links", "pages", "url_dictionary", "edges", "forward", "reverse"]
+    keep += [f"rank_{i}" for i in range(1, 6)] + [f"authority_{i}" for i in range(1, 4)] + [f"hub_{i}" for i in range(1, 4)]
+    for name in keep:
+        shutil.copytree(f"{full_dir}/{name}", stopped / name)
+    shutil.copytree(f"{full_dir}/rank_6", stopped / "rank_6")
+    (stopped / "rank_6" / "_SUCCESS").unlink()
+    resumed = sorted(tuple(r) for r in crawl_to_rankings(spark, tables, site="site.test", run_dir=str(stopped)).collect())
+    assert [(a, b, c) for a, b, c, _ in resumed] == [(a, b, c) for a, b, c, _ in full]
+    assert [d for *_, d in resumed] == pytest.approx([d for *_, d in full])
