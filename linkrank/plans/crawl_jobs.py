@@ -116,12 +116,18 @@ def extract_url_dictionary(spark: SparkSession, tables: str) -> DataFrame:
 def site_graph(
     spark: SparkSession, links: DataFrame, pages: DataFrame, dictionary: DataFrame, site: str
 ) -> DataFrame:
-    """Saved-graph layout of one site: vertices are on-site page URLs and
-    on-site link targets, edges the links whose page and target are on-site."""
-    on_site = G.filter_site(dictionary, site)
-    page_ids = pages.join(on_site.select(F.col("url"), "id"), "url").select("id")
+    """Saved-graph layout of one site.
+
+    Vertices are the on-site page URLs and the on-site link targets (also
+    those linked only from off-site pages); edges are the links whose page
+    and target are both on-site, one per document, so documents sharing a
+    page URL give parallel edges.
+    """
+    on_site = G.filter_site(dictionary, site).select("url", "id")
+    page_ids = pages.select("url").join(on_site, "url").select("id")
+    target_ids = links.select(F.col("dst_url").alias("url")).join(on_site, "url").select("id")
     edges = G.encode_edges(links, on_site)
-    vertices = page_ids.unionByName(edges.select(F.col("dst").alias("id"))).distinct()
+    vertices = page_ids.unionByName(target_ids).distinct()
     return G.edge_table(vertices, edges.select("src", "dst"))
 
 

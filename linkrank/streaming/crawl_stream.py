@@ -183,9 +183,8 @@ def stream_url_dictionary(spark: SparkSession, tables: str, run_dir: str | None
     targets = decoded.select("src_url", fetch_targets(decoded).alias("targets"))
 
     def assign(batch: DataFrame, batch_id: int) -> None:
-        urls = batch.select(F.col("src_url").alias("url")).unionByName(
-            batch.select(F.explode("targets").alias("url"))
-        )
+        linked = batch.filter(F.size("targets") > 0)
+        urls = linked.select(F.col("src_url").alias("url")).unionByName(linked.select(F.explode("targets").alias("url")))
         try:
             known = spark.read.parquet(ids_path).filter(F.col("batch_id") < batch_id).select("url", "id")
         except Exception:

@@ -89,3 +89,16 @@ def test_crawl_to_rankings_resumes_from_snapshots(spark, tmp_path):
     resumed = sorted(tuple(r) for r in crawl_to_rankings(spark, tables, site="site.test", run_dir=str(stopped)).collect())
     assert [(a, b, c) for a, b, c, _ in resumed] == [(a, b, c) for a, b, c, _ in full]
     assert [d for *_, d in resumed] == pytest.approx([d for *_, d in full])
+
+
+def test_site_graph_keeps_targets_linked_from_off_site(spark):
+    pages = spark.createDataFrame([(1, "http://s.test/a"), (2, "http://o.test/b"), (3, "http://s.test/a")], "doc_id long, url string")
+    links = spark.createDataFrame(
+        [(1, "http://s.test/a", "http://s.test/c"), (3, "http://s.test/a", "http://s.test/c"), (2, "http://o.test/b", "http://s.test/d")],
+        "doc_id long, src_url string, dst_url string",
+    )
+    dictionary = spark.createDataFrame(
+        [(0, "http://o.test/b"), (1, "http://s.test/a"), (2, "http://s.test/c"), (3, "http://s.test/d")], "id long, url string"
+    )
+    graph = site_graph(spark, links, pages, dictionary, "s.test")
+    assert {r.id: r.neighbors for r in G.adjacency_lists(graph).collect()} == {1: [2, 2], 2: [], 3: []}

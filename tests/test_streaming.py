@@ -29,3 +29,11 @@ def test_stream_dictionary_ids_are_unique(spark):
     tables = tables_dir("odd")
     ids = crawl_stream.stream_url_dictionary(spark, tables)
     assert ids.count() == ids.select("url").distinct().count() == ids.select("id").distinct().count()
+
+
+def test_stream_dictionary_covers_stream_links(spark):
+    tables = tables_dir("odd")
+    links = crawl_stream.stream_link_extraction(spark, tables)
+    urls = {r.u for r in links.select(F.col("src_url").alias("u")).union(links.select("dst_url")).collect()}
+    ids = {r.url for r in crawl_stream.stream_url_dictionary(spark, tables).collect()}
+    assert ids == urls
