@@ -33,3 +33,23 @@ def captured_href(anchor: Column) -> Column:
 def is_mail_link(anchor: Column) -> Column:
     """True when the whole match contains ``mailto:`` (case-sensitive)."""
     return anchor.contains(MAIL_MARKER)
+
+
+def link_matches_sql(html: str) -> str:
+    """SQL form of :func:`link_matches` for an HTML expression."""
+    return f"regexp_extract_all({html}, {_sql_string(LINK_PATTERN)}, 0)"
+
+
+def captured_href_sql(anchor: str) -> str:
+    """SQL form of :func:`captured_href` (``anchor`` should be a plain name)."""
+    start = f"instr({anchor}, 'href=\"') + 6"
+    return f"substring({anchor}, {start}, length({anchor}) - ({start}))"
+
+
+def is_mail_link_sql(anchor: str) -> str:
+    """SQL form of :func:`is_mail_link`."""
+    return f"contains({anchor}, {_sql_string(MAIL_MARKER)})"
+
+
+def _sql_string(text: str) -> str:
+    return "'" + text.replace("\\", "\\\\").replace("'", "\\'") + "'"

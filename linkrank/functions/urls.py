@@ -1,4 +1,4 @@
-"""URL rules as Spark column expressions.
+"""URL rules as Spark SQL expressions.
 
 Every rule is a composition of built-in functions, so URL work stays in the
 JVM.  Parsing uses ``try_parse_url``, which is backed by ``java.net.URI``
@@ -10,153 +10,183 @@ Canonical form of a URL, in order:
 1. delete every space, tab and newline; empty or NULL gives NULL
 2. if the text starts with ``www.``, delete every ``www.`` in it
 3. replace every ``https://`` with ``http://``
-4. (links only) make the href absolute against its page, see :func:`absolute_href`
+4. (links only) make the href absolute against its page, see :func:`absolute_href_sql`
 5. remove one trailing ``/``
 6. parse as a URI; a syntax error gives NULL
 7. normalise the path (collapse ``//``, drop ``.``, cancel ``seg/..``)
 8. NULL unless the URI has a host
 9. lower-case the whole URL
 
+The rules are written as SQL text and parsed once per use with ``F.expr``,
+which is much cheaper than building the same tree call by call from
+Python.  Functions ending in ``_sql`` take and return SQL expression text
+(column names, literals or other expressions); the others return Columns.
 Intermediate values that a rule reads several times are bound once with
-:func:`let`.  Catalyst copies a column's expression into every filter it
-pushes below the column (including the ``IS NOT NULL`` it infers from join
-keys), so expressions must stay small when copied.
+:func:`let_sql`, because Catalyst copies a column's expression into every
+filter it pushes below the column (including the ``IS NOT NULL`` it infers
+from join keys), so expressions must stay small when copied.
 """
 
 from __future__ import annotations
 
-from collections.abc import Callable
-
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 # Generic URI layout (RFC 3986, appendix B) restricted to the parts we rebuild:
 # 1 = "scheme:", 2 = "//authority", 3 = path, 4 = "?query#fragment".
-_URI_LAYOUT = r"^([^:/?#]+:)?(//[^/?#]*)?([^?#]*)(.*)$"
+URI_LAYOUT = r"^([^:/?#]+:)?(//[^/?#]*)?([^?#]*)(.*)$"
 
 # A path needs normalising when it has a repeated slash or a "." / ".." segment.
-_NEEDS_NORMALISING = r"//|(^|/)\.\.?(/|$)"
+NEEDS_NORMALISING = r"//|(^|/)\.\.?(/|$)"
+
 
+def sql_string(text: str) -> str:
+    """``text`` as a Spark SQL string literal."""
+    return "'" + text.replace("\\", "\\\\").replace("'", "\\'") + "'"
 
-def let(value: Column, body: Callable[[Column], Column]) -> Column:
-    """``body(v)`` where ``v`` is ``value`` evaluated once per row."""
-    return F.element_at(F.transform(F.array(value), body), 1)
 
+def let_sql(value: str, name: str, body: str) -> str:
+    """``body`` with the lambda variable ``name`` bound to ``value``, evaluated once."""
+    return f"element_at(transform(array({value}), {name} -> {body}), 1)"
 
-def strip_blanks(c: Column) -> Column:
+
+def strip_blanks_sql(x: str) -> str:
     """Rule 1: delete spaces, tabs and newlines (carriage returns stay)."""
-    return F.translate(c, " \t\n", "")
+    return f"translate({x}, ' \\t\\n', '')"
 
 
-def drop_www(c: Column) -> Column:
-    """Rule 2: a text starting with ``www.`` loses every ``www.`` in it."""
-    return F.when(c.startswith("www."), F.replace(c, F.lit("www."), F.lit(""))).otherwise(c)
+def drop_www_sql(x: str) -> str:
+    """Rule 2: a text starting with ``www.`` loses every ``www.`` in it (``x`` is read three times)."""
+    return f"CASE WHEN startswith({x}, 'www.') THEN replace({x}, 'www.', '') ELSE {x} END"
 
 
-def force_http(c: Column) -> Column:
+def force_http_sql(x: str) -> str:
     """Rule 3: every ``https://`` becomes ``http://``, even inside a query."""
-    return F.replace(c, F.lit("https://"), F.lit("http://"))
+    return f"replace({x}, 'https://', 'http://')"
 
 
-def drop_trailing_slash(c: Column) -> Column:
+def drop_trailing_slash_sql(x: str) -> str:
     """Rule 5: remove exactly one trailing slash."""
-    return let(c, lambda t: F.when(t.endswith("/"), t.substr(F.lit(1), F.length(t) - 1)).otherwise(t))
-
-
-def _fold_segments(segments: Column) -> Column:
-    """Stack fold of ``java.net.URI.normalize``: drop ``.``, cancel ``seg/..``
-    (keeping a leading ``..``).  ``popped`` tells whether the last segment
-    cancelled the one before it."""
-    return F.aggregate(
-        segments,
-        F.struct(F.array().cast("array<string>").alias("kept"), F.lit(False).alias("popped")),
-        lambda acc, seg: F.when(seg == ".", F.struct(acc["kept"].alias("kept"), F.lit(False).alias("popped")))
-        .when(
-            (seg == "..") & (F.size(acc["kept"]) > 0) & (F.element_at(acc["kept"], -1) != ".."),
-            F.struct(F.slice(acc["kept"], 1, F.size(acc["kept"]) - 1).alias("kept"), F.lit(True).alias("popped")),
-        )
-        .otherwise(F.struct(F.concat(acc["kept"], F.array(seg)).alias("kept"), F.lit(False).alias("popped"))),
-    )
+    return let_sql(x, "u_ts", "CASE WHEN endswith(u_ts, '/') THEN substring(u_ts, 1, length(u_ts) - 1) ELSE u_ts END")
+
+
+def clean_url_text_sql(x: str) -> str:
+    """Rules 1 to 3; NULL when the text is NULL or empty after rule 1."""
+    return let_sql(strip_blanks_sql(x), "u_s", f"CASE WHEN u_s != '' THEN {force_http_sql(drop_www_sql('u_s'))} END")
 
 
-def _rebuild_path(body: Column) -> Column:
+def _rebuild_path_sql(body: str) -> str:
     """Normalised absolute path from a path without its leading slashes.
 
+    A stack fold drops ``.`` and cancels ``seg/..`` (a leading ``..`` stays);
+    ``popped`` tells whether the last segment cancelled the one before it.
     A kept segment keeps the slash that followed it, so ``/a/b/..`` gives
     ``/a/`` and ``/x/..`` gives ``/``.
     """
-
-    def from_segments(segments: Column) -> Column:
-        def from_fold(folded: Column) -> Column:
-            kept = folded["kept"]
-            last = F.element_at(segments, -1)
-            trailing = body.endswith("/") | (last == ".") | ((last == "..") & folded["popped"])
-            joined = F.concat(F.lit("/"), F.array_join(kept, "/"), F.when(trailing, F.lit("/")).otherwise(F.lit("")))
-            return F.when(F.size(kept) == 0, F.lit("/")).otherwise(joined)
-
-        return let(_fold_segments(segments), from_fold)
-
-    return let(F.split(F.regexp_replace(body, r"/+$", ""), "/+"), from_segments)
+    fold = (
+        "aggregate(u_segs, named_struct('kept', cast(array() AS array<string>), 'popped', false), (acc, seg) -> "
+        "CASE WHEN seg = '.' THEN named_struct('kept', acc.kept, 'popped', false) "
+        "WHEN seg = '..' AND size(acc.kept) > 0 AND element_at(acc.kept, -1) != '..' "
+        "THEN named_struct('kept', slice(acc.kept, 1, size(acc.kept) - 1), 'popped', true) "
+        "ELSE named_struct('kept', concat(acc.kept, array(seg)), 'popped', false) END)"
+    )
+    trailing = "endswith(u_b, '/') OR element_at(u_segs, -1) = '.' OR (element_at(u_segs, -1) = '..' AND u_f.popped)"
+    joined = (
+        "CASE WHEN size(u_f.kept) = 0 THEN '/' "
+        f"ELSE concat('/', array_join(u_f.kept, '/'), CASE WHEN {trailing} THEN '/' ELSE '' END) END"
+    )
+    segments = f"split(regexp_replace(u_b, {sql_string('/+$')}, ''), {sql_string('/+')})"
+    return let_sql(body, "u_b", let_sql(segments, "u_segs", let_sql(fold, "u_f", joined)))
 
 
-def normalize_path(path: Column) -> Column:
+def normalize_path_sql(path: str) -> str:
     """Rule 7 on an absolute path, with ``java.net.URI.normalize`` semantics.
 
-    Runs of slashes count as one, ``.`` segments are dropped and ``seg/..``
-    pairs cancel; a leading ``..`` is kept.  Paths that need no change are
-    returned untouched, so the fold only runs on the rare paths with dots or
-    repeated slashes.
+    Paths that need no change are returned untouched, so the fold only runs
+    on the rare paths with dots or repeated slashes.
     """
-    return let(
-        path,
-        lambda p: F.when(
-            p.rlike(_NEEDS_NORMALISING), let(F.regexp_replace(p, r"^/+", ""), _rebuild_path)
-        ).otherwise(p),
-    )
+    rebuilt = _rebuild_path_sql(f"regexp_replace(u_q, {sql_string('^/+')}, '')")
+    return let_sql(path, "u_q", f"CASE WHEN u_q RLIKE {sql_string(NEEDS_NORMALISING)} THEN {rebuilt} ELSE u_q END")
 
 
-def _rebuilt_authority(authority: Column) -> Column:
+def _rebuilt_authority_sql(authority: str) -> str:
     """Authority as ``java.net.URI`` prints it after normalising: the port is
     printed as a number, so an empty port disappears and leading zeros go."""
-    with_port = F.regexp_replace(authority, r":0*([0-9]+)$", ":$1")
-    return F.regexp_replace(with_port, r":$", "")
+    with_port = f"regexp_replace({authority}, {sql_string(':0*([0-9]+)$')}, ':$1')"
+    return f"regexp_replace({with_port}, ':$', '')"
 
 
-def finish_url(c: Column) -> Column:
+def finish_url_sql(x: str) -> str:
     """Rules 6 to 9 on a text that has been through rules 1 to 5."""
+    layout = sql_string(URI_LAYOUT)
+    rebuilt = (
+        f"concat(regexp_extract(u_t, {layout}, 1), {_rebuilt_authority_sql(f'regexp_extract(u_t, {layout}, 2)')}, "
+        f"u_np, regexp_extract(u_t, {layout}, 4))"
+    )
+    on_path = let_sql(normalize_path_sql("u_p"), "u_np", f"lower(CASE WHEN u_np = u_p THEN u_t ELSE {rebuilt} END)")
+    on_text = (
+        f"CASE WHEN try_parse_url(u_t, 'HOST') IS NOT NULL "
+        f"THEN {let_sql(f'regexp_extract(u_t, {layout}, 3)', 'u_p', on_path)} END"
+    )
+    return let_sql(x, "u_t", on_text)
+
 
-    def on_text(t: Column) -> Column:
-        def on_path(path: Column) -> Column:
-            def on_new_path(new_path: Column) -> Column:
-                rebuilt = F.concat(
-                    F.regexp_extract(t, _URI_LAYOUT, 1),
-                    _rebuilt_authority(F.regexp_extract(t, _URI_LAYOUT, 2)),
-                    new_path,
-                    F.regexp_extract(t, _URI_LAYOUT, 4),
-                )
-                return F.lower(F.when(new_path == path, t).otherwise(rebuilt))
+def canonical_url_sql(x: str) -> str:
+    """Canonical form of a page URL, or NULL when the rules reject it."""
+    return finish_url_sql(drop_trailing_slash_sql(clean_url_text_sql(x)))
 
-            return let(normalize_path(path), on_new_path)
 
-        has_host = F.try_parse_url(t, F.lit("HOST")).isNotNull()
-        return F.when(has_host, let(F.regexp_extract(t, _URI_LAYOUT, 3), on_path))
+def absolute_href_sql(href: str, page_url: str, page_host: str) -> str:
+    """Rules 1 to 5 on an href: the absolute text that rules 6 to 9 parse.
+
+    ``//x`` gains ``http:``; ``/x`` gains ``http://`` and the page host (no
+    port); any other text not starting with ``http:`` is appended to the page
+    URL after a ``/``, as if the page were a folder.  An empty href resolves to
+    the page itself.
+    """
+    cleaned = force_http_sql(let_sql(strip_blanks_sql(href), "u_h0", drop_www_sql("u_h0")))
+    absolute = (
+        "CASE WHEN startswith(u_h, '//') THEN concat('http:', u_h) "
+        f"WHEN startswith(u_h, '/') THEN concat('http://', {page_host}, u_h) "
+        f"WHEN NOT startswith(u_h, 'http:') THEN concat({page_url}, '/', u_h) "
+        "ELSE u_h END"
+    )
+    return drop_trailing_slash_sql(let_sql(cleaned, "u_h", absolute))
 
-    return let(c, on_text)
 
+def resolve_href_sql(href: str, page_url: str) -> str:
+    """An href made absolute against its canonical page URL, then canonical."""
+    return let_sql(page_url, "u_pg", finish_url_sql(absolute_href_sql(href, "u_pg", "try_parse_url(u_pg, 'HOST')")))
 
-def clean_url_text(c: Column) -> Column:
-    """Rules 1 to 3; NULL when the text is NULL or empty after rule 1."""
-    return let(strip_blanks(c), lambda s: F.when(s != "", force_http(drop_www(s))))
 
+def _rejection_reason_sql(text: str) -> str:
+    """``syntax`` when a text (after rules 1 to 5) does not parse as a URI,
+    ``no_host`` when it parses without a host, else NULL."""
+    body = (
+        "CASE WHEN try_parse_url(u_r, 'PATH') IS NULL AND try_parse_url(u_r, 'PROTOCOL') IS NULL THEN 'syntax' "
+        "WHEN try_parse_url(u_r, 'HOST') IS NULL THEN 'no_host' END"
+    )
+    return let_sql(text, "u_r", body)
 
-def canonical_url(c: Column) -> Column:
-    """Canonical form of a page URL, or NULL when the rules reject it."""
-    return finish_url(drop_trailing_slash(clean_url_text(c)))
+
+def canonical_url(x: str) -> Column:
+    """Canonical form of the page URL in SQL expression ``x`` (a column name or literal)."""
+    return F.expr(canonical_url_sql(x))
+
+
+def resolve_href(href: str, page_url: str) -> Column:
+    """The href in ``href`` resolved against the canonical page URL in ``page_url``."""
+    return F.expr(resolve_href_sql(href, page_url))
 
 
 def with_canonical_url(df: DataFrame, url_col: str, out_col: str = "canonical_url") -> DataFrame:
     """Add ``out_col``: the canonical form of the page URL in ``url_col``."""
-    return df.withColumn(out_col, canonical_url(F.col(url_col)))
+    return df.withColumn(out_col, canonical_url(f"`{url_col}`"))
+
+
+def with_resolved_href(df: DataFrame, href_col: str, page_col: str, out_col: str = "dst_url") -> DataFrame:
+    """Add ``out_col``: ``href_col`` resolved against the canonical page URL in ``page_col``."""
+    return df.withColumn(out_col, resolve_href(f"`{href_col}`", f"`{page_col}`"))
 
 
 def url_host(c: Column) -> Column:
@@ -172,62 +202,19 @@ def url_host_text(c: Column) -> Column:
     return F.when(c.contains("://"), F.regexp_extract(c, r"://([^/?#:]*)", 1))
 
 
-def absolute_href(href: Column, page_url: Column, page_host: Column) -> Column:
-    """Rules 1 to 5 on an href: the absolute text that rules 6 to 9 parse.
-
-    ``//x`` gains ``http:``; ``/x`` gains ``http://`` and the page host (no
-    port); any other text not starting with ``http:`` is appended to the page
-    URL after a ``/``, as if the page were a folder.  An empty href resolves to
-    the page itself.
-    """
-
-    def on_text(h: Column) -> Column:
-        return (
-            F.when(h.startswith("//"), F.concat(F.lit("http:"), h))
-            .when(h.startswith("/"), F.concat(F.lit("http://"), page_host, h))
-            .when(~h.startswith("http:"), F.concat(page_url, F.lit("/"), h))
-            .otherwise(h)
-        )
-
-    return drop_trailing_slash(let(force_http(let(strip_blanks(href), drop_www)), on_text))
-
-
-def resolve_href(href: Column, page_url: Column) -> Column:
-    """Make an href absolute against its canonical page URL, then canonical."""
-    return let(page_url, lambda p: finish_url(absolute_href(href, p, url_host(p))))
-
-
-def with_resolved_href(df: DataFrame, href_col: str, page_col: str, out_col: str = "dst_url") -> DataFrame:
-    """Add ``out_col``: the href in ``href_col`` resolved against the
-    canonical page URL in ``page_col`` and made canonical."""
-    return df.withColumn(out_col, resolve_href(F.col(href_col), F.col(page_col)))
-
-
-def rejection_reason(text: Column) -> Column:
-    """Why a text (after rules 1 to 5) fails: ``syntax`` when it does not
-    parse as a URI, ``no_host`` when it parses without a host, else NULL."""
-
-    def on_text(t: Column) -> Column:
-        parses = F.try_parse_url(t, F.lit("PATH")).isNotNull() | F.try_parse_url(t, F.lit("PROTOCOL")).isNotNull()
-        return F.when(~parses, F.lit("syntax")).when(url_host(t).isNull(), F.lit("no_host"))
-
-    return let(text, on_text)
-
-
-def page_url_reason(url: Column) -> Column:
+def page_url_reason(url: str) -> Column:
     """Rejection reason of a raw page URL: ``empty``, ``syntax`` or ``no_host``."""
-    return let(
-        clean_url_text(url),
-        lambda c: F.when(c.isNull(), F.lit("empty")).otherwise(rejection_reason(drop_trailing_slash(c))),
-    )
+    body = f"CASE WHEN u_c IS NULL THEN 'empty' ELSE {_rejection_reason_sql(drop_trailing_slash_sql('u_c'))} END"
+    return F.expr(let_sql(clean_url_text_sql(url), "u_c", body))
 
 
-def href_reason(href: Column, page_url: Column) -> Column:
+def href_reason(href: str, page_url: str) -> Column:
     """Rejection reason of an href on a page: ``empty``, ``syntax`` or ``no_host``.
 
     An href that is empty after deleting blanks resolves to its page and is
     never rejected, so ``empty`` only appears for NULL hrefs.
     """
-    return F.when(href.isNull(), F.lit("empty")).otherwise(
-        let(page_url, lambda p: rejection_reason(absolute_href(href, p, url_host(p))))
+    absolute = absolute_href_sql(href, "u_pg", "try_parse_url(u_pg, 'HOST')")
+    return F.expr(
+        f"CASE WHEN {href} IS NULL THEN 'empty' ELSE {let_sql(page_url, 'u_pg', _rejection_reason_sql(absolute))} END"
     )

@@ -14,8 +14,15 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from linkrank.functions.codec import decode_payload
-from linkrank.functions.links import captured_href, is_mail_link, link_matches
-from linkrank.functions.urls import resolve_href, with_canonical_url, with_resolved_href
+from linkrank.functions.links import (
+    captured_href,
+    captured_href_sql,
+    is_mail_link,
+    is_mail_link_sql,
+    link_matches,
+    link_matches_sql,
+)
+from linkrank.functions.urls import resolve_href_sql, with_canonical_url, with_resolved_href
 
 
 def distinct_fetches(crawl: DataFrame) -> DataFrame:
@@ -100,23 +107,24 @@ def distinct_links(resolved: DataFrame) -> DataFrame:
     return resolved.filter(F.col("dst_url").isNotNull()).select("doc_id", "src_url", "dst_url").distinct()
 
 
-def page_targets(html: Column, page_url: Column) -> Column:
+def page_targets(html: str, page_url: str) -> Column:
     """Distinct resolved targets of a page, as an array, in first-seen order.
 
-    Matching, mail filtering, resolving and de-duplication run inside the
-    row, so a page's links need no grouping: after decoding (whose Python
-    step hides the ``doc_id`` partitioning from the planner) no shuffle is
-    needed, and a stream needs no state.
+    ``html`` and ``page_url`` are column names.  Matching, mail filtering,
+    resolving and de-duplication run inside the row, so a page's links need
+    no grouping: after decoding (whose Python step hides the ``doc_id``
+    partitioning from the planner) no shuffle is needed, and a stream needs
+    no state.
     """
-    kept = F.filter(link_matches(html), lambda m: ~is_mail_link(m))
-    resolved = F.transform(kept, lambda m: resolve_href(captured_href(m), page_url))
-    return F.array_distinct(F.filter(resolved, lambda u: u.isNotNull()))
+    kept = f"filter({link_matches_sql(f'`{html}`')}, u_m -> NOT {is_mail_link_sql('u_m')})"
+    resolved = f"transform({kept}, u_k -> {resolve_href_sql(captured_href_sql('u_k'), f'`{page_url}`')})"
+    return F.expr(f"array_distinct(filter({resolved}, u_d -> u_d IS NOT NULL))")
 
 
 def page_links(decoded: DataFrame) -> DataFrame:
     """``(doc_id, src_url, dst_url)``: one row per decoded page and distinct target."""
     return decoded.select(
-        "doc_id", "src_url", F.explode(page_targets(F.col("html"), F.col("src_url"))).alias("dst_url")
+        "doc_id", "src_url", F.explode(page_targets("html", "src_url")).alias("dst_url")
     )
 
 

@@ -294,13 +294,13 @@ def invalid_url_report(spark: SparkSession, tables: str) -> DataFrame:
     """Page URLs and link hrefs rejected by the URL rules, with the failing rule."""
     doc_urls = _doc_urls(spark, tables)
     page_rows = C.canonicalize_page_urls(doc_urls).filter(F.col("canonical_url").isNull()).select(
-        F.lit("page").alias("source"), "doc_id", F.col("url").alias("raw"), page_url_reason(F.col("url")).alias("reason")
+        F.lit("page").alias("source"), "doc_id", F.col("url").alias("raw"), page_url_reason("url").alias("reason")
     )
     chain = _chain(spark, tables)
     link_rows = (
         chain.resolved.filter(F.col("dst_url").isNull())
         .select("doc_id", "href", "src_url")
-        .withColumn("reason", href_reason(F.col("href"), F.col("src_url")))
+        .withColumn("reason", href_reason("href", "src_url"))
         .select(F.lit("link").alias("source"), "doc_id", F.col("href").alias("raw"), "reason")
         .distinct()
     )

@@ -56,7 +56,7 @@ def _run(writer, checkpoint: str) -> None:
 
 def fetch_targets(decoded: DataFrame) -> Column:
     """Distinct resolved targets of each decoded fetch, as an array."""
-    return C.page_targets(F.col("html"), F.col("src_url"))
+    return C.page_targets("html", "src_url")
 
 
 def _decoded_fetches(spark: SparkSession, tables: str, stream: DataFrame) -> DataFrame:

@@ -50,13 +50,13 @@ PAGE_CASES = [
 
 def test_hrefs_resolve_against_their_page(spark):
     df = spark.createDataFrame(HREF_CASES, "href string, want string")
-    got = df.select("href", "want", resolve_href(F.col("href"), F.lit(PAGE)).alias("got")).collect()
+    got = df.select("href", "want", resolve_href("href", f"'{PAGE}'").alias("got")).collect()
     assert [(r.href, r.got) for r in got] == [(r.href, r.want) for r in got]
 
 
 def test_page_urls_canonical(spark):
     df = spark.createDataFrame(PAGE_CASES, "url string, want string")
-    got = df.select("url", "want", canonical_url(F.col("url")).alias("got")).collect()
+    got = df.select("url", "want", canonical_url("url").alias("got")).collect()
     assert [(r.url, r.got) for r in got] == [(r.url, r.want) for r in got]
 
 
@@ -86,7 +86,7 @@ def test_canonical_url_matches_java_uri(spark, seed):
     prefixes = ["http://a.test", "https://www.b.test:0080", "", "http://x_y.test", "//c.test", "www.d.test", "http://e.test:"]
     cases = [rng.choice(prefixes) + "".join(rng.choice(pieces) for _ in range(rng.randint(0, 9))) for _ in range(1500)]
     df = spark.createDataFrame([(c,) for c in cases], "url string")
-    got = {r.url: r.c for r in df.select("url", canonical_url(F.col("url")).alias("c")).collect()}
+    got = {r.url: r.c for r in df.select("url", canonical_url("url").alias("c")).collect()}
     uri_class = spark.sparkContext._jvm.java.net.URI
     wrong = [(c, got[c], _jvm_canonical(uri_class, c)) for c in cases if got[c] != _jvm_canonical(uri_class, c)]
     assert wrong == []
