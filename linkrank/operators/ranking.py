@@ -46,6 +46,30 @@ def partitioned_edges(link_edges: DataFrame, key: str) -> DataFrame:
     return edges.repartition(_partitions(edges), key).persist(StorageLevel.MEMORY_AND_DISK)
 
 
+def hot_targets(degrees: DataFrame, edges: int, partitions: int) -> DataFrame:
+    """Vertices whose in-edges alone would overfill a partition: in-degree
+    above ``edges / partitions``.  At most ``partitions`` vertices qualify,
+    so the table is small enough to broadcast whatever the graph size."""
+    return degrees.filter(F.col("in_degree") > F.lit(edges / partitions)).select("id")
+
+
+def salted_edges_by_dst(link_edges: DataFrame, hot: DataFrame, salts: int) -> DataFrame:
+    """Edges partitioned by ``(dst, salt)`` and cached.
+
+    Edges into a hot vertex are spread over ``salts`` partitions by a hash of
+    their source; other edges get salt 0.  A home page linked from a third
+    of the crawl then fills ``salts`` tasks instead of one.
+    """
+    edges = edges_only(link_edges)
+    marked = edges.join(F.broadcast(hot.select(F.col("id").alias("dst"), F.lit(True).alias("_hot"))), "dst", "left")
+    salted = marked.select(
+        "src",
+        "dst",
+        F.when(F.col("_hot"), F.pmod(F.xxhash64("src"), F.lit(salts))).otherwise(F.lit(0)).cast("int").alias("salt"),
+    )
+    return salted.repartition(_partitions(edges), "dst", "salt").persist(StorageLevel.MEMORY_AND_DISK)
+
+
 # --------------------------------------------------------------------------- PageRank
 
 
@@ -148,13 +172,32 @@ def authority_step(hubs: DataFrame, edges: DataFrame, value_type: str = "double"
     return summed.withColumnRenamed("dst", "id")
 
 
-def hub_step(authorities: DataFrame, edges: DataFrame, value_type: str = "double") -> DataFrame:
+def hub_step(
+    authorities: DataFrame,
+    edges: DataFrame,
+    value_type: str = "double",
+    hot: DataFrame | None = None,
+    salts: int = 1,
+) -> DataFrame:
     """``(id, hub)``: sum of the authority scores of each vertex's out-neighbours.
 
-    Only vertices with at least one out-edge get a row; a missing authority is 0.
+    Only vertices with at least one out-edge get a row; a missing authority is
+    0.  With ``hot`` vertices, ``edges`` come from :func:`salted_edges_by_dst`
+    and each hot vertex's score is copied to every salt.
     """
     auth = authorities.select(F.col("id").alias("dst"), F.col("authority").cast(value_type).alias("_a"))
-    joined = edges.select("src", "dst").join(auth, "dst", "left")
+    if hot is None:
+        joined = edges.select("src", "dst").join(auth, "dst", "left")
+    else:
+        flags = F.broadcast(hot.select(F.col("id").alias("dst"), F.lit(True).alias("_hot")))
+        salted = auth.join(flags, "dst", "left").select(
+            "dst",
+            "_a",
+            F.explode(
+                F.when(F.col("_hot"), F.sequence(F.lit(0), F.lit(salts - 1))).otherwise(F.array(F.lit(0)))
+            ).alias("salt"),
+        )
+        joined = edges.select("src", "dst", "salt").join(salted, ["dst", "salt"], "left")
     summed = joined.groupBy("src").agg(F.sum(F.coalesce(F.col("_a"), F.lit(0).cast(value_type))).alias("hub"))
     return summed.withColumnRenamed("src", "id")
 
@@ -164,10 +207,12 @@ def _max_scores(state: DataFrame) -> tuple[float, float]:
     return float(row[0] or 0.0), float(row[1] or 0.0)
 
 
-def _hits_round(state: DataFrame, by_src: DataFrame, by_dst: DataFrame, value_type: str) -> DataFrame:
+def _hits_round(
+    state: DataFrame, by_src: DataFrame, by_dst: DataFrame, value_type: str, hot: DataFrame, salts: int
+) -> DataFrame:
     """One simultaneous round: both new scores read ``state`` (the previous round)."""
     new_auth = authority_step(state.select("id", "hub"), by_src, value_type)
-    new_hub = hub_step(state.select("id", "authority"), by_dst, value_type)
+    new_hub = hub_step(state.select("id", "authority"), by_dst, value_type, hot, salts)
     return new_auth.join(new_hub, "id", "full")
 
 
@@ -223,11 +268,14 @@ def hits(
     value_type = EXACT
     if rounds > 0:
         top = 1.0 if initial is None else max(_max_scores(state))
-        degree_max = vertex_degrees(link_edges).agg(F.max("in_degree"), F.max("out_degree")).collect()[0]
+        degrees = cut_lineage(vertex_degrees(link_edges))
+        degree_max = degrees.agg(F.max("in_degree"), F.max("out_degree"), F.sum("in_degree")).collect()[0]
         widest = float(max(degree_max[0] or 0, degree_max[1] or 0, 1))
         checked = top * widest**rounds >= _EXACT_LIMIT
+        salts = _partitions(link_edges)
+        hot = cut_lineage(hot_targets(degrees, int(degree_max[2] or 0), salts))
         by_src = partitioned_edges(link_edges, "src")
-        by_dst = partitioned_edges(link_edges, "dst")
+        by_dst = salted_edges_by_dst(link_edges, hot, salts)
     try:
         for k in range(first_round, first_round + rounds):
             if value_type == EXACT and checked and max(_max_scores(state)) * widest >= _EXACT_LIMIT:
@@ -237,7 +285,7 @@ def hits(
                 )
                 if normalize == "max":
                     state = _normalised(state)
-            nxt = _hits_round(state, by_src, by_dst, value_type)
+            nxt = _hits_round(state, by_src, by_dst, value_type, hot, salts)
             if normalize == "max" and value_type == "double":
                 nxt = _normalised(nxt)
             state = cut_lineage(nxt)
