@@ -87,10 +87,10 @@ def pagerank_step(state: DataFrame, edges_by_src: DataFrame, n: int, damping: fl
     """One damped update of ``state(id, out_degree, in_degree, rank)``.
 
     ``rank'(v) = (1-d)/N + d*m/N + d * sum over u->v of rank(u)/out_degree(u)``
-    where ``m`` is the rank held by dangling vertices.  ``m`` is a one-row
-    aggregate joined into the same plan, so a step is a single job.
+    where ``m`` is the rank held by dangling vertices.  ``m`` is a scalar
+    subquery of the same plan, so a step is a single query.
     """
-    mass = state.filter(F.col("out_degree") == 0).agg(F.coalesce(F.sum("rank"), F.lit(0.0)).alias("_mass"))
+    mass = state.filter(F.col("out_degree") == 0).agg(F.coalesce(F.sum("rank"), F.lit(0.0))).scalar()
     shares = state.filter(F.col("out_degree") > 0).select(
         F.col("id").alias("src"), (F.col("rank") / F.col("out_degree")).alias("share")
     )
@@ -100,16 +100,12 @@ def pagerank_step(state: DataFrame, edges_by_src: DataFrame, n: int, damping: fl
         .agg(F.sum("share").alias("incoming"))
         .withColumnRenamed("dst", "id")
     )
-    base = F.lit((1.0 - damping) / n) + F.lit(damping / n) * F.col("_mass")
-    return (
-        state.join(incoming, "id", "left")
-        .crossJoin(F.broadcast(mass))
-        .select(
-            "id",
-            "out_degree",
-            "in_degree",
-            (base + F.lit(damping) * F.coalesce(F.col("incoming"), F.lit(0.0))).alias("rank"),
-        )
+    base = F.lit((1.0 - damping) / n) + F.lit(damping / n) * mass
+    return state.join(incoming, "id", "left").select(
+        "id",
+        "out_degree",
+        "in_degree",
+        (base + F.lit(damping) * F.coalesce(F.col("incoming"), F.lit(0.0))).alias("rank"),
     )
 
 
@@ -218,15 +214,13 @@ def _hits_round(
 
 def _normalised(state: DataFrame) -> DataFrame:
     """Scores divided by their round's maxima (no division by 0); the maxima
-    are a one-row aggregate joined into the same plan."""
-    top = state.agg(F.max("authority").alias("_ma"), F.max("hub").alias("_mh"))
-    scaled = state.crossJoin(F.broadcast(top))
-    return scaled.select(
+    are scalar subqueries of the same plan."""
+    top_a = state.agg(F.max("authority")).scalar()
+    top_h = state.agg(F.max("hub")).scalar()
+    return state.select(
         "id",
-        F.when(F.coalesce(F.col("_ma"), F.lit(0.0)) == 0, F.col("authority"))
-        .otherwise(F.col("authority") / F.col("_ma"))
-        .alias("authority"),
-        F.when(F.coalesce(F.col("_mh"), F.lit(0.0)) == 0, F.col("hub")).otherwise(F.col("hub") / F.col("_mh")).alias("hub"),
+        F.when(F.coalesce(top_a, F.lit(0.0)) == 0, F.col("authority")).otherwise(F.col("authority") / top_a).alias("authority"),
+        F.when(F.coalesce(top_h, F.lit(0.0)) == 0, F.col("hub")).otherwise(F.col("hub") / top_h).alias("hub"),
     )
 
 

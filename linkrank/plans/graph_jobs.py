@@ -111,11 +111,17 @@ def graph_summary(spark: SparkSession, tables: str) -> DataFrame:
         F.coalesce(F.max("out_degree"), F.lit(0)).cast("long").alias("max_out_degree"),
     )
     edges = G.edges_only(link_edges)
-    distinct_edges = edges.distinct().agg(F.count(F.lit(1)).alias("distinct_edges"))
-    loops = edges.agg(F.count(F.when(F.col("src") == F.col("dst"), 1)).alias("self_loops"))
-    one_row = degrees.crossJoin(distinct_edges).crossJoin(loops)
-    return one_row.select(
-        "vertices", "edges", "distinct_edges", "dangling", "isolated", "self_loops", "max_in_degree", "max_out_degree"
+    distinct_edges = edges.distinct().agg(F.count(F.lit(1))).scalar()
+    loops = edges.agg(F.count(F.when(F.col("src") == F.col("dst"), 1))).scalar()
+    return degrees.select(
+        "vertices",
+        "edges",
+        distinct_edges.alias("distinct_edges"),
+        "dangling",
+        "isolated",
+        loops.alias("self_loops"),
+        "max_in_degree",
+        "max_out_degree",
     )
 
 
