@@ -124,7 +124,8 @@ def pagerank(
     ``n`` defaults to the vertex count.  ``initial(id, rank)`` resumes from
     saved ranks (missing or NULL ranks start at ``1/n``).  With
     ``drop_isolated`` a vertex with no edge in or out leaves the state after
-    the first iteration, as the original MapReduce job lost it.
+    the first iteration, which reproduces ranks of pipelines that only carry
+    vertices forward when they send or receive rank.
     ``on_iteration(k, state)`` sees each checkpointed state, for snapshots;
     ``first_iteration`` numbers the iterations of a resumed run.
     """

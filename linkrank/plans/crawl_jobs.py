@@ -154,6 +154,13 @@ def build_reverse_graph(spark: SparkSession, tables: str, site: str = DEFAULT_SI
     return spark.read.parquet(f"{run_dir}/reverse")
 
 
+def site_pagerank(spark: SparkSession, tables: str, site: str = DEFAULT_SITE) -> DataFrame:
+    """PageRank of one site's graph built from the crawl, with each vertex's URL."""
+    run_dir, edges, dictionary = _build_graph(spark, tables, site)
+    ranks = R.pagerank(edges, ITERATIONS, DAMPING)
+    return R.label_scores(ranks, dictionary).select("id", "url", "rank")
+
+
 def crawl_to_rankings(
     spark: SparkSession, tables: str, site: str = DEFAULT_SITE, k: int = 30, run_dir: str | None = None
 ) -> DataFrame:

@@ -318,6 +318,12 @@ def pagerank_job(spark: SparkSession, tables: str) -> DataFrame:
     return R.pagerank(_edges(spark, tables), ITERATIONS, DAMPING)
 
 
+def pagerank_dropping_isolated(spark: SparkSession, tables: str) -> DataFrame:
+    """Ten PageRank iterations where vertices with no edge in or out leave
+    after the first one, for comparing with rank files that lack them."""
+    return R.pagerank(_edges(spark, tables), ITERATIONS, DAMPING, drop_isolated=True)
+
+
 def _saved_ranks(spark: SparkSession, tables: str) -> DataFrame:
     return latest_rows(read_table(spark, tables, "rank_checkpoint"), "id", "iteration")
 
