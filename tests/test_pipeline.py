@@ -11,7 +11,7 @@ from pyspark.sql import functions as F
 
 from linkrank.operators import crawl as C
 from linkrank.operators import graph as G
-from linkrank.plans.crawl_jobs import crawl_to_rankings, site_graph
+from linkrank.plans.crawl_jobs import crawl_to_rankings, site_graph, site_pagerank
 
 # Made-up crawl: page URLs as logged and the hrefs on each page.
 DOCS = {
@@ -102,3 +102,13 @@ def test_site_graph_keeps_targets_linked_from_off_site(spark):
     )
     graph = site_graph(spark, links, pages, dictionary, "s.test")
     assert {r.id: r.neighbors for r in G.adjacency_lists(graph).collect()} == {1: [2, 2], 2: [], 3: []}
+
+
+def test_site_pagerank_of_the_crawl(spark, tmp_path):
+    crawl, urls = _crawl(spark)
+    tables = str(tmp_path / "tables")
+    crawl.write.parquet(f"{tables}/crawl_dump.parquet")
+    urls.write.parquet(f"{tables}/doc_urls.parquet")
+    ranks = {r.url: round(r.rank, 9) for r in site_pagerank(spark, tables, site="site.test").collect()}
+    want = [0.200903076, 0.147393099, 0.326345668, 0.200903076, 0.062227540, 0.062227540]
+    assert ranks == {f"http://site.test/{c}": w for c, w in zip("abcdef", want)}
