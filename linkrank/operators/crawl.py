@@ -85,18 +85,35 @@ def page_url_per_document(doc_urls: DataFrame) -> DataFrame:
     return best.filter(F.col("url").isNotNull())
 
 
-def attach_page_urls(fetches: DataFrame, doc_urls: DataFrame) -> tuple[DataFrame, DataFrame]:
+def attach_page_urls(
+    fetches: DataFrame, doc_urls: DataFrame, on_missing: str = "reject"
+) -> tuple[DataFrame, DataFrame]:
     """Give each fetch its document's canonical page URL.
 
     Returns ``(attached, rejects)``: fetches with a ``url`` column, and the
-    fetches of documents that have no valid page URL.
+    fetches of documents that have no valid page URL.  With
+    ``on_missing="error"`` a document without one fails the job instead.
     """
+    if on_missing not in ("reject", "error"):
+        raise ValueError(f"on_missing must be 'reject' or 'error', not {on_missing!r}")
     urls = page_url_per_document(doc_urls)
+    if on_missing == "error":
+        checked = fetches.join(urls, "doc_id", "left").withColumn(
+            "url",
+            F.when(F.col("url").isNull(), F.raise_error(F.concat(F.lit("no valid page URL for document "), F.col("doc_id").cast("string"))))
+            .otherwise(F.col("url")),
+        )
+        return checked, fetches.limit(0)
     attached = fetches.join(urls, "doc_id", "inner")
     rejects = fetches.join(urls, "doc_id", "left_anti")
     return attached, rejects
 
 
+def drop_invalid_urls(df: DataFrame, col: str) -> DataFrame:
+    """Rows whose URL in ``col`` parses as a URI with a host."""
+    return df.filter(F.try_parse_url(F.col(col), F.lit("HOST")).isNotNull())
+
+
 def resolve_links(matches: DataFrame) -> DataFrame:
     """Add ``dst_url``: each href made absolute against ``src_url`` and canonical."""
     return with_resolved_href(matches, "href", "src_url", "dst_url")

@@ -125,9 +125,9 @@ def read_scores(spark: SparkSession, path: str, layout: str = "pagerank", initia
     lines = spark.read.text(path).select(F.regexp_replace("value", r"[\r]+$", "").alias("v")).filter(F.col("v") != "")
     fields = F.split(F.col("v"), "\t")
     if layout == "pagerank":
-        score_text, list_text = fields[1], F.element_at(fields, -1)
+        score_text, list_text = fields[1], F.trim(F.element_at(fields, -1))
     elif layout == "hits":
-        score_text, list_text = fields[2], fields[1]
+        score_text, list_text = fields[2], F.trim(fields[1])
     else:
         raise ValueError(f"unknown layout {layout!r}")
     tokens = F.filter(F.split(list_text, " "), lambda t: t != "")

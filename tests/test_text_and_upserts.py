@@ -88,3 +88,45 @@ def test_merge_out_links_replaces_recrawled_pages(spark):
     links = spark.createDataFrame([(10, "u1", "u2"), (11, "u1", "u2")], "doc_id long, src_url string, dst_url string")
     got = sorted((r.src, r.dst if r.dst is not None else -1) for r in U.merge_out_links(edges, ids, pages, links).collect())
     assert got == [(1, 2), (1, 2), (2, 3), (2, 3), (4, -1)]
+
+
+def test_crawl_text_lines_read_back(spark):
+    path = os.path.join(tempfile.mkdtemp(prefix="linkrank-text-"), "crawl")
+    # Made-up crawl lines: two good ones, a blank line and one without an id.
+    lines = spark.createDataFrame([("7\teJwDAAAAAAE=",), ("8\tabc",), ("",), ("x\tabc",)], "line string")
+    T.write_lines(lines, path)
+    got = sorted(tuple(r) for r in T.read_crawl(spark, path).collect())
+    assert got == [(7, "eJwDAAAAAAE="), (8, "abc")]
+
+
+def test_score_files_round_trip(spark):
+    edges = spark.createDataFrame([(1, 2), (1, 3), (2, 3), (3, None)], "src long, dst long")
+    scores = spark.createDataFrame([(1, 0.25), (2, 0.5), (3, 0.25)], "id long, rank double")
+    folder = tempfile.mkdtemp(prefix="linkrank-text-")
+    T.write_scores(scores, edges, f"{folder}/pagerank", "pagerank", "rank")
+    T.write_scores(scores, edges, f"{folder}/hits", "hits", "rank")
+    for layout in ("pagerank", "hits"):
+        back = sorted((r.id, r.score, tuple(r.neighbors)) for r in T.read_scores(spark, f"{folder}/{layout}", layout).collect())
+        assert back == [(1, 0.25, (2, 3)), (2, 0.5, (3,)), (3, 0.25, ())]
+    two_field = os.path.join(folder, "fresh")
+    T.write_adjacency(edges, two_field)
+    fresh = sorted((r.id, r.score) for r in T.read_scores(spark, two_field, "pagerank", initial=1 / 3).collect())
+    assert fresh == [(1, 1 / 3), (2, 1 / 3), (3, 1 / 3)]
+
+
+def test_drop_invalid_urls_and_missing_page_urls(spark):
+    from linkrank.operators.crawl import attach_page_urls, drop_invalid_urls
+
+    urls = spark.createDataFrame([("http://a.test/x",), ("http://a_b.test/",), ("/%zz",), (None,)], "url string")
+    assert [r.url for r in drop_invalid_urls(urls, "url").collect()] == ["http://a.test/x"]
+    fetches = spark.createDataFrame([(1, "p", None), (2, "p", None)], "doc_id long, payload string, fetched_at timestamp")
+    logged = spark.createDataFrame([(1, "http://a.test/")], "doc_id long, url string")
+    attached, rejects = attach_page_urls(fetches, logged)
+    assert [r.doc_id for r in rejects.collect()] == [2]
+    checked, _ = attach_page_urls(fetches, logged, on_missing="error")
+    try:
+        checked.collect()
+    except Exception as error:
+        assert "no valid page URL for document 2" in str(error)
+    else:
+        raise AssertionError("a document without a page URL must fail the job")
