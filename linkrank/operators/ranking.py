@@ -39,11 +39,11 @@ def _partitions(df: DataFrame) -> int:
 def partitioned_edges(link_edges: DataFrame, key: str) -> DataFrame:
     """Edges hash-partitioned by ``key`` and cached for reuse across iterations.
 
-    A lost cached partition is rebuilt from the scan and one shuffle, so the
+    Adaptive execution sizes the partitions from the data.  A lost cached partition is rebuilt from the scan and one shuffle, so the
     cache needs no checkpoint; ``unpersist`` it when the loop ends.
     """
     edges = edges_only(link_edges)
-    return edges.repartition(_partitions(edges), key).persist(StorageLevel.MEMORY_AND_DISK)
+    return edges.repartition(key).persist(StorageLevel.MEMORY_AND_DISK)
 
 
 def hot_targets(degrees: DataFrame, edges: int, partitions: int) -> DataFrame:
@@ -67,7 +67,7 @@ def salted_edges_by_dst(link_edges: DataFrame, hot: DataFrame, salts: int) -> Da
         "dst",
         F.when(F.col("_hot"), F.pmod(F.xxhash64("src"), F.lit(salts))).otherwise(F.lit(0)).cast("int").alias("salt"),
     )
-    return salted.repartition(_partitions(edges), "dst", "salt").persist(StorageLevel.MEMORY_AND_DISK)
+    return salted.repartition("dst", "salt").persist(StorageLevel.MEMORY_AND_DISK)
 
 
 # --------------------------------------------------------------------------- PageRank
