@@ -69,3 +69,14 @@ def test_top_pages_breaks_ties_by_url(spark):
     scores = spark.createDataFrame([(1, "b", 2.0), (2, "a", 2.0), (3, "c", 5.0), (4, "d", None)], "id long, url string, s double")
     rows = R.top_pages(scores, "s", 3).orderBy("position").collect()
     assert [(r.position, r.url) for r in rows] == [(1, "c"), (2, "a"), (3, "b")]
+
+
+def test_hits_switches_to_doubles_before_overflow(spark):
+    n, rounds = 40, 26
+    edges = spark.createDataFrame([(u, v) for u in range(n) for v in range(n) if u != v], "src long, dst long")
+    expected = float((n - 1) ** rounds)
+    assert expected > 1e37
+    got = R.hits(edges, rounds).collect()
+    assert all(r.authority == pytest.approx(expected, rel=1e-12) and r.hub == pytest.approx(expected, rel=1e-12) for r in got)
+    scaled = R.hits(edges, rounds, normalize="max").collect()
+    assert {(r.authority, r.hub) for r in scaled} == {(1.0, 1.0)}

@@ -37,3 +37,37 @@ def test_stream_dictionary_covers_stream_links(spark):
     urls = {r.u for r in links.select(F.col("src_url").alias("u")).union(links.select("dst_url")).collect()}
     ids = {r.url for r in crawl_stream.stream_url_dictionary(spark, tables).collect()}
     assert ids == urls
+
+
+def test_link_stream_restarts_without_loss_or_repeats(spark, tmp_path):
+    source = tables_dir("odd")
+    crawl = spark.read.parquet(f"{source}/crawl_dump.parquet")
+    cut = crawl.agg(F.expr("percentile_approx(unix_micros(fetched_at), 0.5)")).collect()[0][0]
+    early = crawl.filter(F.unix_micros("fetched_at") <= cut)
+    late = crawl.filter(F.unix_micros("fetched_at") > cut)
+    tables = tmp_path / "tables"
+    spark.read.parquet(f"{source}/doc_urls.parquet").write.parquet(str(tables / "doc_urls.parquet"))
+    early.coalesce(1).write.parquet(str(tables / "crawl_dump.parquet" / "part=1"))
+    run_dir = str(tmp_path / "run")
+    crawl_stream.stream_link_extraction(spark, str(tables), run_dir=run_dir).count()
+    late.coalesce(1).write.parquet(str(tables / "crawl_dump.parquet" / "part=2"))
+    resumed = crawl_stream.stream_link_extraction(spark, str(tables), run_dir=run_dir)
+    rows = [tuple(r) for r in resumed.collect()]
+    assert len(rows) == len(set(rows))
+    whole = {tuple(r) for r in crawl_stream.stream_link_extraction(spark, source).collect()}
+    assert set(rows) == whole
+
+
+def test_stream_dictionary_ids_survive_restart(spark, tmp_path):
+    source = tables_dir("odd")
+    crawl = spark.read.parquet(f"{source}/crawl_dump.parquet")
+    cut = crawl.agg(F.expr("percentile_approx(unix_micros(fetched_at), 0.5)")).collect()[0][0]
+    tables = tmp_path / "tables"
+    spark.read.parquet(f"{source}/doc_urls.parquet").write.parquet(str(tables / "doc_urls.parquet"))
+    crawl.filter(F.unix_micros("fetched_at") <= cut).coalesce(1).write.parquet(str(tables / "crawl_dump.parquet" / "part=1"))
+    run_dir = str(tmp_path / "run")
+    first = {r.url: r.id for r in crawl_stream.stream_url_dictionary(spark, str(tables), run_dir=run_dir).collect()}
+    crawl.filter(F.unix_micros("fetched_at") > cut).coalesce(1).write.parquet(str(tables / "crawl_dump.parquet" / "part=2"))
+    second = {r.url: r.id for r in crawl_stream.stream_url_dictionary(spark, str(tables), run_dir=run_dir).collect()}
+    assert all(second[u] == i for u, i in first.items())
+    assert len(set(second.values())) == len(second)
