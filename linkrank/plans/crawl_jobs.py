@@ -91,25 +91,25 @@ def url_vocabulary(spark: SparkSession, tables: str) -> DataFrame:
 # --------------------------------------------------------------------------- whole jobs
 
 
-def _extract(spark: SparkSession, tables: str, run_dir: str) -> tuple[C.LinkExtraction, DataFrame, DataFrame]:
-    """Run link extraction once: quarantine documents without a page URL,
-    persist pages and links (so pages are decoded once), number the vocabulary
-    and write the dictionary.  Returns ``(chain, links, dictionary)``."""
+def _extract(spark: SparkSession, tables: str, run: RunFolder) -> tuple[DataFrame, DataFrame, DataFrame]:
+    """Run link extraction once into ``run``: quarantine documents without a
+    page URL, persist pages and links (so pages are decoded once), and write
+    the dictionary.  Complete tables of a stopped run are reused.  Returns
+    ``(pages, links, dictionary)``."""
     chain = _chain(spark, tables)
-    chain.rejects.select("doc_id", "fetched_at", "payload").write.parquet(f"{run_dir}/quarantine")
-    chain.links.write.parquet(f"{run_dir}/links")
-    chain.pages.write.parquet(f"{run_dir}/pages")
-    links = spark.read.parquet(f"{run_dir}/links")
-    pages = spark.read.parquet(f"{run_dir}/pages")
-    dictionary = G.build_url_index(C.url_vocabulary(pages, links))
-    dictionary.write.parquet(f"{run_dir}/url_dictionary")
-    return chain, links, spark.read.parquet(f"{run_dir}/url_dictionary")
+    run.write("quarantine", chain.rejects.select("doc_id", "fetched_at", "payload"))
+    links = run.write("links", chain.links)
+    pages = run.write("pages", chain.pages)
+    dictionary = run.read("url_dictionary")
+    if dictionary is None:
+        dictionary = run.write("url_dictionary", G.build_url_index(C.url_vocabulary(pages, links)))
+    return pages, links, dictionary
 
 
-def extract_url_dictionary(spark: SparkSession, tables: str) -> DataFrame:
+def extract_url_dictionary(spark: SparkSession, tables: str, run_dir: str | None = None) -> DataFrame:
     """Whole link-extraction job: the URL dictionary, ids dense in URL order."""
-    run_dir = new_run_dir(spark, "extract_url_dictionary")
-    _, _, dictionary = _extract(spark, tables, run_dir)
+    run = RunFolder(spark, run_dir or new_run_dir(spark, "extract_url_dictionary"))
+    _, _, dictionary = _extract(spark, tables, run)
     return dictionary.select("id", "url")
 
 
@@ -131,32 +131,34 @@ def site_graph(
     return G.edge_table(vertices, edges.select("src", "dst"))
 
 
-def _build_graph(spark: SparkSession, tables: str, site: str) -> tuple[str, DataFrame, DataFrame]:
-    run_dir = new_run_dir(spark, "build_link_graph")
-    _, links, dictionary = _extract(spark, tables, run_dir)
-    pages = spark.read.parquet(f"{run_dir}/pages")
-    graph = site_graph(spark, links, pages, dictionary, site)
-    graph.write.parquet(f"{run_dir}/edges")
-    return run_dir, spark.read.parquet(f"{run_dir}/edges"), dictionary
+def _build_graph(spark: SparkSession, tables: str, site: str, run: RunFolder) -> tuple[DataFrame, DataFrame]:
+    """Extract links and write the site graph into ``run``; returns ``(edges, dictionary)``."""
+    pages, links, dictionary = _extract(spark, tables, run)
+    edges = run.write("edges", site_graph(spark, links, pages, dictionary, site))
+    return edges, dictionary
 
 
-def build_link_graph(spark: SparkSession, tables: str, site: str = DEFAULT_SITE) -> DataFrame:
+def build_link_graph(
+    spark: SparkSession, tables: str, site: str = DEFAULT_SITE, run_dir: str | None = None
+) -> DataFrame:
     """Whole graph-building job: forward adjacency lists of one site's graph."""
-    run_dir, edges, _ = _build_graph(spark, tables, site)
-    G.adjacency_lists(edges).write.parquet(f"{run_dir}/forward")
-    return spark.read.parquet(f"{run_dir}/forward")
+    run = RunFolder(spark, run_dir or new_run_dir(spark, "build_link_graph"))
+    edges, _ = _build_graph(spark, tables, site, run)
+    return run.write("forward", G.adjacency_lists(edges))
 
 
-def build_reverse_graph(spark: SparkSession, tables: str, site: str = DEFAULT_SITE) -> DataFrame:
+def build_reverse_graph(
+    spark: SparkSession, tables: str, site: str = DEFAULT_SITE, run_dir: str | None = None
+) -> DataFrame:
     """Whole transpose job: reverse adjacency lists of one site's graph."""
-    run_dir, edges, _ = _build_graph(spark, tables, site)
-    G.reverse_graph(edges).write.parquet(f"{run_dir}/reverse")
-    return spark.read.parquet(f"{run_dir}/reverse")
+    run = RunFolder(spark, run_dir or new_run_dir(spark, "build_reverse_graph"))
+    edges, _ = _build_graph(spark, tables, site, run)
+    return run.write("reverse", G.reverse_graph(edges))
 
 
 def site_pagerank(spark: SparkSession, tables: str, site: str = DEFAULT_SITE) -> DataFrame:
     """PageRank of one site's graph built from the crawl, with each vertex's URL."""
-    run_dir, edges, dictionary = _build_graph(spark, tables, site)
+    edges, dictionary = _build_graph(spark, tables, site, RunFolder(spark, new_run_dir(spark, "site_pagerank")))
     ranks = R.pagerank(edges, ITERATIONS, DAMPING)
     return R.label_scores(ranks, dictionary).select("id", "url", "rank")
 
@@ -173,14 +175,7 @@ def crawl_to_rankings(
     complete snapshot.
     """
     run = RunFolder(spark, run_dir or new_run_dir(spark, "crawl_to_rankings"))
-    chain = _chain(spark, tables)
-    run.write("quarantine", chain.rejects.select("doc_id", "fetched_at", "payload"))
-    links = run.write("links", chain.links)
-    pages = run.write("pages", chain.pages)
-    dictionary = run.read("url_dictionary")
-    if dictionary is None:
-        dictionary = run.write("url_dictionary", G.build_url_index(C.url_vocabulary(pages, links)))
-    edges = run.write("edges", site_graph(spark, links, pages, dictionary, site))
+    edges, dictionary = _build_graph(spark, tables, site, run)
     run.write("forward", G.adjacency_lists(edges))
     run.write("reverse", G.reverse_graph(edges))
     n = G.graph_vertices(edges).count()
