@@ -71,3 +71,17 @@ def test_stream_dictionary_ids_survive_restart(spark, tmp_path):
     second = {r.url: r.id for r in crawl_stream.stream_url_dictionary(spark, str(tables), run_dir=run_dir).collect()}
     assert all(second[u] == i for u, i in first.items())
     assert len(set(second.values())) == len(second)
+
+
+def test_stream_links_equal_batch_links_of_every_fetch(spark):
+    from linkrank.operators import crawl as C
+    from linkrank.sources.tables import read_table
+
+    tables = tables_dir("odd")
+    crawl = read_table(spark, tables, "crawl_dump")
+    chain = C.extract_links(crawl, read_table(spark, tables, "doc_urls"), fetches=C.distinct_fetches(crawl))
+    batch = chain.decoded.select(
+        "doc_id", "fetched_at", "src_url", F.explode(C.page_targets("html", "src_url")).alias("dst_url")
+    )
+    streamed = crawl_stream.stream_link_extraction(spark, tables)
+    assert {tuple(r) for r in streamed.collect()} == {tuple(r) for r in batch.collect()}
