@@ -118,6 +118,7 @@ def pagerank(
     drop_isolated: bool = False,
     on_iteration: Callable[[int, DataFrame], None] | None = None,
     first_iteration: int = 1,
+    store: Callable[[int, DataFrame], DataFrame] | None = None,
 ) -> DataFrame:
     """PageRank over the saved-graph layout; returns ``(id, rank)``.
 
@@ -126,8 +127,11 @@ def pagerank(
     ``drop_isolated`` a vertex with no edge in or out leaves the state after
     the first iteration, which reproduces ranks of pipelines that only carry
     vertices forward when they send or receive rank.
-    ``on_iteration(k, state)`` sees each checkpointed state, for snapshots;
+    ``on_iteration(k, state)`` sees each checkpointed state;
     ``first_iteration`` numbers the iterations of a resumed run.
+    ``store(k, state)`` replaces the checkpoint: it must write the state
+    somewhere reliable and return it read back (a snapshot table serves both
+    as output and as the lineage cut).
     """
     degrees = cut_lineage(vertex_degrees(link_edges))
     count = n if n is not None else degrees.count()
@@ -147,7 +151,7 @@ def pagerank(
             nxt = pagerank_step(state, edges, count, damping)
             if drop_isolated and k == 1:
                 nxt = nxt.filter((F.col("out_degree") > 0) | (F.col("in_degree") > 0))
-            state = cut_lineage(nxt)
+            state = cut_lineage(nxt) if store is None else store(k, nxt)
             if on_iteration is not None:
                 on_iteration(k, state)
     finally:
@@ -232,6 +236,7 @@ def hits(
     normalize: str | None = None,
     on_round: Callable[[int, DataFrame, DataFrame], None] | None = None,
     first_round: int = 1,
+    store: Callable[[int, DataFrame], DataFrame] | None = None,
 ) -> DataFrame:
     """HITS over the saved-graph layout; returns ``(id, authority, hub)``.
 
@@ -242,6 +247,8 @@ def hits(
     scores by that round's largest score.  A vertex without in-edges has
     authority 0 and one without out-edges hub 0 once a round has run.
     ``on_round(k, authority, hub)`` sees each round's checkpointed scores.
+    ``store(k, state)`` replaces the checkpoint of ``state(id, authority,
+    hub)``: it must write it somewhere reliable and return it read back.
 
     Sums are exact (``decimal(38,0)``) while ``M * D**k`` stays below
     ``10**37``, with ``M`` the largest score so far and ``D`` the largest
@@ -254,10 +261,11 @@ def hits(
         state = vertices.select("id", F.lit(1).cast(EXACT).alias("authority"), F.lit(1).cast(EXACT).alias("hub"))
     else:
         saved = initial.select("id", "authority", "hub")
+        zero = F.lit(0).cast(EXACT)
         state = vertices.join(saved, "id", "left").select(
             "id",
-            F.coalesce(F.col("authority"), F.lit(0.0)).cast(EXACT).alias("authority"),
-            F.coalesce(F.col("hub"), F.lit(0.0)).cast(EXACT).alias("hub"),
+            F.coalesce(F.col("authority").cast(EXACT), zero).alias("authority"),
+            F.coalesce(F.col("hub").cast(EXACT), zero).alias("hub"),
         )
     state = cut_lineage(state)
     value_type = EXACT
@@ -283,7 +291,7 @@ def hits(
             nxt = _hits_round(state, by_src, by_dst, value_type, hot, salts)
             if normalize == "max" and value_type == "double":
                 nxt = _normalised(nxt)
-            state = cut_lineage(nxt)
+            state = cut_lineage(nxt) if store is None else store(k, nxt)
             if on_round is not None:
                 on_round(k, state.select("id", "authority").filter(F.col("authority").isNotNull()),
                          state.select("id", "hub").filter(F.col("hub").isNotNull()))

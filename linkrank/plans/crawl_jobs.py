@@ -191,20 +191,19 @@ def crawl_to_rankings(
             n=n,
             initial=ranks,
             first_iteration=start + 1,
-            on_iteration=lambda i, state: run.write(f"rank_{i}", state.select("id", "rank")),
+            store=lambda i, state: run.write(f"rank_{i}", state),
         )
 
-    done_rounds = [i for i in range(1, ITERATIONS + 1) if run.done(f"authority_{i}") and run.done(f"hub_{i}")]
+    done_rounds = [i for i in range(1, ITERATIONS + 1) if run.done(f"round_{i}")]
     start = max(done_rounds, default=0)
-    saved = None
-    if start:
-        saved = run.read(f"authority_{start}").join(run.read(f"hub_{start}"), "id", "full")
-
-    def hits_snapshot(i: int, auth: DataFrame, hub: DataFrame) -> None:
-        run.write(f"authority_{i}", auth)
-        run.write(f"hub_{i}", hub)
-
-    scores = R.hits(edges, ITERATIONS - start, initial=saved, on_round=hits_snapshot, first_round=start + 1)
+    saved = run.read(f"round_{start}") if start else None
+    scores = R.hits(
+        edges,
+        ITERATIONS - start,
+        initial=saved,
+        first_round=start + 1,
+        store=lambda i, state: run.write(f"round_{i}", state),
+    )
     tops = []
     for name, frame, col in (("pagerank", ranks, "rank"), ("authority", scores, "authority"), ("hub", scores, "hub")):
         labelled = R.label_scores(frame.select("id", F.col(col).alias("score")), dictionary)

@@ -12,7 +12,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from linkrank.context import new_run_dir
+from linkrank.context import cut_lineage, new_run_dir
 from linkrank.functions.urls import url_host_text
 from linkrank.operators import graph as G
 from linkrank.operators import ranking as R
@@ -223,18 +223,22 @@ def approx_in_degree_quantiles(spark: SparkSession, tables: str) -> DataFrame:
 # --------------------------------------------------------------------------- HITS
 
 
-def _snapshot_writer(run_dir: str):
-    def write(k: int, auth: DataFrame, hub: DataFrame) -> None:
-        auth.write.parquet(f"{run_dir}/authority_{k}")
-        hub.write.parquet(f"{run_dir}/hub_{k}")
+def _round_store(spark: SparkSession, run_dir: str):
+    """Write each HITS round's scores as ``round_<k>`` (``id, authority, hub``;
+    NULL where a vertex got no sum) and continue from the written table."""
 
-    return write
+    def store(k: int, state: DataFrame) -> DataFrame:
+        path = f"{run_dir}/round_{k}"
+        state.write.parquet(path)
+        return spark.read.parquet(path)
+
+    return store
 
 
 def hits_job(spark: SparkSession, tables: str) -> DataFrame:
     """Ten unnormalised HITS rounds over the saved graph, snapshots per round."""
     run_dir = new_run_dir(spark, "hits")
-    return R.hits(_edges(spark, tables), ITERATIONS, on_round=_snapshot_writer(run_dir))
+    return R.hits(_edges(spark, tables), ITERATIONS, store=_round_store(spark, run_dir))
 
 
 def hits_max_normalized(spark: SparkSession, tables: str) -> DataFrame:
@@ -274,7 +278,7 @@ def hits_restart(spark: SparkSession, tables: str) -> DataFrame:
         _edges(spark, tables),
         max(ITERATIONS - int(last), 0),
         initial=saved,
-        on_round=_snapshot_writer(run_dir),
+        store=_round_store(spark, run_dir),
         first_round=int(last) + 1,
     )
 
@@ -372,16 +376,21 @@ def checkpoint_validation(spark: SparkSession, tables: str) -> DataFrame:
 
 
 def write_score_snapshots(spark: SparkSession, tables: str) -> DataFrame:
-    """PageRank state after each of the ten iterations, one folder per iteration."""
+    """PageRank state after each of the ten iterations, one folder per iteration.
+
+    Each snapshot is the iteration's lineage cut as well as its output; the
+    neighbour lists are built once and joined to every snapshot.
+    """
     link_edges = _edges(spark, tables)
-    lists = G.adjacency_lists(link_edges)
+    lists = cut_lineage(G.adjacency_lists(link_edges))
     run_dir = new_run_dir(spark, "pagerank_snapshots")
 
-    def write(k: int, state: DataFrame) -> None:
-        snapshot = state.select("id", "rank").join(lists, "id", "left")
-        snapshot.select("id", "rank", "neighbors").write.parquet(f"{run_dir}/iteration={k}")
+    def store(k: int, state: DataFrame) -> DataFrame:
+        path = f"{run_dir}/iteration={k}"
+        state.join(lists, "id", "left").select("id", "rank", "neighbors", "out_degree", "in_degree").write.parquet(path)
+        return spark.read.parquet(path).select("id", "out_degree", "in_degree", "rank")
 
-    R.pagerank(link_edges, ITERATIONS, DAMPING, on_iteration=write)
+    R.pagerank(link_edges, ITERATIONS, DAMPING, store=store)
     return spark.read.parquet(run_dir).select(
         F.col("iteration").cast("int").alias("iteration"), "id", "rank", "neighbors"
     )

@@ -33,11 +33,11 @@ def hits_from_text(spark: SparkSession, tables: str) -> DataFrame:
     run_dir = new_run_dir(spark, "hits_from_text")
     edges = T.parsed_graph_edges(_parsed(spark, tables, run_dir))
 
-    def snapshot(k: int, auth: DataFrame, hub: DataFrame) -> None:
-        auth.write.parquet(f"{run_dir}/authority_{k}")
-        hub.write.parquet(f"{run_dir}/hub_{k}")
+    def store(k: int, state: DataFrame) -> DataFrame:
+        state.write.parquet(f"{run_dir}/round_{k}")
+        return spark.read.parquet(f"{run_dir}/round_{k}")
 
-    return R.hits(edges, ITERATIONS, on_round=snapshot)
+    return R.hits(edges, ITERATIONS, store=store)
 
 
 def _read_lines(spark: SparkSession, path: str) -> DataFrame:

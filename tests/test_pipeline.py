@@ -81,7 +81,7 @@ def test_crawl_to_rankings_resumes_from_snapshots(spark, tmp_path):
     stopped = tmp_path / "stopped"
     stopped.mkdir()
     keep = ["quarantine", "links", "pages", "url_dictionary", "edges", "forward", "reverse"]
-    keep += [f"rank_{i}" for i in range(1, 6)] + [f"authority_{i}" for i in range(1, 4)] + [f"hub_{i}" for i in range(1, 4)]
+    keep += [f"rank_{i}" for i in range(1, 6)] + [f"round_{i}" for i in range(1, 4)]
     for name in keep:
         shutil.copytree(f"{full_dir}/{name}", stopped / name)
     shutil.copytree(f"{full_dir}/rank_6", stopped / "rank_6")

@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+from decimal import Decimal
+
 import pytest
 
 from linkrank.operators import ranking as R
@@ -80,3 +82,13 @@ def test_hits_switches_to_doubles_before_overflow(spark):
     assert all(r.authority == pytest.approx(expected, rel=1e-12) and r.hub == pytest.approx(expected, rel=1e-12) for r in got)
     scaled = R.hits(edges, rounds, normalize="max").collect()
     assert {(r.authority, r.hub) for r in scaled} == {(1.0, 1.0)}
+
+
+def test_hits_resume_keeps_exact_values_beyond_doubles(spark):
+    # 2**54 + 3 rounds to 2**54 + 4; had the saved 2**54 + 1 passed through a
+    # double it would have become 2**54, and the sum 2**54 + 2 rounds to 2**54.
+    big = Decimal(2**54 + 1)
+    saved = spark.createDataFrame([(0, big, big), (1, Decimal(3), Decimal(2))], "id long, authority decimal(38,0), hub decimal(38,0)")
+    edges = spark.createDataFrame([(0, 1), (1, 0), (0, 0)], "src long, dst long")
+    got = {r.id: r.authority for r in R.hits(edges, 1, initial=saved).collect()}
+    assert got[0] == float(2**54 + 3) == float(2**54 + 4)
