@@ -28,32 +28,48 @@ def duckdb_rows(sql: str, tables: str) -> tuple[list[str], list[tuple]]:
     return cols, cur.fetchall()
 
 
-def _norm(v, rel: float):
-    if isinstance(v, float):
-        if math.isnan(v):
-            return "nan"
-        if v == 0:
-            return 0.0
-        digits = max(0, -int(math.floor(math.log10(abs(v)))) + int(-math.log10(rel)))
-        return round(v, digits)
-    if isinstance(v, dt.datetime):
-        if v.tzinfo is not None:
-            v = v.astimezone(dt.timezone.utc).replace(tzinfo=None)
-        return v
+def _plain(v):
+    """Lists as tuples and timestamps as naive UTC, so rows compare by value."""
+    if isinstance(v, dt.datetime) and v.tzinfo is not None:
+        return v.astimezone(dt.timezone.utc).replace(tzinfo=None)
     if isinstance(v, (list, tuple)):
-        return tuple(_norm(x, rel) for x in v)
+        return tuple(_plain(x) for x in v)
     return v
 
 
-def normalised(rows, rel: float = 1e-9) -> list[tuple]:
-    return sorted((tuple(_norm(v, rel) for v in row) for row in rows), key=repr)
+def _sort_key(row: tuple) -> list:
+    key = []
+    for v in row:
+        if isinstance(v, bool) or v is None:
+            key.append((0, 0.0, repr(v)))
+        elif isinstance(v, (int, float)):
+            key.append((1, 0.0 if math.isnan(v) else float(v), ""))
+        else:
+            key.append((2, 0.0, repr(v)))
+    return key
+
+
+def _same(a, b, rel: float) -> bool:
+    if isinstance(a, float) or isinstance(b, float):
+        if a is None or b is None:
+            return a is b
+        if math.isnan(a) or math.isnan(b):
+            return math.isnan(a) and math.isnan(b)
+        return math.isclose(a, b, rel_tol=rel, abs_tol=1e-15)
+    if isinstance(a, tuple) and isinstance(b, tuple):
+        return len(a) == len(b) and all(_same(x, y, rel) for x, y in zip(a, b))
+    return a == b
+
+
+def normalised(rows) -> list[tuple]:
+    return sorted((tuple(_plain(v) for v in row) for row in rows), key=_sort_key)
 
 
 def mismatch(spark_rows, duck_rows, rel: float = 1e-9, show: int = 5) -> str | None:
-    """``None`` when the two row multisets agree, else a short description."""
-    a, b = normalised(spark_rows, rel), normalised(duck_rows, rel)
-    if a == b:
+    """``None`` when the two row multisets agree (doubles to ``rel``), else a
+    short description."""
+    a, b = normalised(spark_rows), normalised(duck_rows)
+    if len(a) == len(b) and all(_same(x, y, rel) for x, y in zip(a, b)):
         return None
-    only_a = [r for r in a if r not in b][:show]
-    only_b = [r for r in b if r not in a][:show]
-    return f"{len(a)} vs {len(b)} rows; only spark: {only_a}; only sql: {only_b}"
+    diff = [(x, y) for x, y in zip(a, b) if not _same(x, y, rel)][:show]
+    return f"{len(a)} vs {len(b)} rows; first differences (spark, sql): {diff}"
