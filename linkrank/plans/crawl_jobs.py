@@ -13,8 +13,8 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from linkrank.context import RunFolder, new_run_dir
-from linkrank.functions.links import captured_href, is_mail_link, link_matches
-from linkrank.functions.urls import href_reason, page_url_reason, url_host_text, with_resolved_href
+from linkrank.functions.links import captured_href_sql, is_mail_link_sql, link_matches_sql
+from linkrank.functions.urls import href_reason, let_sql, page_url_reason, resolve_href_sql, url_host_text
 from linkrank.operators import crawl as C
 from linkrank.operators import graph as G
 from linkrank.operators import ranking as R
@@ -241,37 +241,34 @@ def uncrawled_frontier(spark: SparkSession, tables: str) -> DataFrame:
     chain = _chain(spark, tables)
     crawled = chain.pages.select(F.col("url").alias("dst_url")).distinct()
     frontier = chain.links.join(crawled, "dst_url", "left_anti")
-    return frontier.groupBy(F.col("dst_url").alias("url")).agg(F.countDistinct("doc_id").alias("linking_docs"))
+    # Links are unique per (doc_id, dst_url), so counting rows counts
+    # documents, and the count aggregates partially before the shuffle.
+    return frontier.groupBy(F.col("dst_url").alias("url")).agg(F.count(F.lit(1)).alias("linking_docs"))
 
 
 def page_link_quality(spark: SparkSession, tables: str) -> DataFrame:
     """Per crawled page: matches, mail links dropped, hrefs rejected, distinct
     targets and self-links.
 
-    Counted in one pass over the decoded pages, which are already partitioned
-    by document, so the grouping needs no shuffle.
+    Every count is taken inside the page's row from its array of matches, so
+    the report needs no explode and no shuffle after decoding.
     """
     decoded = _chain(spark, tables).decoded
-    matches = decoded.select(
-        "doc_id", "src_url", "decode_ok", F.explode_outer(link_matches(F.col("html"))).alias("anchor")
-    )
-    mail = is_mail_link(F.col("anchor"))
-    kept = F.col("anchor").isNotNull() & ~mail
-    rows = matches.select(
-        "doc_id", "src_url", "decode_ok", "anchor", mail.alias("_mail"), kept.alias("_kept"),
-        F.when(kept, captured_href(F.col("anchor"))).alias("_href"),
-    )
-    rows = with_resolved_href(rows, "_href", "src_url", "_dst")
-    counts = rows.groupBy("doc_id").agg(
-        F.first("decode_ok").alias("decode_ok"),
-        F.count("anchor").alias("matches"),
-        F.count(F.when(F.col("_mail"), 1)).alias("mail_dropped"),
-        F.count(F.when(F.col("_kept") & F.col("_dst").isNull(), 1)).alias("rejected"),
-        F.countDistinct("_dst").alias("distinct_targets"),
-        F.countDistinct(F.when(F.col("_dst") == F.col("src_url"), F.col("_dst"))).alias("self_links"),
+    kept = f"filter(q_m, x -> NOT {is_mail_link_sql('x')})"
+    resolved = f"transform({kept}, x -> {resolve_href_sql(captured_href_sql('x'), '`src_url`')})"
+    counts = (
+        "named_struct("
+        "'matches', size(q_m), "
+        f"'mail_dropped', size(filter(q_m, x -> {is_mail_link_sql('x')})), "
+        "'rejected', size(filter(q_r, u -> u IS NULL)), "
+        "'distinct_targets', size(array_distinct(filter(q_r, u -> u IS NOT NULL))), "
+        "'self_links', CASE WHEN array_contains(q_r, `src_url`) THEN 1 ELSE 0 END)"
     )
+    per_page = let_sql(link_matches_sql("`html`"), "q_m", let_sql(resolved, "q_r", counts))
     names = ("matches", "mail_dropped", "rejected", "distinct_targets", "self_links")
-    return counts.select("doc_id", "decode_ok", *[F.col(c).cast("int").alias(c) for c in names])
+    return decoded.select("doc_id", "decode_ok", F.expr(per_page).alias("_c")).select(
+        "doc_id", "decode_ok", *[F.col(f"_c.{c}").cast("int").alias(c) for c in names]
+    )
 
 
 def decode_failure_report(spark: SparkSession, tables: str) -> DataFrame:
