@@ -13,6 +13,7 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from linkrank.context import RunFolder, new_run_dir
+from linkrank.functions.codec import decode_payload
 from linkrank.functions.links import captured_href_sql, is_mail_link_sql, link_matches_sql
 from linkrank.functions.urls import href_reason, let_sql, page_url_reason, resolve_href_sql, url_host_text
 from linkrank.operators import crawl as C
@@ -216,23 +217,33 @@ def crawl_to_rankings(
 
 
 def refetch_link_changes(spark: SparkSession, tables: str) -> DataFrame:
-    """Link targets added or removed between each document's two latest fetches."""
-    crawl = C.distinct_fetches(_crawl(spark, tables))
+    """Link targets added or removed between each document's two latest fetches.
+
+    The two latest distinct fetches of a document are gathered into one row
+    right after the ``doc_id`` shuffle, both are decoded, and their target
+    sets are compared inside the row, so nothing is shuffled after decoding.
+    """
+    crawl = _crawl(spark, tables)
     newest_first = Window.partitionBy("doc_id").orderBy(F.col("fetched_at").desc())
-    ranked = crawl.withColumn("_rank", F.row_number().over(newest_first)).filter(F.col("_rank") <= 2)
-    refetched = ranked.withColumn("_fetches", F.max("_rank").over(Window.partitionBy("doc_id")))
-    refetched = refetched.filter(F.col("_fetches") == 2).drop("_fetches")
-    chain = C.extract_links(crawl, _doc_urls(spark, tables), fetches=refetched)
-    targets = chain.resolved.filter(F.col("dst_url").isNotNull()).select(
-        "doc_id", "dst_url", (F.col("_rank") == 1).alias("_new")
+    ranked = crawl.withColumn("_rank", F.dense_rank().over(newest_first)).filter(F.col("_rank") <= 2)
+    fetch = F.struct("fetched_at", "payload")
+    pairs = ranked.groupBy("doc_id").agg(
+        F.max(F.when(F.col("_rank") == 1, fetch)).alias("_new"), F.max(F.when(F.col("_rank") == 2, fetch)).alias("_old")
     )
-    sides = targets.groupBy("doc_id", "dst_url").agg(
-        F.max(F.col("_new").cast("int")).alias("_in_new"), F.min(F.col("_new").cast("int")).alias("_only_new")
+    pairs = pairs.filter(F.col("_old").isNotNull())
+    attached, _ = C.attach_page_urls(pairs, _doc_urls(spark, tables))
+    decoded = attached.select(
+        "doc_id",
+        F.col("url").alias("src_url"),
+        decode_payload(F.col("_new.payload")).html.alias("_new_html"),
+        decode_payload(F.col("_old.payload")).html.alias("_old_html"),
     )
-    changed = sides.filter(F.col("_in_new") == F.col("_only_new"))
-    return changed.select(
-        "doc_id", "dst_url", F.when(F.col("_in_new") == 1, F.lit("added")).otherwise(F.lit("removed")).alias("change")
+    sets = decoded.select(
+        "doc_id", C.page_targets("_new_html", "src_url").alias("_n"), C.page_targets("_old_html", "src_url").alias("_o")
     )
+    added = sets.select("doc_id", F.explode(F.array_except("_n", "_o")).alias("dst_url"), F.lit("added").alias("change"))
+    removed = sets.select("doc_id", F.explode(F.array_except("_o", "_n")).alias("dst_url"), F.lit("removed").alias("change"))
+    return added.unionByName(removed)
 
 
 def uncrawled_frontier(spark: SparkSession, tables: str) -> DataFrame:
@@ -294,13 +305,17 @@ def invalid_url_report(spark: SparkSession, tables: str) -> DataFrame:
     page_rows = C.canonicalize_page_urls(doc_urls).filter(F.col("canonical_url").isNull()).select(
         F.lit("page").alias("source"), "doc_id", F.col("url").alias("raw"), page_url_reason("url").alias("reason")
     )
-    chain = _chain(spark, tables)
+    # Rejected hrefs of each page, de-duplicated inside the page's row.
+    pairs = (
+        f"transform(filter(q_m, x -> NOT {is_mail_link_sql('x')}), x -> "
+        + let_sql(captured_href_sql("x"), "q_h", f"named_struct('h', q_h, 'd', {resolve_href_sql('q_h', '`src_url`')})")
+        + ")"
+    )
+    rejected = let_sql(link_matches_sql("`html`"), "q_m", f"array_distinct(transform(filter({pairs}, p -> p.d IS NULL), p -> p.h))")
     link_rows = (
-        chain.resolved.filter(F.col("dst_url").isNull())
-        .select("doc_id", "href", "src_url")
-        .withColumn("reason", href_reason("href", "src_url"))
-        .select(F.lit("link").alias("source"), "doc_id", F.col("href").alias("raw"), "reason")
-        .distinct()
+        _chain(spark, tables)
+        .decoded.select("doc_id", "src_url", F.explode(F.expr(rejected)).alias("raw"))
+        .select(F.lit("link").alias("source"), "doc_id", "raw", href_reason("raw", "src_url").alias("reason"))
     )
     return page_rows.unionByName(link_rows)
 
