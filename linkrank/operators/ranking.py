@@ -32,18 +32,29 @@ EXACT = "decimal(38,0)"
 _EXACT_LIMIT = 10**37
 
 
+# Edges per partition of the cached edge copies.
+EDGES_PER_PARTITION = 1_000_000
+
+
 def _partitions(df: DataFrame) -> int:
     return int(df.sparkSession.conf.get("spark.sql.shuffle.partitions"))
 
 
-def partitioned_edges(link_edges: DataFrame, key: str) -> DataFrame:
+def edge_partitions(df: DataFrame, edges: int) -> int:
+    """Partitions for ``edges`` cached edges: about a million per partition,
+    at most ``spark.sql.shuffle.partitions``."""
+    return max(1, min(_partitions(df), -(-edges // EDGES_PER_PARTITION)))
+
+
+def partitioned_edges(link_edges: DataFrame, key: str, partitions: int | None = None) -> DataFrame:
     """Edges hash-partitioned by ``key`` and cached for reuse across iterations.
 
-    Adaptive execution sizes the partitions from the data.  A lost cached partition is rebuilt from the scan and one shuffle, so the
-    cache needs no checkpoint; ``unpersist`` it when the loop ends.
+    ``partitions`` defaults to ``spark.sql.shuffle.partitions``.  A lost
+    cached partition is rebuilt from the scan and one shuffle, so the cache
+    needs no checkpoint; ``unpersist`` it when the loop ends.
     """
     edges = edges_only(link_edges)
-    return edges.repartition(key).persist(StorageLevel.MEMORY_AND_DISK)
+    return edges.repartition(partitions or _partitions(edges), key).persist(StorageLevel.MEMORY_AND_DISK)
 
 
 def hot_targets(degrees: DataFrame, edges: int, partitions: int) -> DataFrame:
@@ -56,8 +67,8 @@ def hot_targets(degrees: DataFrame, edges: int, partitions: int) -> DataFrame:
 def salted_edges_by_dst(link_edges: DataFrame, hot: DataFrame, salts: int) -> DataFrame:
     """Edges partitioned by ``(dst, salt)`` and cached.
 
-    Edges into a hot vertex are spread over ``salts`` partitions by a hash of
-    their source; other edges get salt 0.  A home page linked from a third
+    There are ``salts`` partitions.  Edges into a hot vertex are spread over
+    ``salts`` salts by a hash of their source; other edges get salt 0.  A home page linked from a third
     of the crawl then fills ``salts`` tasks instead of one.
     """
     edges = edges_only(link_edges)
@@ -67,7 +78,7 @@ def salted_edges_by_dst(link_edges: DataFrame, hot: DataFrame, salts: int) -> Da
         "dst",
         F.when(F.col("_hot"), F.pmod(F.xxhash64("src"), F.lit(salts))).otherwise(F.lit(0)).cast("int").alias("salt"),
     )
-    return salted.repartition("dst", "salt").persist(StorageLevel.MEMORY_AND_DISK)
+    return salted.repartition(salts, "dst", "salt").persist(StorageLevel.MEMORY_AND_DISK)
 
 
 # --------------------------------------------------------------------------- PageRank
@@ -134,7 +145,8 @@ def pagerank(
     as output and as the lineage cut).
     """
     degrees = cut_lineage(vertex_degrees(link_edges))
-    count = n if n is not None else degrees.count()
+    totals = degrees.agg(F.count(F.lit(1)), F.sum("out_degree")).collect()[0]
+    count = n if n is not None else int(totals[0])
     if count == 0:
         return degrees.select("id", F.lit(0.0).alias("rank"))
     start = F.lit(1.0 / count)
@@ -145,7 +157,7 @@ def pagerank(
         state = degrees.join(saved, "id", "left").select(
             "id", "out_degree", "in_degree", F.coalesce(F.col("_saved"), start).alias("rank")
         )
-    edges = partitioned_edges(link_edges, "src")
+    edges = partitioned_edges(link_edges, "src", edge_partitions(degrees, int(totals[1] or 0)))
     try:
         for k in range(first_iteration, first_iteration + iterations):
             nxt = pagerank_step(state, edges, count, damping)
@@ -275,9 +287,9 @@ def hits(
         degree_max = degrees.agg(F.max("in_degree"), F.max("out_degree"), F.sum("in_degree")).collect()[0]
         widest = float(max(degree_max[0] or 0, degree_max[1] or 0, 1))
         checked = top * widest**rounds >= _EXACT_LIMIT
-        salts = _partitions(link_edges)
+        salts = edge_partitions(link_edges, int(degree_max[2] or 0))
         hot = cut_lineage(hot_targets(degrees, int(degree_max[2] or 0), salts))
-        by_src = partitioned_edges(link_edges, "src")
+        by_src = partitioned_edges(link_edges, "src", salts)
         by_dst = salted_edges_by_dst(link_edges, hot, salts)
     try:
         for k in range(first_round, first_round + rounds):

@@ -92,3 +92,18 @@ def test_hits_resume_keeps_exact_values_beyond_doubles(spark):
     edges = spark.createDataFrame([(0, 1), (1, 0), (0, 0)], "src long, dst long")
     got = {r.id: r.authority for r in R.hits(edges, 1, initial=saved).collect()}
     assert got[0] == float(2**54 + 3) == float(2**54 + 4)
+
+
+def test_salted_hub_step_equals_plain_hub_step(spark, graph):
+    from pyspark.sql import functions as F
+
+    from linkrank.operators.graph import edges_only
+
+    auth = spark.createDataFrame([(v, float(v + 1)) for v in range(6)], "id long, authority double")
+    hot = spark.createDataFrame([(2,), (0,)], "id long")
+    salted = R.salted_edges_by_dst(graph, hot, 4)
+    assert salted.filter(F.col("salt") > 0).count() > 0 or salted.count() == 0
+    got = {r.id: r.hub for r in R.hub_step(auth, salted, "double", hot, 4).collect()}
+    plain = {r.id: r.hub for r in R.hub_step(auth, edges_only(graph)).collect()}
+    salted.unpersist()
+    assert got == plain
