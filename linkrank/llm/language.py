@@ -20,7 +20,7 @@ from linkrank.llm.words import kept_in_worker
 
 UNKNOWN = "und"
 SEGMENT = 512
-BATCH_CHARS = 1 << 20
+BATCH_CHARS = 1 << 19
 
 #: The score is the winner's probability if this many characters had to decide.
 SCORED_CHARS = 20
@@ -123,12 +123,13 @@ class CrossParser:
             counts[:, i] = np.bincount(owner, ended, len(texts))
         return counts
 
-    def predict(self, texts: list[str | None]) -> list[tuple[str, float]]:
+    def predict(self, texts: pa.Array) -> list[tuple[str, float]]:
+        """The language and score of each text of an Arrow array."""
         out = [(UNKNOWN, 0.0)] * len(texts)
         held: list[tuple[int, np.ndarray]] = []
         size = 0
         for i, text in enumerate(texts):
-            points = _normal(text or "")
+            points = _normal(text.as_py() or "")
             if self.languages and len(points) > 1:
                 held.append((i, points))
                 size += len(points)
@@ -174,7 +175,7 @@ def predicted_language(text: str | Column, samples: dict[str, str]) -> Column:
 
     def predict(texts: pa.Array) -> pa.Array:
         parser = kept_in_worker(f"parser {hash(tuple(samples.items()))}", lambda: CrossParser(samples))
-        languages, scores = zip(*parser.predict(texts.to_pylist())) if len(texts) else ([], [])
+        languages, scores = zip(*parser.predict(texts)) if len(texts) else ([], [])
         return pa.StructArray.from_arrays([pa.array(languages, pa.string()), pa.array(scores, pa.float64())], ["lang", "score"])
 
     predict.__annotations__ = {"texts": pa.Array, "return": pa.Array}

@@ -20,7 +20,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import ArrayType, BooleanType, LongType, StructType
 
 from linkrank.context import cut_lineage
-from linkrank.llm.words import Words, mix, pieces, split_words
+from linkrank.llm.words import CHUNK_BYTES, Words, mix, pieces, split_words
 
 BANDS, ROWS = 20, 4
 
@@ -131,13 +131,14 @@ def bag_similarity(left: list[bytes | None], right: list[bytes | None], shingle:
 
 def _alike(shingle: int, similarity: float):
     def alike(left: pa.Array, right: pa.Array) -> pa.Array:
-        out, at, size = [np.zeros(0, bool)], 0, 0
-        a, b = left.to_pylist(), right.to_pylist()
-        for i in range(len(a)):
-            size += len(a[i]) + len(b[i])
-            if size > 2 << 20 or i == len(a) - 1:
-                out.append(bag_similarity(a[at : i + 1], b[at : i + 1], shingle) >= similarity)
-                at, size = i + 1, 0
+        out, a, b, size = [np.zeros(0, bool)], [], [], 0
+        for i, pair in enumerate(zip(left, right)):
+            a.append(pair[0].as_py())
+            b.append(pair[1].as_py())
+            size += len(a[-1]) + len(b[-1])
+            if size > CHUNK_BYTES or i == len(left) - 1:
+                out.append(bag_similarity(a, b, shingle) >= similarity)
+                a, b, size = [], [], 0
         return pa.array(np.concatenate(out))
 
     alike.__annotations__ = {"left": pa.Array, "right": pa.Array, "return": pa.Array}

@@ -22,7 +22,8 @@ from pyspark.sql.types import ArrayType, StructType
 from linkrank.context import cut_lineage
 from linkrank.llm.words import kept_in_worker, pieces
 
-CACHED_WORDS = 500_000
+CACHED_WORDS = 250_000
+ENCODED_TOGETHER = 4_096
 TASK_TOKENS = 40_000_000
 
 _PIECES = ArrayType(StructType().add("piece", "integer").add("start", "long").add("length", "long").add("ids_crc32", "long"))
@@ -45,10 +46,12 @@ class WordIds(dict):
         split = {word: self._split(word) for word in words.difference(self)}
         parts = set(chain.from_iterable(split.values())).difference(self)
         new = list(parts)
-        found = self.tokenizer.encode_batch_fast([part.decode() for part in new], add_special_tokens=False)
-        for part, encoding in zip(new, found):
-            ids = encoding.ids
-            self[part] = pack(f"<{len(ids)}I", *ids)
+        for at in range(0, len(new), ENCODED_TOGETHER):
+            some = new[at : at + ENCODED_TOGETHER]
+            found = self.tokenizer.encode_batch_fast([part.decode() for part in some], add_special_tokens=False)
+            for part, encoding in zip(some, found):
+                ids = encoding.ids
+                self[part] = pack(f"<{len(ids)}I", *ids)
         for word, (stem, tail) in split.items():
             self[word] = self[stem] + self[tail]
 

@@ -24,7 +24,7 @@ from pyspark.sql.types import StructType
 from linkrank.context import cut_lineage
 from linkrank.llm.words import pieces, split_words
 
-BLOCK_BYTES = 6 << 20
+BLOCK_BYTES = 4 << 20
 BUCKET_WINDOWS = 2_000_000
 #: The place of a hash that is known to repeat already, by the bytes that a place takes.
 NOWHERE = {3: (1 << 24) - 1, 4: (1 << 32) - 1}
@@ -144,22 +144,23 @@ def _intervals(size: int):
 
 @F.arrow_udf(StructType().add("kept", "string").add("n_words", "long").add("n_removed", "long"))
 def _cut(texts: pa.Array, spans: pa.Array) -> pa.Array:
-    kept, total, removed = [], [], []
-    for i in range(len(texts)):
-        text = texts[i].as_py()  # bytes, so that only the six spaces above split words
-        words = text.split() if text else []
-        total.append(len(words))
-        if spans[i].is_valid:
-            parts, at = [], 0
-            for low, high in np.frombuffer(spans[i].as_py(), np.int64).reshape(-1, 2):
-                parts += words[at:low]
-                at = high
-            words = parts + words[at:]
-        kept.append(b" ".join(words))
-        removed.append(total[-1] - len(words))
+    kept, total, removed = [pa.array([], pa.string())], [], []
+    for begin, run in pieces(texts):
+        left = []
+        for text, span in zip(run, spans.slice(begin, len(run))):
+            words = (text or b"").split()  # bytes, so that only the six spaces split words
+            total.append(len(words))
+            if span.is_valid:
+                parts, at = [], 0
+                for low, high in np.frombuffer(span.as_py(), np.int64).reshape(-1, 2):
+                    parts += words[at:low]
+                    at = high
+                words = parts + words[at:]
+            left.append(b" ".join(words))
+            removed.append(total[-1] - len(words))
+        kept.append(pa.array(left, pa.string()))
     return pa.StructArray.from_arrays(
-        [pa.array(kept, pa.binary()).cast(pa.string()), pa.array(total, pa.int64()), pa.array(removed, pa.int64())],
-        ["kept", "n_words", "n_removed"],
+        [pa.concat_arrays(kept), pa.array(total, pa.int64()), pa.array(removed, pa.int64())], ["kept", "n_words", "n_removed"]
     )
 
 

@@ -15,7 +15,8 @@ from typing import Any
 import numpy as np
 import pyarrow as pa
 
-CHUNK_BYTES = 2 << 20
+CHUNK_BYTES = 1 << 20
+HASHED_TOGETHER = 1 << 14
 
 _BASE = np.uint64(0x9E3779B97F4A7C15)
 
@@ -74,16 +75,18 @@ class Words:
 
     def hashes(self) -> np.ndarray:
         """A 64-bit hash of each word."""
-        if not len(self.start):
-            return np.zeros(0, np.uint64)
         raw = np.frombuffer(self.buffer, np.uint8)
-        length = self.end - self.start
-        total = int(length.sum())
-        offset = np.cumsum(length) - length
-        inside = np.arange(total) - np.repeat(offset, length)
-        values = _BYTE_VALUES[raw[inside + np.repeat(self.start, length)]]
-        values *= powers(int(length.max()))[0][inside]
-        return mix(np.add.reduceat(values, offset))
+        out = np.zeros(len(self.start), np.uint64)
+        # Some words at a time, so that the arrays by byte stay small.
+        for at in range(0, len(out), HASHED_TOGETHER):
+            start = self.start[at : at + HASHED_TOGETHER]
+            length = self.end[at : at + HASHED_TOGETHER] - start
+            offset = np.cumsum(length) - length
+            place = np.arange(int(length.sum()))
+            values = _BYTE_VALUES[raw[place + np.repeat(start - offset, length)]]
+            values *= powers(int(length.max()))[0][place - np.repeat(offset, length)]
+            out[at : at + HASHED_TOGETHER] = np.add.reduceat(values, offset)
+        return mix(out)
 
     def windows(self, hashes: np.ndarray, size: int) -> tuple[np.ndarray, np.ndarray]:
         """Number of the first word, and Rabin-Karp hash, of every run of
