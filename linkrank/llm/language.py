@@ -16,7 +16,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
-from linkrank.llm.words import kept_in_worker
+from linkrank.llm.words import bound_batches, kept_in_worker
 
 UNKNOWN = "und"
 SEGMENT = 512
@@ -172,6 +172,7 @@ def predicted_language(text: str | Column, samples: dict[str, str]) -> Column:
     A text that is null or has no letter gets ``und`` with score 0, as does
     every text if there are no samples.
     """
+    bound_batches()
 
     def predict(texts: pa.Array) -> pa.Array:
         parser = kept_in_worker(f"parser {hash(tuple(samples.items()))}", lambda: CrossParser(samples))
@@ -179,4 +180,5 @@ def predicted_language(text: str | Column, samples: dict[str, str]) -> Column:
         return pa.StructArray.from_arrays([pa.array(languages, pa.string()), pa.array(scores, pa.float64())], ["lang", "score"])
 
     predict.__annotations__ = {"texts": pa.Array, "return": pa.Array}
-    return F.arrow_udf(predict, _RESULT)(text)
+    # Spark may run a deterministic function again for a filter on its result.
+    return F.arrow_udf(predict, _RESULT).asNondeterministic()(text)

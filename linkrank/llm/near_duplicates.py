@@ -20,7 +20,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import ArrayType, BooleanType, LongType, StructType
 
 from linkrank.context import cut_lineage
-from linkrank.llm.words import CHUNK_BYTES, Words, mix, pieces, split_words
+from linkrank.llm.words import CHUNK_BYTES, Words, bound_batches, mix, pieces, split_words
 
 BANDS, ROWS = 20, 4
 
@@ -179,6 +179,7 @@ def near_duplicate_classes(docs: DataFrame, text: str = "text", shingle: int = 5
     without a ``doc_id`` are left out, and rows of equal ``doc_id`` count as
     one document.
     """
+    bound_batches(docs.sparkSession)
     texts = docs.where(F.col("doc_id").isNotNull()).select("doc_id", F.col(text).cast("binary").alias("text"))
     signed = cut_lineage(texts.select("doc_id", _sign(shingle)("text").alias("s")).select("doc_id", "s.*"))
     # Tables that are only read, not grouped, let a join split the rows of a common key.

@@ -20,7 +20,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import ArrayType, StructType
 
 from linkrank.context import cut_lineage
-from linkrank.llm.words import kept_in_worker, pieces
+from linkrank.llm.words import bound_batches, kept_in_worker, pieces
 
 CACHED_WORDS = 250_000
 ENCODED_TOGETHER = 4_096
@@ -74,6 +74,7 @@ def token_pieces(text: str | Column, model_path: str, sequence: int = 4096, end_
     a ``tokenizers`` file that the driver can read; its tokenizer must ignore
     case and keep white space, letters and punctuation apart.
     """
+    bound_batches()
     with open(model_path, encoding="utf-8") as file:
         model = file.read()
     end, step = end_id.to_bytes(4, "little"), 4 * sequence

@@ -13,7 +13,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import DoubleType
 
-from linkrank.llm.words import mix, pieces, split_words
+from linkrank.llm.words import bound_batches, mix, pieces, split_words
 
 BUCKETS = 1 << 18
 
@@ -95,6 +95,7 @@ def fit_quality(docs: DataFrame, labels: DataFrame, text: str = "text", label: s
 def quality_score(text: str | Column, model: tuple[np.ndarray, float]) -> Column:
     """Probability, from 0 to 1, that each whole text has label 1.  A null or
     empty text gets what the model says without evidence."""
+    bound_batches()
     weights, constant = model
 
     def score(texts: pa.Array) -> pa.Array:
@@ -107,4 +108,4 @@ def quality_score(text: str | Column, model: tuple[np.ndarray, float]) -> Column
         return pa.array(np.concatenate(out))
 
     score.__annotations__ = {"texts": pa.Array, "return": pa.Array}
-    return F.arrow_udf(score, DoubleType())(text)
+    return F.arrow_udf(score, DoubleType()).asNondeterministic()(text)

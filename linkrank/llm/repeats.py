@@ -22,7 +22,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from linkrank.context import cut_lineage
-from linkrank.llm.words import pieces, split_words
+from linkrank.llm.words import bound_batches, pieces, split_words
 
 BLOCK_BYTES = 4 << 20
 BUCKET_WINDOWS = 2_000_000
@@ -174,6 +174,7 @@ def remove_repeated_passages(docs: DataFrame, text: str = "text", window: int =
     removed.  Null and empty texts have no words.  Repeated rows repeat each
     other's windows.
     """
+    bound_batches(docs.sparkSession)
     size = docs.select(F.sum(F.octet_length(text)).alias("n")).first()["n"] or 0
     bits = max(5, math.ceil(math.log2(size / 6 / BUCKET_WINDOWS + 1)))
     long_texts = docs.where(F.octet_length(text) >= 2 * window - 1)
@@ -189,6 +190,6 @@ def remove_repeated_passages(docs: DataFrame, text: str = "text", window: int =
     rows = docs.select(F.struct(*(f"`{c}`" for c in docs.columns if c != into)).alias("row"), F.xxhash64(text).alias("text_key"))
     return (
         rows.join(spans, "text_key", "left")
-        .withColumn("cut", _cut(F.col(f"row.`{text}`").cast("binary"), "spans"))
+        .withColumn("cut", _cut.asNondeterministic()(F.col(f"row.`{text}`").cast("binary"), "spans"))
         .select("row.*", F.col("cut").alias(into))
     )

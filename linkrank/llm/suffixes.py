@@ -17,7 +17,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from linkrank.context import cut_lineage
-from linkrank.llm.words import pieces, split_words
+from linkrank.llm.words import bound_batches, pieces, split_words
 
 #: One word is selected from every so many at least.
 STRETCH = 16
@@ -120,6 +120,7 @@ def shared_passages(docs: DataFrame, text: str = "text", least: int = 50) -> Dat
     rows without a ``doc_id`` are left out, and rows of equal ``doc_id`` are
     copies of one document.
     """
+    bound_batches(docs.sparkSession)
     begin_words = least - STRETCH + 1
     if begin_words < SEED_WORDS:
         raise ValueError(f"passages of fewer than {SEED_WORDS + STRETCH - 1} words can't be found")

@@ -14,7 +14,7 @@ from pyspark.sql import Column
 from pyspark.sql import functions as F
 from pyspark.sql.types import LongType
 
-from linkrank.llm.words import kept_in_worker
+from linkrank.llm.words import bound_batches, kept_in_worker
 
 CACHED_UNITS = 500_000
 CACHED_LENGTH = 64
@@ -106,6 +106,7 @@ def token_count(text: str | Column, model_path: str) -> Column:
     it travels to the executors with the job.  No begin or end tokens count,
     and strings that look like special tokens are ordinary text.
     """
+    bound_batches()
     with open(model_path, "rb") as file:
         model = file.read()
 
@@ -114,4 +115,4 @@ def token_count(text: str | Column, model_path: str) -> Column:
         return pa.array([counts.of_text(t.as_py() or "") for t in texts], pa.int64())
 
     count.__annotations__ = {"texts": pa.Array, "return": pa.Array}
-    return F.arrow_udf(count, LongType())(text)
+    return F.arrow_udf(count, LongType()).asNondeterministic()(text)
