@@ -22,7 +22,7 @@ from pyspark.sql.types import ArrayType, StructType
 from linkrank.context import cut_lineage
 from linkrank.llm.words import bound_batches, kept_in_worker, pieces
 
-CACHED_WORDS = 250_000
+CACHED_WORDS = 700_000
 ENCODED_TOGETHER = 4_096
 TASK_TOKENS = 40_000_000
 

@@ -16,7 +16,7 @@ from pyspark.sql.types import LongType
 
 from linkrank.llm.words import bound_batches, kept_in_worker
 
-CACHED_UNITS = 500_000
+CACHED_UNITS = 800_000
 CACHED_LENGTH = 64
 
 #: What stands for a space in the pieces of the vocabulary.
