@@ -26,7 +26,7 @@ STRETCH = 16
 SEED_WORDS = 6
 
 #: Suffixes that begin alike and are sorted in one task.
-SORTED_TOGETHER = 50_000
+SORTED_TOGETHER = 10_000
 
 _LENGTHS = StructType().add("left", "integer").add("right", "integer")
 
@@ -139,7 +139,7 @@ def shared_passages(docs: DataFrame, text: str = "text", least: int = 50) -> Dat
     order = Window.partitionBy("key", "part").orderBy("after", "doc_id", "start")
     other = F.coalesce(F.lag(F.struct("doc_id", "start")).over(order), "first")
     matched = (
-        suffixes.join(groups, "key").withColumn("part", part).withColumn("other", other)
+        suffixes.join(groups, "key").withColumn("part", part).repartition("key", "part").withColumn("other", other)
         .select("doc_id", "start", F.col("other.doc_id").alias("other_id"), (F.col("other.start") - F.col("start")).alias("shift"))
         .where("doc_id != other_id or shift != 0").distinct()
     )
