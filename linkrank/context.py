@@ -1,6 +1,6 @@
 """Session-level helpers: where lineage cuts and job outputs are written.
 
-Iterative jobs (PageRank, HITS) and dense numbering cut their lineage with
+Iterative jobs (link rank, HITS) and dense numbering cut their lineage with
 reliable checkpoints, which must live in a folder every executor can reach.
 The folder is the one the cluster names in ``spark.checkpoint.dir``.  Only a
 ``local[...]`` session without that setting gets a private scratch folder,
@@ -61,6 +61,12 @@ def output_root(spark: SparkSession) -> str:
     return checkpoint_dir(spark).rstrip("/") + "/outputs"
 
 
+def path_exists(spark: SparkSession, path: str) -> bool:
+    """Whether a file or folder exists, in whatever store the path names."""
+    hadoop_path = spark.sparkContext._jvm.org.apache.hadoop.fs.Path(path)
+    return bool(hadoop_path.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()).exists(hadoop_path))
+
+
 def new_run_dir(spark: SparkSession, job: str) -> str:
     """A fresh folder for one run of ``job``; runs never share a folder."""
     stamp = datetime.now(timezone.utc).strftime("%Y%m%dT%H%M%S")

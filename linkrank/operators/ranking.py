@@ -1,4 +1,4 @@
-"""Link-based ranking: damped PageRank and simultaneous (unnormalised) HITS.
+"""Link-based ranking: damped link rank and simultaneous (unnormalised) HITS.
 
 Both algorithms are loops of joins and groupings over a cached edge table:
 
@@ -81,7 +81,7 @@ def salted_edges_by_dst(link_edges: DataFrame, hot: DataFrame, salts: int) -> Da
     return salted.repartition(salts, "dst", "salt").persist(StorageLevel.MEMORY_AND_DISK)
 
 
-# --------------------------------------------------------------------------- PageRank
+# --------------------------------------------------------------------------- link rank
 
 
 def dangling_mass(ranks: DataFrame, degrees: DataFrame) -> DataFrame:
@@ -94,7 +94,7 @@ def dangling_mass(ranks: DataFrame, degrees: DataFrame) -> DataFrame:
     )
 
 
-def pagerank_step(state: DataFrame, edges_by_src: DataFrame, n: int, damping: float) -> DataFrame:
+def link_rank_step(state: DataFrame, edges_by_src: DataFrame, n: int, damping: float) -> DataFrame:
     """One damped update of ``state(id, out_degree, in_degree, rank)``.
 
     ``rank'(v) = (1-d)/N + d*m/N + d * sum over u->v of rank(u)/out_degree(u)``
@@ -120,7 +120,7 @@ def pagerank_step(state: DataFrame, edges_by_src: DataFrame, n: int, damping: fl
     )
 
 
-def pagerank(
+def link_rank(
     link_edges: DataFrame,
     iterations: int = 10,
     damping: float = 0.85,
@@ -131,7 +131,7 @@ def pagerank(
     first_iteration: int = 1,
     store: Callable[[int, DataFrame], DataFrame] | None = None,
 ) -> DataFrame:
-    """PageRank over the saved-graph layout; returns ``(id, rank)``.
+    """link rank over the saved-graph layout; returns ``(id, rank)``.
 
     ``n`` defaults to the vertex count.  ``initial(id, rank)`` resumes from
     saved ranks (missing or NULL ranks start at ``1/n``).  With
@@ -160,7 +160,7 @@ def pagerank(
     edges = partitioned_edges(link_edges, "src", edge_partitions(degrees, int(totals[1] or 0)))
     try:
         for k in range(first_iteration, first_iteration + iterations):
-            nxt = pagerank_step(state, edges, count, damping)
+            nxt = link_rank_step(state, edges, count, damping)
             if drop_isolated and k == 1:
                 nxt = nxt.filter((F.col("out_degree") > 0) | (F.col("in_degree") > 0))
             state = cut_lineage(nxt) if store is None else store(k, nxt)

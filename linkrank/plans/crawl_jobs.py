@@ -157,20 +157,20 @@ def build_reverse_graph(
     return run.write("reverse", G.reverse_graph(edges))
 
 
-def site_pagerank(spark: SparkSession, tables: str, site: str = DEFAULT_SITE) -> DataFrame:
-    """PageRank of one site's graph built from the crawl, with each vertex's URL."""
-    edges, dictionary = _build_graph(spark, tables, site, RunFolder(spark, new_run_dir(spark, "site_pagerank")))
-    ranks = R.pagerank(edges, ITERATIONS, DAMPING)
+def site_link_rank(spark: SparkSession, tables: str, site: str = DEFAULT_SITE) -> DataFrame:
+    """link rank of one site's graph built from the crawl, with each vertex's URL."""
+    edges, dictionary = _build_graph(spark, tables, site, RunFolder(spark, new_run_dir(spark, "site_link_rank")))
+    ranks = R.link_rank(edges, ITERATIONS, DAMPING)
     return R.label_scores(ranks, dictionary).select("id", "url", "rank")
 
 
 def crawl_to_rankings(
     spark: SparkSession, tables: str, site: str = DEFAULT_SITE, k: int = 30, run_dir: str | None = None
 ) -> DataFrame:
-    """Whole run from raw crawl to the top-``k`` URLs by PageRank, authority and hub.
+    """Whole run from raw crawl to the top-``k`` URLs by link rank, authority and hub.
 
     Writes the quarantine, links, dictionary, site graph, forward and reverse
-    lists, a snapshot per PageRank iteration and HITS round, and the three top
+    lists, a snapshot per link rank iteration and HITS round, and the three top
     lists under one run folder.  Given the ``run_dir`` of a stopped run, it
     reuses every complete table and resumes both rankings from their last
     complete snapshot.
@@ -185,7 +185,7 @@ def crawl_to_rankings(
     start = max(done_ranks, default=0)
     ranks = run.read(f"rank_{start}") if start else None
     if start < ITERATIONS:
-        ranks = R.pagerank(
+        ranks = R.link_rank(
             edges,
             ITERATIONS - start,
             DAMPING,
@@ -206,7 +206,7 @@ def crawl_to_rankings(
         store=lambda i, state: run.write(f"round_{i}", state),
     )
     tops = []
-    for name, frame, col in (("pagerank", ranks, "rank"), ("authority", scores, "authority"), ("hub", scores, "hub")):
+    for name, frame, col in (("rank", ranks, "rank"), ("authority", scores, "authority"), ("hub", scores, "hub")):
         labelled = R.label_scores(frame.select("id", F.col(col).alias("score")), dictionary)
         best = R.top_pages(labelled, "score", k, ("url",))
         tops.append(best.select(F.lit(name).alias("list"), "position", "url", "score"))

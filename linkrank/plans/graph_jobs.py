@@ -9,6 +9,8 @@ keep state per iteration write it under a fresh run folder (see
 
 from __future__ import annotations
 
+from functools import reduce
+
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
@@ -246,6 +248,10 @@ def hits_max_normalized(spark: SparkSession, tables: str) -> DataFrame:
     return R.hits(_edges(spark, tables), ITERATIONS, normalize="max")
 
 
+# Sums of saved scores are exact, fractions included.
+SAVED_SCORES = "decimal(38,9)"
+
+
 def _saved_hits(spark: SparkSession, tables: str) -> DataFrame:
     return latest_rows(read_table(spark, tables, "hits_checkpoint"), "id", "round")
 
@@ -253,7 +259,7 @@ def _saved_hits(spark: SparkSession, tables: str) -> DataFrame:
 def authority_step(spark: SparkSession, tables: str) -> DataFrame:
     """One authority update from the checkpoint's latest hub scores."""
     edges = G.edges_only(_edges(spark, tables))
-    return R.authority_step(_saved_hits(spark, tables).select("id", "hub"), edges, R.EXACT).select(
+    return R.authority_step(_saved_hits(spark, tables).select("id", "hub"), edges, SAVED_SCORES).select(
         "id", F.col("authority").cast("double").alias("authority")
     )
 
@@ -261,7 +267,7 @@ def authority_step(spark: SparkSession, tables: str) -> DataFrame:
 def hub_step(spark: SparkSession, tables: str) -> DataFrame:
     """One hub update from the checkpoint's latest authority scores."""
     edges = G.edges_only(_edges(spark, tables))
-    return R.hub_step(_saved_hits(spark, tables).select("id", "authority"), edges, R.EXACT).select(
+    return R.hub_step(_saved_hits(spark, tables).select("id", "authority"), edges, SAVED_SCORES).select(
         "id", F.col("hub").cast("double").alias("hub")
     )
 
@@ -314,24 +320,107 @@ def hits_site_subgraph(spark: SparkSession, tables: str, site: str = DEFAULT_SIT
     return scores.join(on_site, "id").select("id", "url", "authority", "hub")
 
 
-# --------------------------------------------------------------------------- PageRank
+# --------------------------------------------------------------------------- link rank
 
 
-def pagerank_job(spark: SparkSession, tables: str) -> DataFrame:
-    """Ten PageRank iterations (damping 0.85) over the saved graph."""
-    return R.pagerank(_edges(spark, tables), ITERATIONS, DAMPING)
+def link_rank_job(spark: SparkSession, tables: str) -> DataFrame:
+    """Ten link rank iterations (damping 0.85) over the saved graph."""
+    return R.link_rank(_edges(spark, tables), ITERATIONS, DAMPING)
 
 
-def pagerank_dropping_isolated(spark: SparkSession, tables: str) -> DataFrame:
-    """Ten PageRank iterations where vertices with no edge in or out leave
+def link_rank_dropping_isolated(spark: SparkSession, tables: str) -> DataFrame:
+    """Ten link rank iterations where vertices with no edge in or out leave
     after the first one, for comparing with rank files that lack them."""
-    return R.pagerank(_edges(spark, tables), ITERATIONS, DAMPING, drop_isolated=True)
+    return R.link_rank(_edges(spark, tables), ITERATIONS, DAMPING, drop_isolated=True)
 
 
 def _saved_ranks(spark: SparkSession, tables: str) -> DataFrame:
     return latest_rows(read_table(spark, tables, "rank_checkpoint"), "id", "iteration")
 
 
+def link_rank_restart(spark: SparkSession, tables: str) -> DataFrame:
+    """Finish a stopped ranking run: ``10 - T`` more iterations from the
+    checkpoint, where ``T`` is the last iteration that it holds."""
+    last = read_table(spark, tables, "rank_checkpoint").agg(F.max("iteration")).collect()[0][0]
+    if last is None:
+        raise ValueError("the rank checkpoint has no rows")
+    run_dir = new_run_dir(spark, "link_rank_restart")
+    return R.link_rank(
+        _edges(spark, tables), max(ITERATIONS - int(last), 0), DAMPING,
+        initial=_saved_ranks(spark, tables), first_iteration=int(last) + 1, store=_round_store(spark, run_dir),
+    )
+
+
+def link_rank_step(spark: SparkSession, tables: str) -> DataFrame:
+    """One link rank update from the latest saved ranks."""
+    return R.link_rank(_edges(spark, tables), 1, DAMPING, initial=_saved_ranks(spark, tables))
+
+
+def top_ranked_urls(spark: SparkSession, tables: str, k: int = 30) -> DataFrame:
+    """The ``k`` URLs with the highest link rank.  Ranks that agree to six
+    decimals of the mean rank are ties, so summation order decides nothing."""
+    ranks = R.link_rank(_edges(spark, tables), ITERATIONS, DAMPING)
+    labelled = R.label_scores(ranks, read_table(spark, tables, "url_dictionary"))
+    order = labelled.withColumn("order", F.round(F.col("rank") * F.lit(ranks.count()), 6))
+    return R.top_pages(order, "order", k, ("url", "id")).select("position", "id", "url", "rank")
+
+
+def link_rank_convergence(spark: SparkSession, tables: str) -> DataFrame:
+    """How far the ranks move in each iteration, and the rank that vertices
+    without out-edges held before it."""
+    before: DataFrame | None = None
+    moves: list[DataFrame] = []
+
+    def store(k: int, state: DataFrame) -> DataFrame:
+        nonlocal before
+        after = cut_lineage(state)
+        old = before.select("id", F.col("rank").alias("old")) if before is not None else after.select("id", (1 / F.lit(after.count())).alias("old"))
+        moves.append(after.join(old, "id").agg(
+            F.lit(k).alias("iteration"),
+            F.round(F.sum(F.abs(F.col("rank") - F.col("old"))), 9).alias("total_change"),
+            F.coalesce(F.sum(F.when(F.col("out_degree") == 0, F.col("old"))), F.lit(0.0)).alias("dangling_mass"),
+        ))
+        before = after
+        return after
+
+    R.link_rank(_edges(spark, tables), ITERATIONS, DAMPING, store=store)
+    if not moves:
+        return spark.createDataFrame([], "iteration int, total_change double, dangling_mass double")
+    return reduce(DataFrame.unionByName, moves)
+
+
+def host_link_rank(spark: SparkSession, tables: str) -> DataFrame:
+    """Link ranks of hosts, where all links from one host to another are one."""
+    link_edges = _edges(spark, tables)
+    host = F.regexp_extract("url", "://([^/?#:]*)", 1).alias("host")
+    hosts = cut_lineage(G.graph_vertices(link_edges).join(read_table(spark, tables, "url_dictionary").select("id", host), "id"))
+    pairs = (
+        G.edges_only(link_edges)
+        .join(hosts.select(F.col("id").alias("src"), F.col("host").alias("from_host")), "src")
+        .select("dst", "from_host").distinct()
+        .join(hosts.select(F.col("id").alias("dst"), F.col("host").alias("to_host")), "dst")
+        .where("from_host != to_host").select(F.col("from_host").alias("src"), F.col("to_host").alias("dst")).distinct()
+    )
+    alone = hosts.select(F.col("host").alias("src"), F.lit(None).cast("string").alias("dst")).distinct()
+    return R.link_rank(cut_lineage(pairs.union(alone)), ITERATIONS, DAMPING).withColumnRenamed("id", "host")
+
+
+def click_depth(spark: SparkSession, tables: str, start: str = f"http://{DEFAULT_SITE}") -> DataFrame:
+    """Fewest links from the page ``start`` to every vertex; null if no path
+    leads there.  Each step is one join of the newest vertices with the edges."""
+    vertices = cut_lineage(G.graph_vertices(_edges(spark, tables)))
+    edges = G.edges_only(_edges(spark, tables)).distinct()
+    home = read_table(spark, tables, "url_dictionary").where(F.col("url") == start).select("id")
+    reached = cut_lineage(vertices.join(home, "id", "left_semi").select("id", F.lit(0).alias("depth")))
+    depth = 0
+    while not reached.where(F.col("depth") == depth).isEmpty():
+        newest = reached.where(F.col("depth") == depth).select(F.col("id").alias("src"))
+        depth += 1
+        found = edges.join(newest, "src").select(F.col("dst").alias("id")).distinct().join(reached, "id", "left_anti")
+        reached = cut_lineage(reached.union(found.select("id", F.lit(depth).alias("depth"))))
+    return vertices.join(reached, "id", "left")
+
+
 def dangling_mass(spark: SparkSession, tables: str) -> DataFrame:
     """Checkpoint rank held by vertices without out-edges (1/N where missing)."""
     link_edges = _edges(spark, tables)
@@ -347,7 +436,7 @@ def dangling_mass(spark: SparkSession, tables: str) -> DataFrame:
 
 def rank_change_report(spark: SparkSession, tables: str) -> DataFrame:
     """Each vertex's checkpoint rank against its rank after a full run."""
-    new = R.pagerank(_edges(spark, tables), ITERATIONS, DAMPING).withColumnRenamed("rank", "new_rank")
+    new = R.link_rank(_edges(spark, tables), ITERATIONS, DAMPING).withColumnRenamed("rank", "new_rank")
     old = _saved_ranks(spark, tables).filter(F.col("rank").isNotNull()).select("id", F.col("rank").alias("old_rank"))
     return new.join(old, "id").select(
         "id", "old_rank", "new_rank", (F.col("new_rank") / F.col("old_rank")).alias("ratio")
@@ -376,21 +465,21 @@ def checkpoint_validation(spark: SparkSession, tables: str) -> DataFrame:
 
 
 def write_score_snapshots(spark: SparkSession, tables: str) -> DataFrame:
-    """PageRank state after each of the ten iterations, one folder per iteration.
+    """link rank state after each of the ten iterations, one folder per iteration.
 
     Each snapshot is the iteration's lineage cut as well as its output; the
     neighbour lists are built once and joined to every snapshot.
     """
     link_edges = _edges(spark, tables)
     lists = cut_lineage(G.adjacency_lists(link_edges))
-    run_dir = new_run_dir(spark, "pagerank_snapshots")
+    run_dir = new_run_dir(spark, "link_rank_snapshots")
 
     def store(k: int, state: DataFrame) -> DataFrame:
         path = f"{run_dir}/iteration={k}"
         state.join(lists, "id", "left").select("id", "rank", "neighbors", "out_degree", "in_degree").write.parquet(path)
         return spark.read.parquet(path).select("id", "out_degree", "in_degree", "rank")
 
-    R.pagerank(link_edges, ITERATIONS, DAMPING, store=store)
+    R.link_rank(link_edges, ITERATIONS, DAMPING, store=store)
     return spark.read.parquet(run_dir).select(
         F.col("iteration").cast("int").alias("iteration"), "id", "rank", "neighbors"
     )

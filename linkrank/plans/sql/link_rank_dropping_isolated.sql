@@ -1,4 +1,4 @@
--- Ten PageRank iterations where vertices with no edge in or out leave after the first.
+-- Ten link rank iterations where vertices with no edge in or out leave after the first.
 WITH e AS (SELECT src, dst FROM link_edges WHERE dst IS NOT NULL),
 v AS (SELECT src AS id FROM link_edges UNION SELECT dst FROM e),
 n AS (SELECT count(*)::DOUBLE AS n FROM v),

@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from linkrank.context import new_run_dir
+from linkrank.context import cut_lineage, new_run_dir
 from linkrank.operators import ranking as R
 from linkrank.sources import text as T
 from linkrank.sources.tables import read_table
@@ -40,6 +40,43 @@ def hits_from_text(spark: SparkSession, tables: str) -> DataFrame:
     return R.hits(edges, ITERATIONS, store=store)
 
 
+def _read_keyed(spark: SparkSession, tables: str, name: str, value: str) -> DataFrame:
+    rows, bad = T.parse_keyed_lines(read_table(spark, tables, name), value)
+    bad.write.parquet(f"{new_run_dir(spark, f'read_{name}')}/quarantine")
+    return rows
+
+
+def read_crawl_text(spark: SparkSession, tables: str) -> DataFrame:
+    """A crawl dump of text lines in the layout of ``crawl_dump``; lines that
+    do not parse go to a quarantine table."""
+    return _read_keyed(spark, tables, "crawl_text", "payload").withColumn("fetched_at", F.lit(None).cast("timestamp"))
+
+
+def read_doc_url_text(spark: SparkSession, tables: str) -> DataFrame:
+    """A page-URL log of text lines in the layout of ``doc_urls``, every row
+    kept; lines that do not parse go to a quarantine table."""
+    return _read_keyed(spark, tables, "doc_url_text", "url")
+
+
+def link_rank_from_text(spark: SparkSession, tables: str) -> DataFrame:
+    """Ten link rank iterations on the saved text graph, from the saved ranks."""
+    run_dir = new_run_dir(spark, "link_rank_from_text")
+    parsed = cut_lineage(_parsed(spark, tables, run_dir))
+
+    def store(k: int, state: DataFrame) -> DataFrame:
+        state.write.parquet(f"{run_dir}/iteration_{k}")
+        return spark.read.parquet(f"{run_dir}/iteration_{k}")
+
+    return R.link_rank(T.parsed_graph_edges(parsed), ITERATIONS, initial=parsed.select("id", "rank"), store=store)
+
+
+def write_reverse_adjacency_text(spark: SparkSession, tables: str) -> DataFrame:
+    """The transposed saved graph written as adjacency text lines."""
+    path = f"{new_run_dir(spark, 'reverse_adjacency_text')}/graph"
+    T.write_reverse_adjacency(read_table(spark, tables, "link_edges"), path)
+    return _read_lines(spark, path)
+
+
 def _read_lines(spark: SparkSession, path: str) -> DataFrame:
     return spark.read.text(path).select(F.col("value").alias("line"))
 

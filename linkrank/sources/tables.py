@@ -24,7 +24,7 @@ SCHEMAS: dict[str, T.StructType] = {
     "url_dictionary": T.StructType([T.StructField("id", T.LongType()), T.StructField("url", T.StringType())]),
     # One row per edge; a NULL dst marks a vertex without out-links.
     "link_edges": T.StructType([T.StructField("src", T.LongType()), T.StructField("dst", T.LongType())]),
-    # Saved PageRank state.
+    # Saved link rank state.
     "rank_checkpoint": T.StructType(
         [
             T.StructField("id", T.LongType()),
@@ -43,6 +43,9 @@ SCHEMAS: dict[str, T.StructType] = {
     ),
     # A saved adjacency text file, one line per row.
     "graph_text": T.StructType([T.StructField("line", T.StringType())]),
+    # Text dumps of the crawl and of the page-URL log, one line per row.
+    "crawl_text": T.StructType([T.StructField("line", T.StringType())]),
+    "doc_url_text": T.StructType([T.StructField("line", T.StringType())]),
 }
 
 

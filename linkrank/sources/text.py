@@ -3,7 +3,7 @@
 * crawl dump: ``doc_id TAB base64(zlib(html))``
 * URL table (page URLs or a dictionary): ``id TAB url``
 * adjacency: ``id TAB n1 n2 ...`` or ``id TAB HANG`` for an empty list
-* PageRank state: ``id TAB rank TAB neighbours``; a two-field line has no rank
+* link rank state: ``id TAB rank TAB neighbours``; a two-field line has no rank
 * HITS state: ``id TAB neighbours TAB score`` (the list ends with a space)
 
 Readers use ``spark.read.text`` and column functions, never the CSV reader,
@@ -16,13 +16,25 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from linkrank.operators.graph import adjacency_lists, edge_table
+from linkrank.operators.graph import adjacency_lists, edge_table, reverse_edges
 
 # Word written instead of an empty neighbour list.
 EMPTY_LIST = "HANG"
 
-_DIGITS = r"^[0-9]+$"
-_DECIMAL = r"^[+-]?([0-9]+(\.[0-9]*)?|\.[0-9]+)([eE][+-]?[0-9]+)?$"
+_DIGITS = r"^[0-9]+\z"
+_DECIMAL = r"^[+-]?([0-9]+(\.[0-9]*)?|\.[0-9]+)([eE][+-]?[0-9]+)?\z"
+
+
+def parse_keyed_lines(lines: DataFrame, value: str, col: str = "line") -> tuple[DataFrame, DataFrame]:
+    """Split ``number TAB text`` lines into ``(doc_id, <value>)`` rows.
+
+    Returns the rows and the lines that do not parse, unchanged.  One carriage
+    return at the end is dropped and fields after the second are ignored.
+    """
+    fields = F.split(F.regexp_replace(F.col(col), r"\r\z", ""), "\t")
+    number = F.when(fields[0].rlike(r"^[+-]?[0-9]+\z"), fields[0].try_cast("long"))
+    staged = lines.select(F.col(col).alias("_line"), F.when(F.size(fields) >= 2, number).alias("doc_id"), F.get(fields, 1).alias(value))
+    return staged.where("doc_id is not null").select("doc_id", value), staged.where("doc_id is null").select(F.col("_line").alias(col))
 
 
 def read_crawl(spark: SparkSession, path: str) -> DataFrame:
@@ -51,7 +63,7 @@ def read_url_table(spark: SparkSession, path: str) -> DataFrame:
 
 
 def parse_graph_lines(lines: DataFrame, col: str = "line") -> tuple[DataFrame, DataFrame]:
-    """Parse adjacency or PageRank-state text lines.
+    """Parse adjacency or link rank-state text lines.
 
     Returns ``(parsed, bad)``: ``parsed(id, rank, neighbors)`` with one row per
     id, and the bad lines unchanged.  A line is stripped of trailing spaces,
@@ -111,20 +123,20 @@ def parsed_graph_edges(parsed: DataFrame) -> DataFrame:
 
 
 def read_adjacency(spark: SparkSession, path: str) -> tuple[DataFrame, DataFrame]:
-    """``(edge_table, bad_lines)`` of an adjacency or PageRank-state text folder."""
+    """``(edge_table, bad_lines)`` of an adjacency or link rank-state text folder."""
     parsed, bad = parse_graph_lines(spark.read.text(path), "value")
     return parsed_graph_edges(parsed), bad
 
 
-def read_scores(spark: SparkSession, path: str, layout: str = "pagerank", initial: float | None = None) -> DataFrame:
-    """``(id, score, neighbors)`` of saved PageRank or HITS state.
+def read_scores(spark: SparkSession, path: str, layout: str = "rank", initial: float | None = None) -> DataFrame:
+    """``(id, score, neighbors)`` of saved link rank or HITS state.
 
-    ``layout="pagerank"`` reads ``id TAB rank TAB list``; ``"hits"`` reads
+    ``layout="rank"`` reads ``id TAB rank TAB list``; ``"hits"`` reads
     ``id TAB list TAB score``.  A two-field line takes ``initial`` as score.
     """
     lines = spark.read.text(path).select(F.regexp_replace("value", r"[\r]+$", "").alias("v")).filter(F.col("v") != "")
     fields = F.split(F.col("v"), "\t")
-    if layout == "pagerank":
+    if layout == "rank":
         score_text, list_text = fields[1], F.trim(F.element_at(fields, -1))
     elif layout == "hits":
         score_text, list_text = fields[2], F.trim(fields[1])
@@ -157,10 +169,10 @@ def adjacency_lines(link_edges: DataFrame) -> DataFrame:
     )
 
 
-def score_lines(scores: DataFrame, link_edges: DataFrame, layout: str = "pagerank", col: str = "rank") -> DataFrame:
+def score_lines(scores: DataFrame, link_edges: DataFrame, layout: str = "rank", col: str = "rank") -> DataFrame:
     """Saved-state lines of ``scores(id, <col>)`` with each vertex's out-list.
 
-    PageRank: ``id TAB score TAB list``; HITS: ``id TAB list TAB score`` where
+    link rank: ``id TAB score TAB list``; HITS: ``id TAB list TAB score`` where
     the list ends with a space.  Empty lists are written as ``HANG``.
     """
     lists = adjacency_lists(link_edges)
@@ -171,7 +183,7 @@ def score_lines(scores: DataFrame, link_edges: DataFrame, layout: str = "pageran
         "neighbors", F.coalesce(F.col("neighbors"), F.array().cast("array<long>"))
     )
     score = F.col(col).cast("string")
-    if layout == "pagerank":
+    if layout == "rank":
         parts = [F.col("id").cast("string"), F.lit("\t"), score, F.lit("\t"), text]
     elif layout == "hits":
         parts = [F.col("id").cast("string"), F.lit("\t"), text, F.lit(" \t"), score]
@@ -180,6 +192,11 @@ def score_lines(scores: DataFrame, link_edges: DataFrame, layout: str = "pageran
     return joined.select(F.concat(*parts).alias("line"))
 
 
+def write_reverse_adjacency(link_edges: DataFrame, path: str, mode: str = "errorifexists") -> None:
+    """Write a graph as lines that list the vertices linking to each one."""
+    write_adjacency(reverse_edges(link_edges), path, mode)
+
+
 def write_lines(lines: DataFrame, path: str, mode: str = "errorifexists") -> None:
     """Write a ``line`` column as a text folder."""
     lines.select("line").write.mode(mode).text(path)
@@ -196,7 +213,7 @@ def write_adjacency(link_edges: DataFrame, path: str, mode: str = "errorifexists
 
 
 def write_scores(
-    scores: DataFrame, link_edges: DataFrame, path: str, layout: str = "pagerank", col: str = "rank", mode: str = "errorifexists"
+    scores: DataFrame, link_edges: DataFrame, path: str, layout: str = "rank", col: str = "rank", mode: str = "errorifexists"
 ) -> None:
     """Write saved-state lines (see :func:`score_lines`)."""
     write_lines(score_lines(scores, link_edges, layout, col), path, mode)

@@ -21,13 +21,13 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming.state import GroupStateTimeout
 
-from linkrank.context import new_run_dir
+from linkrank.context import new_run_dir, path_exists
 from linkrank.operators import crawl as C
 from linkrank.operators.graph import dense_index
 from linkrank.sources.tables import SCHEMAS, read_table
 from linkrank.streaming.state import DELTA_SCHEMA, STATE_SCHEMA, current_fetch_deltas
 
-# Fetches arrive up to three days late; the watermark keeps them all.
+# How late a fetch may come and still count in its hour.
 LATENESS = "73 hours"
 
 
@@ -44,7 +44,8 @@ def crawl_stream(spark: SparkSession, tables: str, files_per_batch: int = 1) ->
 
 
 def _crawl_location(tables: str) -> str:
-    return f"{tables.rstrip('/')}/crawl_dump*"
+    # A pattern that matches the table alone; streams take a single file only so.
+    return f"{tables.rstrip('/')}/crawl_dump.{{parquet}}"
 
 
 def _run(writer, checkpoint: str) -> None:
@@ -138,14 +139,15 @@ def stream_hourly_fetch_volume(spark: SparkSession, tables: str, run_dir: str |
 
 
 def stream_link_extraction(spark: SparkSession, tables: str, run_dir: str | None = None) -> DataFrame:
-    """Links of every fetch as it arrives, appended exactly once.
+    """Links of every fetch as it arrives, however late.
 
-    Repeated fetches are dropped within the watermark; undecodable fetches go
-    to a quarantine partition of the same sink.
+    The stream keeps no state: a fetch that arrives twice is written twice and
+    collapsed when the links are read.  Undecodable fetches go to a quarantine
+    partition of the same sink.
     """
     run_dir = run_dir or new_run_dir(spark, "stream_link_extraction")
     out = f"{run_dir}/output"
-    fetches = crawl_stream(spark, tables).withWatermark("fetched_at", LATENESS).dropDuplicates(["doc_id", "fetched_at"])
+    fetches = crawl_stream(spark, tables)
     decoded = _decoded_fetches(spark, tables, fetches)
     links = decoded.select(
         F.lit("link").alias("kind"),
@@ -167,7 +169,8 @@ def stream_link_extraction(spark: SparkSession, tables: str, run_dir: str | None
     )
     sink = links.unionByName(quarantine).writeStream.format("parquet").outputMode("append")
     _run(sink.partitionBy("kind").option("path", out), f"{run_dir}/_checkpoint")
-    return spark.read.parquet(out).filter(F.col("kind") == "link").select("doc_id", "fetched_at", "src_url", "dst_url")
+    links = spark.read.parquet(out).filter(F.col("kind") == "link")
+    return links.select("doc_id", "fetched_at", "src_url", "dst_url").distinct()
 
 
 def stream_url_dictionary(spark: SparkSession, tables: str, run_dir: str | None = None) -> DataFrame:
@@ -178,16 +181,17 @@ def stream_url_dictionary(spark: SparkSession, tables: str, run_dir: str | None
     """
     run_dir = run_dir or new_run_dir(spark, "stream_url_dictionary")
     ids_path = f"{run_dir}/ids"
-    fetches = crawl_stream(spark, tables).withWatermark("fetched_at", LATENESS).dropDuplicates(["doc_id", "fetched_at"])
+    fetches = crawl_stream(spark, tables)
     decoded = _decoded_fetches(spark, tables, fetches)
     targets = decoded.select("src_url", fetch_targets(decoded).alias("targets"))
 
     def assign(batch: DataFrame, batch_id: int) -> None:
-        linked = batch.filter(F.size("targets") > 0)
+        linked = batch.filter(F.size("targets") > 0).persist()
         urls = linked.select(F.col("src_url").alias("url")).unionByName(linked.select(F.explode("targets").alias("url")))
-        try:
+        # Only a missing folder means that no ids are given yet; a failed read must stop the batch.
+        if path_exists(spark, ids_path):
             known = spark.read.parquet(ids_path).filter(F.col("batch_id") < batch_id).select("url", "id")
-        except Exception:
+        else:
             known = spark.createDataFrame([], "url string, id long")
         top = known.agg(F.max("id")).collect()[0][0]
         fresh = urls.join(known.select("url"), "url", "left_anti")
@@ -195,6 +199,7 @@ def stream_url_dictionary(spark: SparkSession, tables: str, run_dir: str | None
             "url", (F.col("_idx") + F.lit((-1 if top is None else int(top)) + 1)).alias("id")
         )
         numbered.withColumn("batch_id", F.lit(batch_id)).write.mode("append").parquet(ids_path)
+        linked.unpersist()
 
     _run(targets.writeStream.foreachBatch(assign), f"{run_dir}/_checkpoint")
     return spark.read.parquet(ids_path).select("url", "id").distinct()

@@ -11,7 +11,7 @@ from pyspark.sql import functions as F
 
 from linkrank.operators import crawl as C
 from linkrank.operators import graph as G
-from linkrank.plans.crawl_jobs import crawl_to_rankings, site_graph, site_pagerank
+from linkrank.plans.crawl_jobs import crawl_to_rankings, site_graph, site_link_rank
 
 # Made-up crawl: page URLs as logged and the hrefs on each page.
 DOCS = {
@@ -75,8 +75,8 @@ def test_crawl_to_rankings_resumes_from_snapshots(spark, tmp_path):
     urls.write.parquet(f"{tables}/doc_urls.parquet")
     full_dir = str(tmp_path / "full")
     full = sorted(tuple(r) for r in crawl_to_rankings(spark, tables, site="site.test", run_dir=full_dir).collect())
-    assert {r[0] for r in full} == {"pagerank", "authority", "hub"}
-    # A stopped run: everything up to the fifth PageRank iteration and third
+    assert {r[0] for r in full} == {"rank", "authority", "hub"}
+    # A stopped run: everything up to the fifth link rank iteration and third
     # HITS round, plus a half-written sixth iteration without its marker.
     stopped = tmp_path / "stopped"
     stopped.mkdir()
@@ -104,11 +104,11 @@ def test_site_graph_keeps_targets_linked_from_off_site(spark):
     assert {r.id: r.neighbors for r in G.adjacency_lists(graph).collect()} == {1: [2, 2], 2: [], 3: []}
 
 
-def test_site_pagerank_of_the_crawl(spark, tmp_path):
+def test_site_link_rank_of_the_crawl(spark, tmp_path):
     crawl, urls = _crawl(spark)
     tables = str(tmp_path / "tables")
     crawl.write.parquet(f"{tables}/crawl_dump.parquet")
     urls.write.parquet(f"{tables}/doc_urls.parquet")
-    ranks = {r.url: round(r.rank, 9) for r in site_pagerank(spark, tables, site="site.test").collect()}
+    ranks = {r.url: round(r.rank, 9) for r in site_link_rank(spark, tables, site="site.test").collect()}
     want = [0.200903076, 0.147393099, 0.326345668, 0.200903076, 0.062227540, 0.062227540]
     assert ranks == {f"http://site.test/{c}": w for c, w in zip("abcdef", want)}

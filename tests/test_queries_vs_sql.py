@@ -18,8 +18,8 @@ for module in (crawl_jobs, graph_jobs, maintenance_jobs, text_jobs, crawl_stream
 
 # The ranking jobs iterate ten times; the small tables keep them quick.
 SLOW = {"hits_job", "hits_max_normalized", "hits_restart", "hits_site_subgraph", "top_authority_urls",
-        "top_hub_urls", "pagerank_job", "rank_change_report", "write_score_snapshots",
-        "pagerank_dropping_isolated", "hits_from_text"}
+        "top_hub_urls", "link_rank_job", "rank_change_report", "write_score_snapshots",
+        "link_rank_dropping_isolated", "hits_from_text"}
 
 
 def test_every_sql_has_a_job():

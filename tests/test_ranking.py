@@ -1,4 +1,4 @@
-"""PageRank and HITS on a six-vertex graph with known exact values."""
+"""link rank and HITS on a six-vertex graph with known exact values."""
 
 from __future__ import annotations
 
@@ -16,7 +16,7 @@ def graph(spark):
     return spark.createDataFrame(edges + markers, "src long, dst long")
 
 
-PAGERANK = {
+LINK_RANK = {
     1: [0.143055556, 0.143055556, 0.426388889, 0.143055556, 0.072222222, 0.072222222],
     2: [0.236712963, 0.116296296, 0.299282407, 0.236712963, 0.055497685, 0.055497685],
     10: [0.200903076, 0.147393099, 0.326345668, 0.200903076, 0.062227540, 0.062227540],
@@ -24,22 +24,22 @@ PAGERANK = {
 
 
 @pytest.mark.parametrize("iterations", [1, 2, 10])
-def test_pagerank_values(graph, iterations):
-    ranks = {r.id: r.rank for r in R.pagerank(graph, iterations).collect()}
-    assert [round(ranks[v], 9) for v in range(6)] == PAGERANK[iterations]
+def test_link_rank_values(graph, iterations):
+    ranks = {r.id: r.rank for r in R.link_rank(graph, iterations).collect()}
+    assert [round(ranks[v], 9) for v in range(6)] == LINK_RANK[iterations]
     assert sum(ranks.values()) == pytest.approx(1.0)
 
 
-def test_pagerank_dropping_isolated_vertices(graph):
-    ranks = {r.id: r.rank for r in R.pagerank(graph, 10, drop_isolated=True).collect()}
+def test_link_rank_dropping_isolated_vertices(graph):
+    ranks = {r.id: r.rank for r in R.link_rank(graph, 10, drop_isolated=True).collect()}
     assert 5 not in ranks
     assert [round(ranks[v], 9) for v in range(5)] == [0.157320561, 0.114949590, 0.255438938, 0.157320561, 0.047487398]
 
 
-def test_pagerank_resumes_from_saved_ranks(graph):
-    five = R.pagerank(graph, 5)
-    resumed = {r.id: r.rank for r in R.pagerank(graph, 5, initial=five).collect()}
-    assert [round(resumed[v], 9) for v in range(6)] == PAGERANK[10]
+def test_link_rank_resumes_from_saved_ranks(graph):
+    five = R.link_rank(graph, 5)
+    resumed = {r.id: r.rank for r in R.link_rank(graph, 5, initial=five).collect()}
+    assert [round(resumed[v], 9) for v in range(6)] == LINK_RANK[10]
 
 
 HITS = {

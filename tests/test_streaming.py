@@ -2,6 +2,10 @@
 
 from __future__ import annotations
 
+import base64
+import zlib
+from datetime import datetime
+
 from pyspark.sql import functions as F
 
 from conftest import tables_dir
@@ -85,3 +89,22 @@ def test_stream_links_equal_batch_links_of_every_fetch(spark):
     )
     streamed = crawl_stream.stream_link_extraction(spark, tables)
     assert {tuple(r) for r in streamed.collect()} == {tuple(r) for r in batch.collect()}
+
+
+def test_streams_keep_fetches_that_arrive_ten_days_late(spark, tmp_path):
+    # Made-up pages: the second file is ten days older than the first.
+    page = lambda href: base64.b64encode(zlib.compress(f'<a href="{href}">x</a>'.encode())).decode()
+    tables, schema = tmp_path / "tables", "doc_id long, payload string, fetched_at timestamp"
+    spark.createDataFrame([(1, "http://a.test/1"), (2, "http://a.test/2")], "doc_id long, url string").write.parquet(str(tables / "doc_urls.parquet"))
+    backup = spark.createDataFrame([(2, page("http://b.test/backup"), datetime(2026, 3, 12))], schema)
+    backup.write.parquet(str(tables / "crawl_dump_backup.parquet"))
+    jobs = {"links": crawl_stream.stream_link_extraction, "ids": crawl_stream.stream_url_dictionary}
+    seen = {}
+    for part, (doc, day) in enumerate([(1, 12), (2, 2)]):
+        rows = spark.createDataFrame([(doc, page(f"http://b.test/{doc}"), datetime(2026, 3, day))] * 2, schema)
+        rows.coalesce(1).write.parquet(str(tables / "crawl_dump.parquet" / f"part={part}"))
+        for name, job in jobs.items():
+            seen[name] = [tuple(r) for r in job(spark, str(tables), run_dir=str(tmp_path / name)).collect()]
+    assert sorted(r[3] for r in seen["links"]) == ["http://b.test/1", "http://b.test/2"]
+    assert {u for u, _ in seen["ids"]} == {f"http://{h}.test/{i}" for h in "ab" for i in (1, 2)}
+    assert sorted(i for _, i in seen["ids"]) == [0, 1, 2, 3]

@@ -103,14 +103,14 @@ def test_score_files_round_trip(spark):
     edges = spark.createDataFrame([(1, 2), (1, 3), (2, 3), (3, None)], "src long, dst long")
     scores = spark.createDataFrame([(1, 0.25), (2, 0.5), (3, 0.25)], "id long, rank double")
     folder = tempfile.mkdtemp(prefix="linkrank-text-")
-    T.write_scores(scores, edges, f"{folder}/pagerank", "pagerank", "rank")
+    T.write_scores(scores, edges, f"{folder}/rank", "rank", "rank")
     T.write_scores(scores, edges, f"{folder}/hits", "hits", "rank")
-    for layout in ("pagerank", "hits"):
+    for layout in ("rank", "hits"):
         back = sorted((r.id, r.score, tuple(r.neighbors)) for r in T.read_scores(spark, f"{folder}/{layout}", layout).collect())
         assert back == [(1, 0.25, (2, 3)), (2, 0.5, (3,)), (3, 0.25, ())]
     two_field = os.path.join(folder, "fresh")
     T.write_adjacency(edges, two_field)
-    fresh = sorted((r.id, r.score) for r in T.read_scores(spark, two_field, "pagerank", initial=1 / 3).collect())
+    fresh = sorted((r.id, r.score) for r in T.read_scores(spark, two_field, "rank", initial=1 / 3).collect())
     assert fresh == [(1, 1 / 3), (2, 1 / 3), (3, 1 / 3)]
 
 
