@@ -3,95 +3,71 @@
 Both algorithms are loops of joins and groupings over a cached edge table:
 
 * the edge table is hash-partitioned once by ``src`` (and, for HITS, a second
-  copy by ``dst``) with the session's shuffle partition count, so each
-  iteration moves only per-vertex partial sums, never the edges;
+  copy by ``dst``) into partitions of a few million edges, so each iteration moves only per-vertex partial sums, never the edges;
 * ``groupBy(...).sum`` aggregates partially before the shuffle, which also
   tames heavily linked vertices;
 * every iteration's state is cut with a reliable checkpoint, so plans stay
   short and a lost executor costs one iteration, not the whole run.
 
-HITS scores are walk counts that quickly pass 2**53.  They are summed exactly
-as ``decimal(38,0)`` while a bound from the largest degrees proves the next
-round fits, and as doubles from then on.  Exact sums make the result
-independent of partitioning and summation order.
+HITS scores are walk counts that quickly pass what a double or a decimal holds.
+They are added exactly, in parts of nine decimal digits, with as many parts as
+the largest degree can need.  So the result depends neither on partitioning
+nor on the order of summation, at every size.
 """
 
 from __future__ import annotations
 
+import math
 from collections.abc import Callable
+from dataclasses import dataclass
 
 from pyspark import StorageLevel
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
+from pyspark.sql.types import DoubleType, FloatType
 
 from linkrank.context import cut_lineage
-from linkrank.operators.graph import edges_only, graph_vertices, vertex_degrees
-
-EXACT = "decimal(38,0)"
-# Largest value a decimal(38,0) state may reach before switching to doubles.
-_EXACT_LIMIT = 10**37
+from linkrank.operators.graph import edges_only, vertex_degrees
 
+PART_DIGITS = 9
 
 # Edges per partition of the cached edge copies.
-EDGES_PER_PARTITION = 1_000_000
-
+EDGES_PER_PARTITION = 4_000_000
 
-def _partitions(df: DataFrame) -> int:
-    return int(df.sparkSession.conf.get("spark.sql.shuffle.partitions"))
 
+def edge_partitions(edges: int) -> int:
+    """Partitions for ``edges`` cached edges."""
+    return max(1, -(-edges // EDGES_PER_PARTITION))
 
-def edge_partitions(df: DataFrame, edges: int) -> int:
-    """Partitions for ``edges`` cached edges: about a million per partition,
-    at most ``spark.sql.shuffle.partitions``."""
-    return max(1, min(_partitions(df), -(-edges // EDGES_PER_PARTITION)))
 
-
-def partitioned_edges(link_edges: DataFrame, key: str, partitions: int | None = None) -> DataFrame:
+def partitioned_edges(link_edges: DataFrame, key: str, partitions: int) -> DataFrame:
     """Edges hash-partitioned by ``key`` and cached for reuse across iterations.
 
-    ``partitions`` defaults to ``spark.sql.shuffle.partitions``.  A lost
-    cached partition is rebuilt from the scan and one shuffle, so the cache
-    needs no checkpoint; ``unpersist`` it when the loop ends.
+    A lost cached partition is rebuilt from the scan and one shuffle, so the
+    cache needs no checkpoint; ``unpersist`` it when the loop ends.
     """
-    edges = edges_only(link_edges)
-    return edges.repartition(partitions or _partitions(edges), key).persist(StorageLevel.MEMORY_AND_DISK)
-
+    return edges_only(link_edges).repartition(partitions, key).persist(StorageLevel.MEMORY_AND_DISK)
 
-def hot_targets(degrees: DataFrame, edges: int, partitions: int) -> DataFrame:
-    """Vertices whose in-edges alone would overfill a partition: in-degree
-    above ``edges / partitions``.  At most ``partitions`` vertices qualify,
-    so the table is small enough to broadcast whatever the graph size."""
-    return degrees.filter(F.col("in_degree") > F.lit(edges / partitions)).select("id")
 
-
-def salted_edges_by_dst(link_edges: DataFrame, hot: DataFrame, salts: int) -> DataFrame:
-    """Edges partitioned by ``(dst, salt)`` and cached.
-
-    There are ``salts`` partitions.  Edges into a hot vertex are spread over
-    ``salts`` salts by a hash of their source; other edges get salt 0.  A home page linked from a third
-    of the crawl then fills ``salts`` tasks instead of one.
-    """
-    edges = edges_only(link_edges)
-    marked = edges.join(F.broadcast(hot.select(F.col("id").alias("dst"), F.lit(True).alias("_hot"))), "dst", "left")
-    salted = marked.select(
-        "src",
-        "dst",
-        F.when(F.col("_hot"), F.pmod(F.xxhash64("src"), F.lit(salts))).otherwise(F.lit(0)).cast("int").alias("salt"),
+def hot_targets(degrees: DataFrame, per_partition: int = EDGES_PER_PARTITION) -> DataFrame:
+    """``(id, salts)``: vertices whose in-edges alone would overfill a
+    partition, and over how many salts to spread them.  There are fewer of them
+    than partitions, so the table is small enough to broadcast."""
+    return degrees.filter(F.col("in_degree") > per_partition).select(
+        "id", F.ceil(F.col("in_degree") / per_partition).cast("int").alias("salts")
     )
-    return salted.repartition(salts, "dst", "salt").persist(StorageLevel.MEMORY_AND_DISK)
 
 
-# --------------------------------------------------------------------------- link rank
+def salted_edges_by_dst(link_edges: DataFrame, hot: DataFrame) -> DataFrame:
+    """``(src, dst, salt)``: edges into a hot vertex are spread over its salts
+    by a hash of their source, and other edges have salt 0.  A home page linked
+    from a third of the crawl then fills many tasks instead of one."""
+    marked = edges_only(link_edges).join(F.broadcast(hot.withColumnRenamed("id", "dst")), "dst", "left")
+    salt = F.coalesce(F.pmod(F.xxhash64("src"), F.col("salts")), F.lit(0)).cast("int")
+    return marked.select("src", "dst", salt.alias("salt"))
 
 
-def dangling_mass(ranks: DataFrame, degrees: DataFrame) -> DataFrame:
-    """``(mass, dangling_vertices)``: rank held by vertices without out-edges."""
-    dangling = degrees.filter(F.col("out_degree") == 0).select("id")
-    joined = dangling.join(ranks.select("id", "rank"), "id", "left")
-    return joined.agg(
-        F.coalesce(F.sum("rank"), F.lit(0.0)).alias("mass"),
-        F.count(F.lit(1)).alias("dangling_vertices"),
-    )
+# --------------------------------------------------------------------------- link rank
 
 
 def link_rank_step(state: DataFrame, edges_by_src: DataFrame, n: int, damping: float) -> DataFrame:
@@ -127,7 +103,6 @@ def link_rank(
     n: int | None = None,
     initial: DataFrame | None = None,
     drop_isolated: bool = False,
-    on_iteration: Callable[[int, DataFrame], None] | None = None,
     first_iteration: int = 1,
     store: Callable[[int, DataFrame], DataFrame] | None = None,
 ) -> DataFrame:
@@ -138,7 +113,6 @@ def link_rank(
     ``drop_isolated`` a vertex with no edge in or out leaves the state after
     the first iteration, which reproduces ranks of pipelines that only carry
     vertices forward when they send or receive rank.
-    ``on_iteration(k, state)`` sees each checkpointed state;
     ``first_iteration`` numbers the iterations of a resumed run.
     ``store(k, state)`` replaces the checkpoint: it must write the state
     somewhere reliable and return it read back (a snapshot table serves both
@@ -157,15 +131,13 @@ def link_rank(
         state = degrees.join(saved, "id", "left").select(
             "id", "out_degree", "in_degree", F.coalesce(F.col("_saved"), start).alias("rank")
         )
-    edges = partitioned_edges(link_edges, "src", edge_partitions(degrees, int(totals[1] or 0)))
+    edges = partitioned_edges(link_edges, "src", edge_partitions(int(totals[1] or 0)))
     try:
         for k in range(first_iteration, first_iteration + iterations):
             nxt = link_rank_step(state, edges, count, damping)
             if drop_isolated and k == 1:
                 nxt = nxt.filter((F.col("out_degree") > 0) | (F.col("in_degree") > 0))
             state = cut_lineage(nxt) if store is None else store(k, nxt)
-            if on_iteration is not None:
-                on_iteration(k, state)
     finally:
         edges.unpersist()
     return state.select("id", "rank")
@@ -174,64 +146,80 @@ def link_rank(
 # --------------------------------------------------------------------------- HITS
 
 
-def authority_step(hubs: DataFrame, edges: DataFrame, value_type: str = "double") -> DataFrame:
+@dataclass(frozen=True)
+class Digits:
+    """How many parts of nine decimal digits hold a score, before and after
+    the point.  The sum of a part fits a long for nine billion edges of one
+    vertex; beyond that Spark reports an overflow."""
+
+    whole: int
+    fraction: int = 2
+
+    @classmethod
+    def for_sums(cls, largest: float, degree: int, rounds: int = 1, fraction: int = 2) -> Digits:
+        """Enough for ``rounds`` rounds that each add up to ``degree`` scores,
+        the first of them at most ``largest``."""
+        exponent = math.log10(max(largest, 1)) + rounds * math.log10(max(degree, 1))
+        return cls(int(exponent / PART_DIGITS + 1e-9) + 1, fraction)
+
+    @property
+    def names(self) -> list[str]:
+        return [f"part_{i}" for i in range(self.whole + self.fraction)]
+
+
+def _split_score(scores: DataFrame, name: str, digits: Digits) -> list[Column]:
+    """The parts of a score that is a number or decimal text, highest first."""
+    text = F.col(name).cast("string")
+    if isinstance(scores.schema[name].dataType, (DoubleType, FloatType)):
+        text = F.when(F.col(name).isNotNull(), F.format_string("%.18f", name))
+    whole = F.lpad(F.split_part(text, F.lit("."), F.lit(1)), digits.whole * PART_DIGITS, "0")
+    fraction = F.rpad(F.split_part(text, F.lit("."), F.lit(2)), digits.fraction * PART_DIGITS, "0")
+    both = F.concat(whole, fraction)
+    return [F.substring(both, 1 + i * PART_DIGITS, PART_DIGITS).cast("long").alias(n) for i, n in enumerate(digits.names)]
+
+
+def _summed_score(joined: DataFrame, key: str, name: str, digits: Digits) -> DataFrame:
+    """``(id, name)``: exact sums of split scores by ``key``, as decimal text."""
+    summed = joined.groupBy(F.col(key).alias("id")).agg(*(F.sum(n).alias(n) for n in digits.names))
+    carry, parts = "0L", []
+    for part in reversed(digits.names):
+        total = f"(coalesce({part}, 0L) + {carry})"
+        parts.append(f"lpad({total} % {10**PART_DIGITS}L, {PART_DIGITS}, '0')")
+        carry = f"({total} div {10**PART_DIGITS}L)"
+    parts.reverse()
+    if digits.fraction:
+        parts.insert(digits.whole, "'.'")
+    text = F.expr(f"concat({', '.join(parts)})")
+    return summed.select("id", F.regexp_replace(text, "^0+(?=[0-9])", "").alias(name))
+
+
+def authority_step(hubs: DataFrame, edges: DataFrame, digits: Digits) -> DataFrame:
     """``(id, authority)``: sum of the hub scores of each vertex's in-neighbours.
 
     Only vertices with at least one in-edge get a row; a missing hub is 0.
     """
-    hub = hubs.select(F.col("id").alias("src"), F.col("hub").cast(value_type).alias("_h"))
-    joined = edges.select("src", "dst").join(hub, "src", "left")
-    summed = joined.groupBy("dst").agg(F.sum(F.coalesce(F.col("_h"), F.lit(0).cast(value_type))).alias("authority"))
-    return summed.withColumnRenamed("dst", "id")
-
-
-def hub_step(
-    authorities: DataFrame,
-    edges: DataFrame,
-    value_type: str = "double",
-    hot: DataFrame | None = None,
-    salts: int = 1,
-) -> DataFrame:
+    hub = hubs.select(F.col("id").alias("src"), *_split_score(hubs, "hub", digits))
+    return _summed_score(edges.select("src", "dst").join(hub, "src", "left"), "dst", "authority", digits)
+
+
+def hub_step(authorities: DataFrame, salted_edges: DataFrame, hot: DataFrame, digits: Digits) -> DataFrame:
     """``(id, hub)``: sum of the authority scores of each vertex's out-neighbours.
 
     Only vertices with at least one out-edge get a row; a missing authority is
-    0.  With ``hot`` vertices, ``edges`` come from :func:`salted_edges_by_dst`
-    and each hot vertex's score is copied to every salt.
+    0.  The edges come from :func:`salted_edges_by_dst`, and the score of each
+    ``hot`` vertex is copied to each of its salts.
     """
-    auth = authorities.select(F.col("id").alias("dst"), F.col("authority").cast(value_type).alias("_a"))
-    if hot is None:
-        joined = edges.select("src", "dst").join(auth, "dst", "left")
-    else:
-        flags = F.broadcast(hot.select(F.col("id").alias("dst"), F.lit(True).alias("_hot")))
-        salted = auth.join(flags, "dst", "left").select(
-            "dst",
-            "_a",
-            F.explode(
-                F.when(F.col("_hot"), F.sequence(F.lit(0), F.lit(salts - 1))).otherwise(F.array(F.lit(0)))
-            ).alias("salt"),
-        )
-        joined = edges.select("src", "dst", "salt").join(salted, ["dst", "salt"], "left")
-    summed = joined.groupBy("src").agg(F.sum(F.coalesce(F.col("_a"), F.lit(0).cast(value_type))).alias("hub"))
-    return summed.withColumnRenamed("src", "id")
-
-
-def _max_scores(state: DataFrame) -> tuple[float, float]:
-    row = state.agg(F.max("authority").cast("double"), F.max("hub").cast("double")).collect()[0]
-    return float(row[0] or 0.0), float(row[1] or 0.0)
-
-
-def _hits_round(
-    state: DataFrame, by_src: DataFrame, by_dst: DataFrame, value_type: str, hot: DataFrame, salts: int
-) -> DataFrame:
-    """One simultaneous round: both new scores read ``state`` (the previous round)."""
-    new_auth = authority_step(state.select("id", "hub"), by_src, value_type)
-    new_hub = hub_step(state.select("id", "authority"), by_dst, value_type, hot, salts)
-    return new_auth.join(new_hub, "id", "full")
+    authority = authorities.select(F.col("id").alias("dst"), *_split_score(authorities, "authority", digits))
+    salts = F.sequence(F.lit(0), F.coalesce(F.col("salts"), F.lit(1)) - 1)
+    copied = authority.join(F.broadcast(hot.withColumnRenamed("id", "dst")), "dst", "left").select(
+        "dst", *digits.names, F.explode(salts).alias("salt")
+    )
+    return _summed_score(salted_edges.join(copied, ["dst", "salt"], "left"), "src", "hub", digits)
 
 
 def _normalised(state: DataFrame) -> DataFrame:
-    """Scores divided by their round's maxima (no division by 0); the maxima
-    are scalar subqueries of the same plan."""
+    """Scores divided by their maxima (no division by 0); the maxima are
+    scalar subqueries of the same plan."""
     top_a = state.agg(F.max("authority")).scalar()
     top_h = state.agg(F.max("hub")).scalar()
     return state.select(
@@ -246,7 +234,6 @@ def hits(
     rounds: int = 10,
     initial: DataFrame | None = None,
     normalize: str | None = None,
-    on_round: Callable[[int, DataFrame, DataFrame], None] | None = None,
     first_round: int = 1,
     store: Callable[[int, DataFrame], DataFrame] | None = None,
 ) -> DataFrame:
@@ -255,70 +242,41 @@ def hits(
     Every round reads the previous one: ``a'(v) = sum over u->v of h(u)`` and
     ``h'(u) = sum over u->v of a(v)``, parallel edges counted, the whole graph
     used.  Scores start at 1, or at ``initial(id, authority, hub)`` where a
-    NULL or missing score is 0.  ``normalize="max"`` divides each round's
-    scores by that round's largest score.  A vertex without in-edges has
-    authority 0 and one without out-edges hub 0 once a round has run.
-    ``on_round(k, authority, hub)`` sees each round's checkpointed scores.
+    NULL or missing score is 0 and fractions count to 18 decimals.
+    ``normalize="max"`` divides the scores by the largest one, which gives the
+    same as dividing in every round.  A vertex without in-edges has authority 0
+    and one without out-edges hub 0 once a round has run.
     ``store(k, state)`` replaces the checkpoint of ``state(id, authority,
-    hub)``: it must write it somewhere reliable and return it read back.
-
-    Sums are exact (``decimal(38,0)``) while ``M * D**k`` stays below
-    ``10**37``, with ``M`` the largest score so far and ``D`` the largest
-    degree; a round that could pass it switches the run to doubles (and, for
-    ``normalize="max"``, to dividing every round).  Exact scores are divided
-    by their maxima once, at the end, which equals dividing every round.
+    hub)``, whose scores are decimal text: it must write it somewhere reliable
+    and return it read back.
     """
-    vertices = graph_vertices(link_edges)
+    degrees = cut_lineage(vertex_degrees(link_edges))
+    one = F.lit("1")
     if initial is None:
-        state = vertices.select("id", F.lit(1).cast(EXACT).alias("authority"), F.lit(1).cast(EXACT).alias("hub"))
+        state = degrees.select("id", one.alias("authority"), one.alias("hub"))
     else:
-        saved = initial.select("id", "authority", "hub")
-        zero = F.lit(0).cast(EXACT)
-        state = vertices.join(saved, "id", "left").select(
-            "id",
-            F.coalesce(F.col("authority").cast(EXACT), zero).alias("authority"),
-            F.coalesce(F.col("hub").cast(EXACT), zero).alias("hub"),
-        )
-    state = cut_lineage(state)
-    value_type = EXACT
+        state = cut_lineage(degrees.select("id").join(initial.select("id", "authority", "hub"), "id", "left"))
     if rounds > 0:
-        top = 1.0 if initial is None else max(_max_scores(state))
-        degrees = cut_lineage(vertex_degrees(link_edges))
-        degree_max = degrees.agg(F.max("in_degree"), F.max("out_degree"), F.sum("in_degree")).collect()[0]
-        widest = float(max(degree_max[0] or 0, degree_max[1] or 0, 1))
-        checked = top * widest**rounds >= _EXACT_LIMIT
-        salts = edge_partitions(link_edges, int(degree_max[2] or 0))
-        hot = cut_lineage(hot_targets(degrees, int(degree_max[2] or 0), salts))
-        by_src = partitioned_edges(link_edges, "src", salts)
-        by_dst = salted_edges_by_dst(link_edges, hot, salts)
-    try:
-        for k in range(first_round, first_round + rounds):
-            if value_type == EXACT and checked and max(_max_scores(state)) * widest >= _EXACT_LIMIT:
-                value_type = "double"
-                state = state.select(
-                    "id", F.col("authority").cast("double").alias("authority"), F.col("hub").cast("double").alias("hub")
-                )
-                if normalize == "max":
-                    state = _normalised(state)
-            nxt = _hits_round(state, by_src, by_dst, value_type, hot, salts)
-            if normalize == "max" and value_type == "double":
-                nxt = _normalised(nxt)
-            state = cut_lineage(nxt) if store is None else store(k, nxt)
-            if on_round is not None:
-                on_round(k, state.select("id", "authority").filter(F.col("authority").isNotNull()),
-                         state.select("id", "hub").filter(F.col("hub").isNotNull()))
-    finally:
-        if rounds > 0:
+        widest, edges = degrees.agg(F.max(F.greatest("in_degree", "out_degree")), F.sum("in_degree")).first()
+        top = state.agg(F.max(F.greatest(F.col("authority").cast("double"), F.col("hub").cast("double")))).first()[0]
+        digits = Digits.for_sums(top or 0.0, widest or 0, rounds, 0 if initial is None else 2)
+        partitions = edge_partitions(edges or 0)
+        hot = cut_lineage(hot_targets(degrees))
+        by_src = partitioned_edges(link_edges, "src", partitions)
+        by_dst = salted_edges_by_dst(link_edges, hot).repartition(partitions, "dst", "salt").persist(StorageLevel.MEMORY_AND_DISK)
+        try:
+            for k in range(first_round, first_round + rounds):
+                authority = authority_step(state.select("id", "hub"), by_src, digits)
+                hub = hub_step(state.select("id", "authority"), by_dst, hot, digits)
+                after = authority.join(hub, "id", "full")
+                state = cut_lineage(after) if store is None else store(k, after)
+        finally:
             by_src.unpersist()
             by_dst.unpersist()
-    result = vertices.join(state, "id", "left").select(
-        "id",
-        F.coalesce(F.col("authority").cast("double"), F.lit(0.0)).alias("authority"),
-        F.coalesce(F.col("hub").cast("double"), F.lit(0.0)).alias("hub"),
+    result = degrees.select("id").join(state, "id", "left").select(
+        "id", *(F.coalesce(F.col(c).cast("double"), F.lit(0.0)).alias(c) for c in ("authority", "hub"))
     )
-    if normalize == "max" and value_type == EXACT:
-        result = _normalised(result)
-    return result
+    return _normalised(result) if normalize == "max" else result
 
 
 # --------------------------------------------------------------------------- reports

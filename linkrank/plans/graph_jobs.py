@@ -226,8 +226,8 @@ def approx_in_degree_quantiles(spark: SparkSession, tables: str) -> DataFrame:
 
 
 def _round_store(spark: SparkSession, run_dir: str):
-    """Write each HITS round's scores as ``round_<k>`` (``id, authority, hub``;
-    NULL where a vertex got no sum) and continue from the written table."""
+    """Write each HITS round's scores as ``round_<k>`` (``id, authority, hub``
+    as decimal text; NULL where a vertex got no sum) and continue from the written table."""
 
     def store(k: int, state: DataFrame) -> DataFrame:
         path = f"{run_dir}/round_{k}"
@@ -248,28 +248,29 @@ def hits_max_normalized(spark: SparkSession, tables: str) -> DataFrame:
     return R.hits(_edges(spark, tables), ITERATIONS, normalize="max")
 
 
-# Sums of saved scores are exact, fractions included.
-SAVED_SCORES = "decimal(38,9)"
-
-
 def _saved_hits(spark: SparkSession, tables: str) -> DataFrame:
     return latest_rows(read_table(spark, tables, "hits_checkpoint"), "id", "round")
 
 
+def _digits_for_step(spark: SparkSession, tables: str, col: str) -> R.Digits:
+    largest = read_table(spark, tables, "hits_checkpoint").agg(F.max(F.col(col).cast("double"))).first()[0]
+    return R.Digits.for_sums(largest or 0.0, G.edges_only(_edges(spark, tables)).count())
+
+
 def authority_step(spark: SparkSession, tables: str) -> DataFrame:
     """One authority update from the checkpoint's latest hub scores."""
     edges = G.edges_only(_edges(spark, tables))
-    return R.authority_step(_saved_hits(spark, tables).select("id", "hub"), edges, SAVED_SCORES).select(
-        "id", F.col("authority").cast("double").alias("authority")
-    )
+    scores = R.authority_step(_saved_hits(spark, tables), edges, _digits_for_step(spark, tables, "hub"))
+    return scores.select("id", F.col("authority").cast("double").alias("authority"))
 
 
 def hub_step(spark: SparkSession, tables: str) -> DataFrame:
     """One hub update from the checkpoint's latest authority scores."""
-    edges = G.edges_only(_edges(spark, tables))
-    return R.hub_step(_saved_hits(spark, tables).select("id", "authority"), edges, SAVED_SCORES).select(
-        "id", F.col("hub").cast("double").alias("hub")
-    )
+    edges = _edges(spark, tables)
+    hot = cut_lineage(R.hot_targets(G.in_degrees(edges)))
+    digits = _digits_for_step(spark, tables, "authority")
+    scores = R.hub_step(_saved_hits(spark, tables), R.salted_edges_by_dst(edges, hot), hot, digits)
+    return scores.select("id", F.col("hub").cast("double").alias("hub"))
 
 
 def hits_restart(spark: SparkSession, tables: str) -> DataFrame:

@@ -7,6 +7,7 @@ from decimal import Decimal
 import pytest
 
 from linkrank.operators import ranking as R
+from linkrank.operators.graph import vertex_degrees
 
 
 @pytest.fixture(scope="module")
@@ -73,17 +74,22 @@ def test_top_pages_breaks_ties_by_url(spark):
     assert [(r.position, r.url) for r in rows] == [(1, "c"), (2, "a"), (3, "b")]
 
 
-def test_hits_switches_to_doubles_before_overflow(spark):
+def test_hits_stays_exact_beyond_decimals(spark):
     n, rounds = 40, 26
     edges = spark.createDataFrame([(u, v) for u in range(n) for v in range(n) if u != v], "src long, dst long")
-    expected = float((n - 1) ** rounds)
-    assert expected > 1e37
-    got = R.hits(edges, rounds).collect()
-    assert all(r.authority == pytest.approx(expected, rel=1e-12) and r.hub == pytest.approx(expected, rel=1e-12) for r in got)
+    assert (n - 1) ** rounds > 10**38
+    assert {(r.authority, r.hub) for r in R.hits(edges, rounds).collect()} == {(float((n - 1) ** rounds),) * 2}
     scaled = R.hits(edges, rounds, normalize="max").collect()
     assert {(r.authority, r.hub) for r in scaled} == {(1.0, 1.0)}
 
 
+def test_hits_resume_keeps_fractions(spark):
+    saved = spark.createDataFrame([(0, 0.25, 0.4), (1, None, 0.4), (2, 1e40, 0.0)], "id long, authority double, hub double")
+    edges = spark.createDataFrame([(0, 2), (1, 2), (2, 0), (1, 0)], "src long, dst long")
+    got = {r.id: (r.authority, r.hub) for r in R.hits(edges, 1, initial=saved).collect()}
+    assert got == {0: (0.4, 1e40), 1: (0.0, 1e40), 2: (0.8, 0.25)}
+
+
 def test_hits_resume_keeps_exact_values_beyond_doubles(spark):
     # 2**54 + 3 rounds to 2**54 + 4; had the saved 2**54 + 1 passed through a
     # double it would have become 2**54, and the sum 2**54 + 2 rounds to 2**54.
@@ -94,16 +100,11 @@ def test_hits_resume_keeps_exact_values_beyond_doubles(spark):
     assert got[0] == float(2**54 + 3) == float(2**54 + 4)
 
 
-def test_salted_hub_step_equals_plain_hub_step(spark, graph):
-    from pyspark.sql import functions as F
-
-    from linkrank.operators.graph import edges_only
-
-    auth = spark.createDataFrame([(v, float(v + 1)) for v in range(6)], "id long, authority double")
-    hot = spark.createDataFrame([(2,), (0,)], "id long")
-    salted = R.salted_edges_by_dst(graph, hot, 4)
-    assert salted.filter(F.col("salt") > 0).count() > 0 or salted.count() == 0
-    got = {r.id: r.hub for r in R.hub_step(auth, salted, "double", hot, 4).collect()}
-    plain = {r.id: r.hub for r in R.hub_step(auth, edges_only(graph)).collect()}
-    salted.unpersist()
-    assert got == plain
+def test_salted_hub_step_adds_every_edge_once(spark, graph):
+    authority = spark.createDataFrame([(v, float(v + 1)) for v in range(6)], "id long, authority double")
+    hot = R.hot_targets(vertex_degrees(graph), 1)
+    assert {(r.id, r.salts) for r in hot.collect()} == {(2, 3)}
+    salted = R.salted_edges_by_dst(graph, hot)
+    assert {r.salt for r in salted.collect()} > {0}
+    hubs = R.hub_step(authority, salted, hot, R.Digits.for_sums(6, 3)).collect()
+    assert {r.id: float(r.hub) for r in hubs} == {0: 5, 1: 3, 2: 5, 4: 3}
