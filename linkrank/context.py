@@ -12,6 +12,7 @@ from __future__ import annotations
 import tempfile
 import uuid
 from datetime import datetime, timezone
+from hashlib import sha256
 
 from pyspark.sql import DataFrame, SparkSession
 
@@ -69,25 +70,44 @@ def path_exists(spark: SparkSession, path: str) -> bool:
 
 def new_run_dir(spark: SparkSession, job: str) -> str:
     """A fresh folder for one run of ``job``; runs never share a folder."""
-    stamp = datetime.now(timezone.utc).strftime("%Y%m%dT%H%M%S")
+    stamp = datetime.now(timezone.utc).strftime("%Y%m%dT%H%M%S%f")
     return f"{output_root(spark)}/{job}/run-{stamp}-{uuid.uuid4().hex[:8]}"
 
 
+def current_table(spark: SparkSession, job: str, table: str) -> DataFrame:
+    """A job's output table, as its newest run with a complete one wrote it.
+
+    A table counts once Spark has committed it, so readers pass from one
+    version to the next at once and never see a part.
+    """
+    pattern = spark.sparkContext._jvm.org.apache.hadoop.fs.Path(f"{output_root(spark)}/{job}/run-*/{{{table},{table}.retry-*}}/_SUCCESS")
+    found = pattern.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()).globStatus(pattern) or []
+    if not found:
+        raise LookupError(f"no run of {job} has written {table}")
+    return spark.read.parquet(max(str(status.getPath().getParent()) for status in found))
+
+
 class RunFolder:
     """The output folder of one job run, which a rerun can resume.
 
     A stage's table counts as complete once Spark's committer has written its
     ``_SUCCESS`` marker.  Rerunning with the same folder reuses complete
     stages; a stage left half-written by a stopped run is written again
-    beside it (``<name>.retry-<id>``), so nothing is ever deleted.
+    beside it (``<name>.retry-<id>``), so nothing is ever deleted.  A folder
+    belongs to the ``inputs`` of its first run, and others are refused.
     """
 
-    def __init__(self, spark: SparkSession, path: str):
+    def __init__(self, spark: SparkSession, path: str, *inputs: str):
         self.spark = spark
         self.path = path.rstrip("/")
         jvm = spark.sparkContext._jvm
         self._path_class = jvm.org.apache.hadoop.fs.Path
         self._fs = self._path_class(self.path).getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
+        mark = f"_inputs-{sha256(repr(inputs).encode()).hexdigest()[:16]}"
+        marks = self._fs.globStatus(self._path_class(f"{self.path}/_inputs-*")) or []
+        if any(status.getPath().getName() != mark for status in marks):
+            raise ValueError(f"{self.path} holds a run over other inputs than {inputs}")
+        self._fs.mkdirs(self._path_class(f"{self.path}/{mark}"))
 
     def _complete(self, path: str) -> bool:
         return bool(self._fs.exists(self._path_class(f"{path}/_SUCCESS")))

@@ -136,10 +136,11 @@ def smallest_id_per_url(dictionary: DataFrame) -> DataFrame:
 def encode_edges(links: DataFrame, dictionary: DataFrame) -> DataFrame:
     """``(doc_id, src, dst)``: both URLs of each link replaced by their ids.
 
-    Links whose page or target has no id are dropped.  Spark chooses the join
-    strategy from table sizes; the dictionary is never forced into a broadcast.
+    Links whose page or target has no id are dropped.  The ids are stored
+    first: joined with a stored table, and not with a grouping, adaptive
+    execution can split the links to a popular URL over several tasks.
     """
-    ids = smallest_id_per_url(dictionary)
+    ids = cut_lineage(smallest_id_per_url(dictionary))
     by_src = links.join(ids.select(F.col("url").alias("src_url"), F.col("id").alias("src")), "src_url")
     both = by_src.join(ids.select(F.col("url").alias("dst_url"), F.col("id").alias("dst")), "dst_url")
     return both.select("doc_id", "src", "dst")

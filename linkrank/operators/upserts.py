@@ -11,7 +11,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from linkrank.operators.graph import dense_index, smallest_id_per_url
+from linkrank.operators.graph import dense_index, encode_edges, smallest_id_per_url
 
 SNAPSHOT_COLUMNS = ["doc_id", "fetched_at", "payload", "fetch_times"]
 
@@ -91,11 +91,7 @@ def merge_out_links(link_edges: DataFrame, dictionary: DataFrame, pages: DataFra
     ids = smallest_id_per_url(dictionary)
     recrawled = pages.select("url").distinct().join(ids, "url").select(F.col("id").alias("src"))
     kept = link_edges.join(recrawled, "src", "left_anti").select("src", "dst")
-    encoded = (
-        links.join(ids.select(F.col("url").alias("src_url"), F.col("id").alias("src")), "src_url")
-        .join(ids.select(F.col("url").alias("dst_url"), F.col("id").alias("dst")), "dst_url")
-        .select("src", "dst")
-    )
+    encoded = encode_edges(links.select(F.lit(None).alias("doc_id"), "src_url", "dst_url"), dictionary).select("src", "dst")
     no_links = recrawled.join(encoded.select("src").distinct(), "src", "left_anti").select(
         "src", F.lit(None).cast("long").alias("dst")
     )

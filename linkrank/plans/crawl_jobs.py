@@ -69,7 +69,7 @@ def attach_page_urls(spark: SparkSession, tables: str) -> DataFrame:
     latest = C.latest_fetches(_crawl(spark, tables))
     attached, rejects = C.attach_page_urls(latest, _doc_urls(spark, tables))
     run_dir = new_run_dir(spark, "attach_page_urls")
-    rejects.select("doc_id", "fetched_at", "payload").write.parquet(f"{run_dir}/rejects")
+    rejects.select("doc_id", "fetched_at").write.parquet(f"{run_dir}/rejects")
     return attached.select("doc_id", "url", "fetched_at")
 
 
@@ -98,7 +98,7 @@ def _extract(spark: SparkSession, tables: str, run: RunFolder) -> tuple[DataFram
     the dictionary.  Complete tables of a stopped run are reused.  Returns
     ``(pages, links, dictionary)``."""
     chain = _chain(spark, tables)
-    run.write("quarantine", chain.rejects.select("doc_id", "fetched_at", "payload"))
+    run.write("quarantine", chain.rejects.select("doc_id", "fetched_at"))
     links = run.write("links", chain.links)
     pages = run.write("pages", chain.pages)
     dictionary = run.read("url_dictionary")
@@ -109,7 +109,7 @@ def _extract(spark: SparkSession, tables: str, run: RunFolder) -> tuple[DataFram
 
 def extract_url_dictionary(spark: SparkSession, tables: str, run_dir: str | None = None) -> DataFrame:
     """Whole link-extraction job: the URL dictionary, ids dense in URL order."""
-    run = RunFolder(spark, run_dir or new_run_dir(spark, "extract_url_dictionary"))
+    run = RunFolder(spark, run_dir or new_run_dir(spark, "extract_url_dictionary"), tables)
     _, _, dictionary = _extract(spark, tables, run)
     return dictionary.select("id", "url")
 
@@ -143,7 +143,7 @@ def build_link_graph(
     spark: SparkSession, tables: str, site: str = DEFAULT_SITE, run_dir: str | None = None
 ) -> DataFrame:
     """Whole graph-building job: forward adjacency lists of one site's graph."""
-    run = RunFolder(spark, run_dir or new_run_dir(spark, "build_link_graph"))
+    run = RunFolder(spark, run_dir or new_run_dir(spark, "build_link_graph"), tables, site)
     edges, _ = _build_graph(spark, tables, site, run)
     return run.write("forward", G.adjacency_lists(edges))
 
@@ -152,7 +152,7 @@ def build_reverse_graph(
     spark: SparkSession, tables: str, site: str = DEFAULT_SITE, run_dir: str | None = None
 ) -> DataFrame:
     """Whole transpose job: reverse adjacency lists of one site's graph."""
-    run = RunFolder(spark, run_dir or new_run_dir(spark, "build_reverse_graph"))
+    run = RunFolder(spark, run_dir or new_run_dir(spark, "build_reverse_graph"), tables, site)
     edges, _ = _build_graph(spark, tables, site, run)
     return run.write("reverse", G.reverse_graph(edges))
 
@@ -175,7 +175,7 @@ def crawl_to_rankings(
     reuses every complete table and resumes both rankings from their last
     complete snapshot.
     """
-    run = RunFolder(spark, run_dir or new_run_dir(spark, "crawl_to_rankings"))
+    run = RunFolder(spark, run_dir or new_run_dir(spark, "crawl_to_rankings"), tables, site)
     edges, dictionary = _build_graph(spark, tables, site, run)
     run.write("forward", G.adjacency_lists(edges))
     run.write("reverse", G.reverse_graph(edges))
@@ -251,10 +251,10 @@ def uncrawled_frontier(spark: SparkSession, tables: str) -> DataFrame:
     number of documents linking to each."""
     chain = _chain(spark, tables)
     crawled = chain.pages.select(F.col("url").alias("dst_url")).distinct()
-    frontier = chain.links.join(crawled, "dst_url", "left_anti")
     # Links are unique per (doc_id, dst_url), so counting rows counts
-    # documents, and the count aggregates partially before the shuffle.
-    return frontier.groupBy(F.col("dst_url").alias("url")).agg(F.count(F.lit(1)).alias("linking_docs"))
+    # documents.  Counts are partial before the shuffle, and only they are joined.
+    targets = chain.links.groupBy("dst_url").agg(F.count(F.lit(1)).alias("linking_docs"))
+    return targets.join(crawled, "dst_url", "left_anti").withColumnRenamed("dst_url", "url")
 
 
 def page_link_quality(spark: SparkSession, tables: str) -> DataFrame:
@@ -285,9 +285,9 @@ def page_link_quality(spark: SparkSession, tables: str) -> DataFrame:
 def decode_failure_report(spark: SparkSession, tables: str) -> DataFrame:
     """Fetches whose payload does not decode completely, with the reason;
     the failing rows and their payloads go to a quarantine table."""
-    fetches = C.distinct_fetches(_crawl(spark, tables))
-    decoded = C.decode(fetches.withColumn("_payload", F.col("payload")), keep_reason=True)
-    failed = decoded.filter(~F.col("decode_ok")).select(
+    decoded = C.decode(_crawl(spark, tables).withColumn("_payload", F.col("payload")), keep_reason=True)
+    # Only the few failures are shuffled to drop copies.
+    failed = C.distinct_fetches(decoded.filter(~F.col("decode_ok"))).select(
         "doc_id",
         "fetched_at",
         F.col("decode_reason").alias("reason"),

@@ -5,17 +5,23 @@ under a fresh run folder; the previous version is never modified."""
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from linkrank.context import new_run_dir
 from linkrank.operators import crawl as C
+from linkrank.operators import ranking as R
 from linkrank.operators import upserts as U
 from linkrank.sources.tables import read_table
 
 
-def latest_crawl_snapshot(spark: SparkSession, tables: str) -> DataFrame:
-    """Merge the crawl into an (empty) snapshot holding each document's latest fetch."""
+def latest_crawl_snapshot(spark: SparkSession, tables: str, stored: DataFrame | None = None) -> DataFrame:
+    """Merge the crawl into a snapshot holding each document's latest fetch.
+
+    ``stored`` is the snapshot so far, such as
+    ``current_table(spark, "crawl_snapshot", "snapshot")``; without it a new one starts.
+    """
     run_dir = new_run_dir(spark, "crawl_snapshot")
-    merged = U.merge_snapshot(U.empty_snapshot(spark), read_table(spark, tables, "crawl_dump"))
+    merged = U.merge_snapshot(U.empty_snapshot(spark) if stored is None else stored, read_table(spark, tables, "crawl_dump"))
     merged.write.parquet(f"{run_dir}/snapshot")
     return U.snapshot_view(spark.read.parquet(f"{run_dir}/snapshot"))
 
@@ -39,10 +45,23 @@ def extend_url_dictionary(spark: SparkSession, tables: str) -> DataFrame:
     return extended.select("id", "url", "is_new")
 
 
-def merge_crawl_into_graph(spark: SparkSession, tables: str) -> DataFrame:
-    """The saved edge table with the recrawled pages' out-links replaced."""
-    run_dir = new_run_dir(spark, "merge_crawl_into_graph")
+def _merged(spark: SparkSession, tables: str, run_dir: str) -> tuple[DataFrame, DataFrame]:
     chain, extended = _extended(spark, tables, run_dir)
     merged = U.merge_out_links(read_table(spark, tables, "link_edges"), extended, chain.pages, chain.links)
     merged.write.parquet(f"{run_dir}/link_edges")
-    return spark.read.parquet(f"{run_dir}/link_edges").select("src", "dst")
+    return spark.read.parquet(f"{run_dir}/link_edges").select("src", "dst"), extended
+
+
+def merge_crawl_into_graph(spark: SparkSession, tables: str) -> DataFrame:
+    """The saved edge table with the recrawled pages' out-links replaced."""
+    return _merged(spark, tables, new_run_dir(spark, "merge_crawl_into_graph"))[0]
+
+
+def rerank_after_recrawl(spark: SparkSession, tables: str) -> DataFrame:
+    """Merge a recrawl into the saved dictionary and graph, and rank the result:
+    every vertex with its URL, whether the recrawl brought it, and its rank."""
+    run_dir = new_run_dir(spark, "rerank_after_recrawl")
+    edges, dictionary = _merged(spark, tables, run_dir)
+    ranks = R.link_rank(edges).join(dictionary, "id", "left")
+    ranks.select("id", "url", F.coalesce("is_new", F.lit(False)).alias("is_new"), "rank").write.parquet(f"{run_dir}/ranks")
+    return spark.read.parquet(f"{run_dir}/ranks")

@@ -30,13 +30,16 @@ from linkrank.streaming.state import DELTA_SCHEMA, STATE_SCHEMA, current_fetch_d
 # How late a fetch may come and still count in its hour.
 LATENESS = "73 hours"
 
+# Bytes of files that one micro-batch takes, so that a backlog needs few batches.
+BATCH_BYTES = 256 << 30
 
-def crawl_stream(spark: SparkSession, tables: str, files_per_batch: int = 1) -> DataFrame:
+
+def crawl_stream(spark: SparkSession, tables: str, batch_bytes: int = BATCH_BYTES) -> DataFrame:
     """``crawl_dump`` as a stream of fetches: its Parquet files in the tables
     folder (a file named ``crawl_dump.parquet`` or files inside such a folder)."""
     return (
         spark.readStream.schema(SCHEMAS["crawl_dump"])
-        .option("maxFilesPerTrigger", files_per_batch)
+        .option("maxBytesPerTrigger", batch_bytes)
         .option("pathGlobFilter", "*.parquet")
         .option("recursiveFileLookup", "true")
         .parquet(_crawl_location(tables))
@@ -78,7 +81,7 @@ def latest_pages_view(spark: SparkSession, updates_path: str) -> DataFrame:
     )
 
 
-def stream_latest_pages(spark: SparkSession, tables: str, run_dir: str | None = None) -> DataFrame:
+def stream_latest_pages(spark: SparkSession, tables: str, run_dir: str | None = None, batch_bytes: int = BATCH_BYTES) -> DataFrame:
     """Keep the latest fetch of every document as the crawl streams in.
 
     Each batch is reduced to one row per document and appended; the table is
@@ -94,7 +97,7 @@ def stream_latest_pages(spark: SparkSession, tables: str, run_dir: str | None =
         )
         reduced.withColumn("batch_id", F.lit(batch_id)).write.mode("append").parquet(updates)
 
-    _run(crawl_stream(spark, tables).writeStream.foreachBatch(upsert), f"{run_dir}/_checkpoint")
+    _run(crawl_stream(spark, tables, batch_bytes).writeStream.foreachBatch(upsert), f"{run_dir}/_checkpoint")
     return latest_pages_view(spark, updates).select("doc_id", "fetched_at", "payload")
 
 
@@ -110,7 +113,7 @@ def _hourly_counts(fetches: DataFrame) -> DataFrame:
     )
 
 
-def stream_hourly_fetch_volume(spark: SparkSession, tables: str, run_dir: str | None = None) -> DataFrame:
+def stream_hourly_fetch_volume(spark: SparkSession, tables: str, run_dir: str | None = None, batch_bytes: int = BATCH_BYTES) -> DataFrame:
     """Fetches and documents per UTC hour, each window emitted once it is final.
 
     Rows up to 73 hours late still count.  At the end of a bounded run the
@@ -119,7 +122,7 @@ def stream_hourly_fetch_volume(spark: SparkSession, tables: str, run_dir: str |
     """
     run_dir = run_dir or new_run_dir(spark, "stream_hourly_fetch_volume")
     out = f"{run_dir}/windows"
-    fetches = crawl_stream(spark, tables).withWatermark("fetched_at", LATENESS).dropDuplicates(["doc_id", "fetched_at"])
+    fetches = crawl_stream(spark, tables, batch_bytes).withWatermark("fetched_at", LATENESS).dropDuplicates(["doc_id", "fetched_at"])
     counts = _hourly_counts(fetches).select(
         F.col("hour.start").alias("window_start"), F.col("hour.end").alias("window_end"), "fetches", "documents"
     )
@@ -138,7 +141,7 @@ def stream_hourly_fetch_volume(spark: SparkSession, tables: str, run_dir: str |
 # --------------------------------------------------------------------------- links
 
 
-def stream_link_extraction(spark: SparkSession, tables: str, run_dir: str | None = None) -> DataFrame:
+def stream_link_extraction(spark: SparkSession, tables: str, run_dir: str | None = None, batch_bytes: int = BATCH_BYTES) -> DataFrame:
     """Links of every fetch as it arrives, however late.
 
     The stream keeps no state: a fetch that arrives twice is written twice and
@@ -147,7 +150,7 @@ def stream_link_extraction(spark: SparkSession, tables: str, run_dir: str | None
     """
     run_dir = run_dir or new_run_dir(spark, "stream_link_extraction")
     out = f"{run_dir}/output"
-    fetches = crawl_stream(spark, tables)
+    fetches = crawl_stream(spark, tables, batch_bytes)
     decoded = _decoded_fetches(spark, tables, fetches)
     links = decoded.select(
         F.lit("link").alias("kind"),
@@ -173,7 +176,7 @@ def stream_link_extraction(spark: SparkSession, tables: str, run_dir: str | None
     return links.select("doc_id", "fetched_at", "src_url", "dst_url").distinct()
 
 
-def stream_url_dictionary(spark: SparkSession, tables: str, run_dir: str | None = None) -> DataFrame:
+def stream_url_dictionary(spark: SparkSession, tables: str, run_dir: str | None = None, batch_bytes: int = BATCH_BYTES) -> DataFrame:
     """Give every URL of the streamed crawl a permanent id when first seen.
 
     Batch ``b`` numbers its new URLs after the largest id of batches before
@@ -181,7 +184,7 @@ def stream_url_dictionary(spark: SparkSession, tables: str, run_dir: str | None
     """
     run_dir = run_dir or new_run_dir(spark, "stream_url_dictionary")
     ids_path = f"{run_dir}/ids"
-    fetches = crawl_stream(spark, tables)
+    fetches = crawl_stream(spark, tables, batch_bytes)
     decoded = _decoded_fetches(spark, tables, fetches)
     targets = decoded.select("src_url", fetch_targets(decoded).alias("targets"))
 
@@ -205,7 +208,7 @@ def stream_url_dictionary(spark: SparkSession, tables: str, run_dir: str | None
     return spark.read.parquet(ids_path).select("url", "id").distinct()
 
 
-def stream_in_link_counts(spark: SparkSession, tables: str, run_dir: str | None = None) -> DataFrame:
+def stream_in_link_counts(spark: SparkSession, tables: str, run_dir: str | None = None, batch_bytes: int = BATCH_BYTES) -> DataFrame:
     """Per target URL, how many documents' current fetches link to it.
 
     Each document's current fetch and targets live in streaming state; a
@@ -214,7 +217,7 @@ def stream_in_link_counts(spark: SparkSession, tables: str, run_dir: str | None
     """
     run_dir = run_dir or new_run_dir(spark, "stream_in_link_counts")
     out = f"{run_dir}/deltas"
-    decoded = _decoded_fetches(spark, tables, crawl_stream(spark, tables))
+    decoded = _decoded_fetches(spark, tables, crawl_stream(spark, tables, batch_bytes))
     fetch_rows = decoded.select(
         "doc_id", F.unix_micros("fetched_at").alias("fetched_us"), fetch_targets(decoded).alias("targets")
     )
