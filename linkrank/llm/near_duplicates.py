@@ -6,9 +6,12 @@ shingles and run as fast as the shingles are frequent; two registers agree with
 the probability of the weighted Jaccard similarity of the bags.  Documents that
 agree on a band of registers are candidates, and exact bag overlap decides.
 
-Equal bags are one document to the search, and a band group links each member
-to a few leaders instead of to every other member, so a group of thousands of
-copies costs a few links a copy.
+Equal bags are one document to the search.  A band group first compares its
+members with one leader, the member that meets most others in all its groups:
+the source of a family of edited copies comes before the copies.  So a group of
+thousands of copies costs a few comparisons a copy.  Where that leaves several
+classes in a group, all pairs across them are compared too, first by coarse
+counts of their shingles, which rule out most pairs without an error.
 """
 
 from __future__ import annotations
@@ -24,8 +27,8 @@ from linkrank.llm.words import CHUNK_BYTES, Words, bound_batches, mix, pieces, s
 
 BANDS, ROWS = 20, 4
 
-#: Orders in which band groups pick their leaders.
-ORDERS = 3
+#: Coarse counts of a bag, and members of a group whose counts meet in one task.
+COUNTS, BLOCK = 256, 2048
 
 _SIGNED = StructType().add("bag", "long").add("bands", ArrayType(LongType()))
 
@@ -145,6 +148,44 @@ def _alike(shingle: int, similarity: float):
     return F.arrow_udf(alike, BooleanType())
 
 
+def _coarse(shingle: int):
+    """How many shingles of each text fall on each of ``COUNTS`` numbers."""
+
+    def coarse(texts: pa.Array) -> pa.Array:
+        out = []
+        for _, run in pieces(texts):
+            text, values, count = bags(split_words(run), shingle)
+            place = text * COUNTS + (values % np.uint64(COUNTS)).astype(np.int64)
+            out += [c.tobytes() for c in np.bincount(place, count, len(run) * COUNTS).astype(np.int32).reshape(-1, COUNTS)]
+        return pa.array(out, pa.binary())
+
+    coarse.__annotations__ = {"texts": pa.Array, "return": pa.Array}
+    return F.arrow_udf(coarse, "binary")
+
+
+def _possible(similarity: float):
+    """Pairs of different classes that can be similar: two bags share at most
+    the sum of the smaller of their coarse counts."""
+
+    def possible(members: pa.Table) -> pa.Table:
+        ids, classes, own, low, high = (members.column(c).to_numpy() for c in ("id", "class", "own", "low", "high"))
+        counts = np.frombuffer(b"".join(members.column("counts").to_pylist()), np.int32).reshape(-1, COUNTS)
+        sizes = counts.sum(1, dtype=np.int64)
+        right = np.flatnonzero(own == high)
+        across, across_sizes = counts[right], sizes[right]
+        a, b = [np.zeros(0, ids.dtype)], [np.zeros(0, ids.dtype)]
+        for i in np.flatnonzero(own == low):
+            shared = np.minimum(across, counts[i]).sum(1, dtype=np.int64)
+            near = shared / np.maximum(across_sizes + sizes[i] - shared, 1) >= similarity
+            found = right[near & (classes[right] != classes[i])]
+            a.append(np.minimum(ids[found], ids[i]))
+            b.append(np.maximum(ids[found], ids[i]))
+        return pa.table({"a": np.concatenate(a), "b": np.concatenate(b)})
+
+    possible.__annotations__ = {"members": pa.Table, "return": pa.Table}
+    return possible
+
+
 def connected_components(edges: DataFrame) -> DataFrame:
     """The smallest id that each id of ``edges`` (``a``, ``b``) is linked to:
     columns ``id`` and ``label``.
@@ -186,25 +227,44 @@ def near_duplicate_classes(docs: DataFrame, text: str = "text", shingle: int = 5
     unique = cut_lineage(
         signed.where("bag is not null").groupBy("bag").agg(F.min("doc_id").alias("id"), F.first("bands").alias("bands"))
     )
-    banded = unique.select("id", F.posexplode("bands").alias("band", "key"))
-    order = F.xxhash64("id", F.col("band") % ORDERS)
-    leaders = cut_lineage(
-        banded.groupBy("key").agg(F.count("*").alias("n"), F.min(F.struct(order.alias("order"), "id")).alias("leader"))
-        .where("n > 1").select("key", F.col("leader.id").alias("leader"))
-    )
-    pairs = cut_lineage(
-        banded.join(leaders, "key").where("id != leader")
-        .select(F.least("id", "leader").alias("a"), F.greatest("id", "leader").alias("b")).distinct()
+    banded = unique.select("id", F.explode("bands").alias("key"))
+    sizes = cut_lineage(banded.groupBy("key").agg(F.count("*").alias("n")).where("n > 1"))
+    grouped = cut_lineage(banded.join(sizes, "key").select("key", "id", "n"))
+    met = cut_lineage(grouped.groupBy("id").agg(F.sum("n").alias("met")))
+    first = F.max(F.struct("met", F.xxhash64("id").alias("order"), "id"))
+    leaders = cut_lineage(grouped.join(met, "id").groupBy("key").agg(first.alias("leader")).select("key", F.col("leader.id").alias("leader")))
+    led = grouped.join(leaders, "key").where("id != leader")
+
+    def linked(pairs: DataFrame) -> DataFrame:
+        pairs = cut_lineage(pairs.select(F.least("a", "b").alias("a"), F.greatest("a", "b").alias("b")).distinct())
+        needed = pairs.select(F.explode(F.array("a", "b")).alias("doc_id")).distinct()
+        wanted = texts.join(needed, "doc_id", "left_semi").where("text is not null")
+        return cut_lineage(
+            pairs.join(wanted.select(F.col("doc_id").alias("a"), F.col("text").alias("left")), "a")
+            .join(wanted.select(F.col("doc_id").alias("b"), F.col("text").alias("right")), "b")
+            .where(_alike(shingle, similarity)("left", "right"))
+            .select("a", "b")
+        )
+
+    links = linked(led.select(F.col("id").alias("a"), F.col("leader").alias("b")))
+    labels = connected_components(links)
+    classed = led.where("n > 2").join(labels, "id", "left").select("key", "id", "n", F.coalesce("label", "id").alias("class"))
+    split = cut_lineage(classed.groupBy("key").agg(F.min("class").alias("least"), F.max("class").alias("most")).where("least != most").select("key"))
+    waiting = cut_lineage(classed.join(split, "key"))
+    counts = cut_lineage(
+        texts.where("text is not null").join(waiting.select(F.col("id").alias("doc_id")).distinct(), "doc_id")
+        .select(F.col("doc_id").alias("id"), _coarse(shingle)("text").alias("counts"))
     )
-    needed = pairs.select(F.explode(F.array("a", "b")).alias("doc_id")).distinct()
-    wanted = texts.join(needed, "doc_id", "left_semi").where("text is not null")
-    links = (
-        pairs.join(wanted.select(F.col("doc_id").alias("a"), F.col("text").alias("left")), "a")
-        .join(wanted.select(F.col("doc_id").alias("b"), F.col("text").alias("right")), "b")
-        .where(_alike(shingle, similarity)("left", "right"))
-        .select("a", "b")
+    blocks = F.ceil(F.col("n") / BLOCK).cast("long")
+    met_blocks = (
+        waiting.withColumn("own", F.pmod(F.xxhash64("id"), blocks)).withColumn("other", F.explode(F.sequence(F.lit(0).cast("long"), blocks - 1)))
+        .select("key", "id", "class", "own", F.least("own", "other").alias("low"), F.greatest("own", "other").alias("high"))
     )
-    labels = connected_components(links)
+    kind = docs.schema["doc_id"].dataType.simpleString()
+    possible = met_blocks.join(counts, "id").groupBy("key", "low", "high").applyInArrow(_possible(similarity), f"a {kind}, b {kind}")
+    more = linked(possible)
+    if not more.isEmpty():
+        labels = connected_components(links.union(more))
     members = unique.select("bag", "id").join(labels, "id", "left").select("bag", F.coalesce("label", "id").alias("class_id"))
     return (
         signed.select("doc_id", "bag").join(cut_lineage(members), "bag", "left")
