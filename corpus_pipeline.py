@@ -12,7 +12,7 @@ import uuid
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from linkrank.context import output_root
+from linkrank.context import cut_lineage, output_root
 from linkrank.llm.contamination import contained_items
 from linkrank.llm.jobs import read_table, tokenizer_path
 from linkrank.llm.language import UNKNOWN, language_samples, predicted_language
@@ -28,9 +28,18 @@ def keep_known_languages(spark: SparkSession, docs: DataFrame, tables_dir: str)
 
 
 def keep_one_of_near_duplicates(spark: SparkSession, docs: DataFrame, tables_dir: str) -> DataFrame:
-    """Keep the document with the smallest id of each near-duplicate class."""
-    extra = near_duplicate_classes(docs).where("doc_id != class_id").select("doc_id")
-    return docs.join(extra, "doc_id", "left_anti").select(docs.columns)
+    """Keep one row of each near-duplicate class, that with the smallest id.
+
+    Rows are told apart by their place in the files of ``docs``, so rows that
+    share an id, or have none, are documents of their own.
+    """
+    placed = docs.withColumn("row_key", F.xxhash64("_metadata.file_path", "_metadata.row_index"))
+    classes = near_duplicate_classes(placed.select(F.col("row_key").alias("doc_id"), "text"))
+    members = cut_lineage(classes.withColumnRenamed("doc_id", "row_key").join(placed.select("row_key", "doc_id"), "row_key"))
+    first = F.min(F.struct(F.col("doc_id").isNull(), "doc_id", "row_key"))
+    kept = members.groupBy("class_id").agg(F.count("*").alias("n"), first.alias("kept")).where("n > 1")
+    extra = members.join(kept, "class_id").where("row_key != kept.row_key").select("row_key")
+    return placed.join(extra, "row_key", "left_anti").select(docs.columns)
 
 
 def cut_repeated_passages(spark: SparkSession, docs: DataFrame, tables_dir: str) -> DataFrame:
