@@ -2,8 +2,10 @@
 
 Only suffixes that start at selected words are kept: those whose hash is the
 smallest in some stretch of text, so equal passages select equal words.
-Suffixes that begin alike are sorted, neighbours form matches, and each match
-grows to the left and right as long as the words agree.
+Suffixes that begin alike can still share too little, so they are grouped again
+by all that a passage around their first words can hold.  Each group is sorted,
+neighbours form matches, and each match grows to the left and right as long as
+the words agree.
 """
 
 from __future__ import annotations
@@ -17,7 +19,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from linkrank.context import cut_lineage
-from linkrank.llm.words import bound_batches, pieces, split_words
+from linkrank.llm.words import bound_batches, mix, pieces, powers, split_words
 
 #: One word is selected from every so many at least.
 STRETCH = 16
@@ -46,8 +48,8 @@ def _selected(values: np.ndarray) -> np.ndarray:
 
 
 def _suffixes(begin_words: int):
-    """Selected suffixes: the hash of their first words, and ``after``, which
-    sorts them by the four words that follow."""
+    """Selected suffixes: the hash of their first words, and ``around``, the
+    hash of all words that a passage with these first words can reach."""
 
     def suffixes(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
@@ -62,20 +64,44 @@ def _suffixes(begin_words: int):
                 chosen = np.isin(first, _selected(values), assume_unique=True)
                 first, keys = first[chosen], keys[chosen]
                 text = words.text[first]
-                after = np.zeros(len(first), np.uint64)
-                for i in range(4):
-                    place = first + begin_words + i
-                    inside = place < words.first[text + 1]
-                    word = hashes[np.where(inside, place, 0)] >> np.uint64(48)
-                    after = after << np.uint64(16) | np.where(inside, word, 0)
+                low = np.maximum(first - STRETCH + 1, words.first[text])
+                high = np.minimum(first + begin_words + STRETCH - 1, words.first[text + 1])
+                up, down = powers(len(hashes))
+                sums = np.concatenate([np.zeros(1, np.uint64), np.cumsum(hashes * up)])
+                around = mix((sums[high] - sums[low]) * down[low] ^ mix(((first - low) * 256 + high - first).astype(np.uint64), 9), 10)
                 yield pa.RecordBatch.from_arrays(
-                    [pa.array(ids[at + text]), pa.array(first - words.first[text]), pa.array(keys.view(np.int64)), pa.array(after.view(np.int64))],
-                    ["doc_id", "start", "key", "after"],
+                    [pa.array(ids[at + text]), pa.array(first - words.first[text]), pa.array(keys.view(np.int64)), pa.array(around.view(np.int64))],
+                    ["doc_id", "start", "key", "around"],
                 )
 
     return suffixes
 
 
+def _passages(least: int):
+    """Hashes of every run of ``least`` words that holds the first words of a
+    suffix, with the place of the suffix in it."""
+
+    def passages(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            ids, starts = batch.column(0).to_numpy(), batch.column(2).to_pylist()
+            for at, run in pieces(batch.column(1)):
+                words = split_words(run)
+                begin, values = words.windows(words.hashes(), least)
+                first = np.concatenate([words.first[i] + np.array(starts[at + i], np.int64) for i in range(len(run))])
+                text = np.repeat(np.arange(len(run)), [len(starts[at + i]) for i in range(len(run))])
+                for before in range(STRETCH):
+                    place = np.searchsorted(begin, first - before)
+                    there = np.flatnonzero(np.append(begin, -1)[place] == first - before)
+                    there = there[first[there] - before >= words.first[text[there]]]
+                    keys = mix(values[place[there]], 11 + before)
+                    yield pa.RecordBatch.from_arrays(
+                        [pa.array(ids[at + text[there]]), pa.array((first - words.first[text])[there]), pa.array(keys.view(np.int64))],
+                        ["doc_id", "start", "key"],
+                    )
+
+    return passages
+
+
 def _surroundings(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     """Hashes of the words before and after each end of a match, nearest first."""
     for batch in batches:
@@ -112,11 +138,10 @@ def shared_passages(docs: DataFrame, text: str = "text", least: int = 50) -> Dat
 
     Returns ``doc_id``, ``start`` (words before the passage), ``n_words`` and
     ``other_id``, one document that has a part of it.  Every shared passage of
-    ``least`` words is found.  Its ends are exact if two documents share it; if
-    many share it to different lengths, a few words at an end can stay out,
-    because only sorted neighbours are compared.  Overlapping matches are one passage, so it may
+    ``least`` words is found as a whole, however many documents have parts of it.
+    Overlapping matches are one passage, so it may
     also join matches with several documents, each at least
-    ``least - STRETCH + 1`` words long.  Null and short texts share nothing,
+    ``least`` words long.  Null and short texts share nothing,
     rows without a ``doc_id`` are left out, and rows of equal ``doc_id`` are
     copies of one document.
     """
@@ -127,19 +152,41 @@ def shared_passages(docs: DataFrame, text: str = "text", least: int = 50) -> Dat
     texts = docs.where(F.col("doc_id").isNotNull() & (F.octet_length(text) >= 2 * least - 1)).select(
         F.col("doc_id").cast("long"), F.col(text).cast("binary").alias("text")
     )
-    suffixes = texts.mapInArrow(_suffixes(begin_words), "doc_id long, start long, key long, after long")
+    suffixes = texts.mapInArrow(_suffixes(begin_words), "doc_id long, start long, key long, around long")
+    alike = cut_lineage(
+        suffixes.groupBy("key").agg(F.count("*").alias("n"), F.min("doc_id").alias("first"), F.max("doc_id").alias("last"))
+        .where("first != last").select("key", "n")
+    )
+    shared = cut_lineage(suffixes.join(alike, "key").select("doc_id", "start", "key", "around", "n"))
+    # Two suffixes are simply compared.  Of more, those with equal surroundings
+    # share all their passages, so two of them, of different documents if there
+    # are any, stand for the others.
+    place = F.struct("doc_id", "start")
+    several = shared.where("n > 2")
+    mixed = several.groupBy("key").agg(F.min("around").alias("low"), F.max("around").alias("high")).where("low != high").select("key")
+    standing = (
+        several.join(mixed, "key", "left_semi").groupBy("key", "around").agg(F.min(place).alias("a"), F.max(place).alias("b"))
+        .select(F.explode(F.array_distinct(F.array("a", "b"))).alias("s")).groupBy("s.doc_id").agg(F.collect_list("s.start").alias("starts"))
+    )
+    around_them = cut_lineage(
+        texts.join(standing, "doc_id").select("doc_id", "text", "starts").mapInArrow(_passages(least), "doc_id long, start long, key long")
+    )
+    # Groups of one document say nothing about others, unless surroundings are equal.
+    entries = (
+        shared.select("doc_id", "start", F.when(F.col("n") == 2, F.col("key")).otherwise(F.col("around")).alias("key"), F.lit(True).alias("equal"))
+        .union(around_them.withColumn("equal", F.lit(False)))
+    )
     groups = cut_lineage(
-        suffixes.groupBy("key")
-        .agg(F.count("*").alias("n"), F.min(F.struct("doc_id", "start")).alias("first"), F.max("doc_id").alias("last"))
-        .where("first.doc_id != last").drop("last")
+        entries.groupBy("key").agg(F.count("*").alias("n"), F.min(place).alias("first"), F.max("doc_id").alias("last"), F.max("equal").alias("same"))
+        .where("n > 1 and (same or first.doc_id != last)").select("key", "n", "first")
     )
     # Large groups are sorted in several tasks; the first of each part is
     # compared with the first of the whole group.
     part = F.pmod(F.xxhash64("doc_id"), F.ceil(F.col("n") / SORTED_TOGETHER))
-    order = Window.partitionBy("key", "part").orderBy("after", "doc_id", "start")
+    order = Window.partitionBy("key", "part").orderBy("doc_id", "start")
     other = F.coalesce(F.lag(F.struct("doc_id", "start")).over(order), "first")
     matched = (
-        suffixes.join(groups, "key").withColumn("part", part).repartition("key", "part").withColumn("other", other)
+        entries.join(groups, "key").withColumn("part", part).repartition("key", "part").withColumn("other", other)
         .select("doc_id", "start", F.col("other.doc_id").alias("other_id"), (F.col("other.start") - F.col("start")).alias("shift"))
         .where("doc_id != other_id or shift != 0").distinct()
     )
@@ -168,7 +215,7 @@ def shared_passages(docs: DataFrame, text: str = "text", least: int = 50) -> Dat
         around.where("side = 1").select("match", F.col("before").alias("before_2"), F.col("behind").alias("behind_2")), "match"
     ).select("match", _grown("before", "before_2", "behind", "behind_2").alias("more"))
     low, high = F.col("low") - F.col("more.left"), F.col("high") + F.col("more.right")
-    spans = matches.join(ends, "match").select(F.explode(F.array(
+    spans = matches.join(ends, "match").where(high - low >= least).select(F.explode(F.array(
         F.struct("doc_id", low.alias("low"), high.alias("high"), "other_id"),
         F.struct(F.col("other_id").alias("doc_id"), (low + F.col("shift")).alias("low"), (high + F.col("shift")).alias("high"), F.col("doc_id").alias("other_id")),
     )).alias("s")).select("s.*").distinct()
