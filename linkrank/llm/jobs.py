@@ -1,7 +1,7 @@
 """Corpus preparation jobs over the tables of one folder.
 
 Every job is a function of the session and the folder that holds ``documents``,
-``labels``, ``benchmark``, ``embeddings`` and ``conversations`` as Parquet.
+``labels``, ``benchmark``, ``embeddings``, ``conversations`` and ``pages`` as Parquet.
 Tokenizer files come from the folder that ``TOKENIZER_DIR`` names, unless a path
 is given.
 """
@@ -14,10 +14,13 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from linkrank.llm.chat import speaker_perspectives
+from linkrank.llm.clusters import cluster_vectors
 from linkrank.llm.contamination import contained_items
+from linkrank.llm.infilling import infilling_examples, restored_text
 from linkrank.llm.language import language_samples, predicted_language
 from linkrank.llm.near_duplicates import near_duplicate_classes
 from linkrank.llm.packing import pack_documents
+from linkrank.llm.page_text import main_text
 from linkrank.llm.quality import fit_quality, quality_score
 from linkrank.llm.repeats import remove_repeated_passages
 from linkrank.llm.suffixes import shared_passages
@@ -104,3 +107,28 @@ def document_token_counts(spark: SparkSession, tables_dir: str, model_path: str
         .select("doc_id", F.coalesce(F.octet_length("text"), F.lit(0)).cast("long").alias("n_bytes"), tokens.alias("n_tokens"))
         .withColumn("over_limit", F.col("n_tokens") > limit)
     )
+
+
+def page_texts(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Main text of every web page."""
+    return main_text(read_table(spark, tables_dir, "pages")).select("page_id", "url", "text", F.length("text").cast("long").alias("n_chars"))
+
+
+def document_infilling(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Checksums of every document's fill-in-the-middle example and of the text
+    restored from it."""
+    examples = infilling_examples(read_table(spark, tables_dir, "documents").select("doc_id", "text"))
+    return examples.select(
+        "doc_id", "example.n", "example.form", "example.prefix_chars", "example.middle_chars",
+        F.sha2("example.output", 256).alias("output_sha256"),
+        F.sha2(restored_text("example.output", "example.form"), 256).alias("restored_sha256"),
+    )
+
+
+def embedding_clusters(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Cluster of every embedding, from five rounds of exact k-means."""
+    vectors = read_table(spark, tables_dir, "embeddings").select("vec_id", integer_components("embedding").alias("components"))
+    return cluster_vectors(vectors).select(
+        "vec_id", "cluster", "distance", "cluster_inertia", "inertia",
+        F.sha2(F.array_join(F.col("centroid").cast("array<string>"), ","), 256).alias("centroid_sha256"),
+    )
