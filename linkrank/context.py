@@ -74,8 +74,8 @@ def new_run_dir(spark: SparkSession, job: str) -> str:
     return f"{output_root(spark)}/{job}/run-{stamp}-{uuid.uuid4().hex[:8]}"
 
 
-def current_table(spark: SparkSession, job: str, table: str) -> DataFrame:
-    """A job's output table, as its newest run with a complete one wrote it.
+def current_path(spark: SparkSession, job: str, table: str) -> str:
+    """Folder of a job's output table, as its newest run with a complete one wrote it.
 
     A table counts once Spark has committed it, so readers pass from one
     version to the next at once and never see a part.
@@ -84,7 +84,17 @@ def current_table(spark: SparkSession, job: str, table: str) -> DataFrame:
     found = pattern.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()).globStatus(pattern) or []
     if not found:
         raise LookupError(f"no run of {job} has written {table}")
-    return spark.read.parquet(max(str(status.getPath().getParent()) for status in found))
+    return max(str(status.getPath().getParent()) for status in found)
+
+
+def current_table(spark: SparkSession, job: str, table: str) -> DataFrame:
+    """The newest complete version of a job's Parquet table."""
+    return spark.read.parquet(current_path(spark, job, table))
+
+
+def current_lines(spark: SparkSession, job: str, table: str) -> DataFrame:
+    """The newest complete version of a job's text export, one ``line`` a row."""
+    return spark.read.text(current_path(spark, job, table)).withColumnRenamed("value", "line")
 
 
 class RunFolder:

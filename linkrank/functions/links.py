@@ -10,6 +10,10 @@ from pyspark.sql import functions as F
 # needs double quotes, is not tag-aware, and "." stops at line terminators.
 LINK_PATTERN = '<a.*?href="(.*?)"'
 
+# The same matches, each followed by a look at the link's text: from the first ">"
+# behind the match to the next "</a>", or nothing where one of them is missing.
+LINK_WITH_TEXT = LINK_PATTERN + "(?=(?:[^>]*>((?s:.*?))</[aA]>)?)"
+
 # Text that marks a mail link anywhere in the whole match.
 MAIL_MARKER = "mailto:"
 
@@ -51,5 +55,16 @@ def is_mail_link_sql(anchor: str) -> str:
     return f"contains({anchor}, {_sql_string(MAIL_MARKER)})"
 
 
+def link_texts_sql(html: str) -> str:
+    """Text between the tags of each link match, in the order of the matches."""
+    return f"regexp_extract_all({html}, {_sql_string(LINK_WITH_TEXT)}, 2)"
+
+
+def plain_text_sql(html: str) -> str:
+    """Lower-case text without tags, with single spaces and none at its ends."""
+    untagged = f"regexp_replace({html}, '<[^>]*>', '')"
+    return f"lower(trim(regexp_replace({untagged}, {_sql_string('[ \t\r\n]+')}, ' ')))"
+
+
 def _sql_string(text: str) -> str:
     return "'" + text.replace("\\", "\\\\").replace("'", "\\'") + "'"

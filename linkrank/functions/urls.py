@@ -116,6 +116,12 @@ def _rebuilt_authority_sql(authority: str) -> str:
     return f"regexp_replace({with_port}, ':$', '')"
 
 
+def has_host_sql(x: str) -> str:
+    """Rule 8: a host of ASCII letters, digits, ``-`` and ``.``.  The parser
+    admits no others but bracketed IPv6 addresses, which are rejected here."""
+    return f"(NOT startswith(try_parse_url({x}, 'HOST'), '['))"
+
+
 def finish_url_sql(x: str) -> str:
     """Rules 6 to 9 on a text that has been through rules 1 to 5."""
     layout = sql_string(URI_LAYOUT)
@@ -125,7 +131,7 @@ def finish_url_sql(x: str) -> str:
     )
     on_path = let_sql(normalize_path_sql("u_p"), "u_np", f"lower(CASE WHEN u_np = u_p THEN u_t ELSE {rebuilt} END)")
     on_text = (
-        f"CASE WHEN try_parse_url(u_t, 'HOST') IS NOT NULL "
+        f"CASE WHEN {has_host_sql('u_t')} "
         f"THEN {let_sql(f'regexp_extract(u_t, {layout}, 3)', 'u_p', on_path)} END"
     )
     return let_sql(x, "u_t", on_text)
@@ -164,7 +170,7 @@ def _rejection_reason_sql(text: str) -> str:
     ``no_host`` when it parses without a host, else NULL."""
     body = (
         "CASE WHEN try_parse_url(u_r, 'PATH') IS NULL AND try_parse_url(u_r, 'PROTOCOL') IS NULL THEN 'syntax' "
-        "WHEN try_parse_url(u_r, 'HOST') IS NULL THEN 'no_host' END"
+        f"WHEN {has_host_sql('u_r')} IS NOT TRUE THEN 'no_host' END"
     )
     return let_sql(text, "u_r", body)
 

@@ -12,9 +12,9 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from linkrank.context import RunFolder, new_run_dir
+from linkrank.context import RunFolder, cut_lineage, new_run_dir
 from linkrank.functions.codec import decode_payload
-from linkrank.functions.links import captured_href_sql, is_mail_link_sql, link_matches_sql
+from linkrank.functions.links import captured_href_sql, is_mail_link_sql, link_matches_sql, link_texts_sql, plain_text_sql
 from linkrank.functions.urls import href_reason, let_sql, page_url_reason, resolve_href_sql, url_host_text
 from linkrank.operators import crawl as C
 from linkrank.operators import graph as G
@@ -246,6 +246,50 @@ def refetch_link_changes(spark: SparkSession, tables: str) -> DataFrame:
     return added.unionByName(removed)
 
 
+def recrawl_priority(spark: SparkSession, tables: str) -> DataFrame:
+    """How likely each page's links have changed since its last fetch.
+
+    Changes are taken to come at a steady rate that is typical of a host: the changes
+    seen between successive fetches of its pages, divided by the time between them.  A
+    host without refetched pages has the rate of all hosts together.
+
+    Payloads are decoded where they are read; only checksums of target sets are shuffled.
+    """
+    attached, _ = C.attach_page_urls(_crawl(spark, tables), _doc_urls(spark, tables))
+    decoded = C.decode(attached).where("decode_ok")
+    targets = F.sha2(F.array_join(F.array_sort(C.page_targets("html", "url")), "\n"), 256)
+    fetches = cut_lineage(decoded.select("doc_id", "url", "fetched_at", targets.alias("targets")).dropDuplicates(["doc_id", "fetched_at"]))
+    day = 24 * 3600 * 1e6
+    at = F.unix_micros("fetched_at")
+    order = Window.partitionBy("doc_id").orderBy("fetched_at")
+    spans = fetches.select(
+        url_host_text(F.col("url")).alias("host"), ((at - F.lag(at).over(order)) / day).alias("days"),
+        (F.col("targets") != F.lag("targets").over(order)).cast("int").alias("changed"),
+    ).where("days is not null")
+    rates = cut_lineage(spans.groupBy("host").agg(F.sum("changed").alias("changes"), F.sum("days").alias("days")))
+    typical = rates.agg(F.sum("changes") / F.sum("days")).scalar()
+    latest = fetches.groupBy("doc_id", "url").agg(F.max("fetched_at").alias("fetched_at")).withColumn("host", url_host_text(F.col("url")))
+    newest = fetches.agg(F.max(at)).scalar()
+    pages = latest.join(rates, "host", "left").select(
+        "doc_id", "url", F.coalesce(F.col("changes") / F.col("days"), typical).alias("change_rate"), ((newest - at) / day).alias("age_days")
+    )
+    return pages.withColumn("stale_probability", 1 - F.exp(-F.col("change_rate") * F.col("age_days")))
+
+
+def anchor_text_index(spark: SparkSession, tables: str) -> DataFrame:
+    """The texts that pages link to each URL with, and how many documents use them.
+
+    Links are matched, resolved and reduced to distinct ones inside each page's row, so
+    only pairs of URL and text are shuffled, as partial counts.
+    """
+    decoded = _chain(spark, tables).decoded
+    pairs = f"zip_with({link_matches_sql('`html`')}, {link_texts_sql('`html`')}, (m, t) -> named_struct('m', m, 't', t))"
+    kept = f"filter({pairs}, x -> x.m RLIKE '^<a[ \\t]' AND x.t != '' AND NOT {is_mail_link_sql('x.m')})"
+    link = f"named_struct('url', {let_sql('x.m', 'q_m', resolve_href_sql(captured_href_sql('q_m'), '`src_url`'))}, 'text', {plain_text_sql('x.t')})"
+    links = f"array_distinct(filter(transform({kept}, x -> {link}), y -> y.url IS NOT NULL AND y.text != ''))"
+    return decoded.select(F.explode(F.expr(links)).alias("l")).groupBy("l.url", "l.text").agg(F.count("*").alias("documents"))
+
+
 def uncrawled_frontier(spark: SparkSession, tables: str) -> DataFrame:
     """Link targets that are not the page URL of any kept document, with the
     number of documents linking to each."""

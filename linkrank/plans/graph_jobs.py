@@ -18,6 +18,7 @@ from linkrank.context import cut_lineage, new_run_dir
 from linkrank.functions.urls import url_host_text
 from linkrank.operators import graph as G
 from linkrank.operators import ranking as R
+from linkrank.operators import structure as S
 from linkrank.sources.tables import read_table
 
 DEFAULT_SITE = "dailyorbit.test"
@@ -127,6 +128,30 @@ def graph_summary(spark: SparkSession, tables: str) -> DataFrame:
     )
 
 
+def bow_tie_structure(spark: SparkSession, tables: str) -> DataFrame:
+    """Each vertex's strongly connected component and its place beside the largest one."""
+    return S.bow_tie(_edges(spark, tables))
+
+
+def harmonic_centrality(spark: SparkSession, tables: str) -> DataFrame:
+    """How close each vertex lies to all that can reach it."""
+    return S.harmonic_centrality(_edges(spark, tables))
+
+
+def link_clustering(spark: SparkSession, tables: str) -> DataFrame:
+    """How many of each vertex's neighbours link to each other, as in link farms."""
+    return S.link_clustering(_edges(spark, tables))
+
+
+def related_pages(spark: SparkSession, tables: str, min_shared: int = 2, min_similarity: float = 0.2) -> DataFrame:
+    """Pairs of pages that largely the same pages link to, with their URLs."""
+    pairs = S.related_pages(_edges(spark, tables), min_shared, min_similarity)
+    for side in "ab":
+        urls = read_table(spark, tables, "url_dictionary").select(F.col("id").alias(f"id_{side}"), F.col("url").alias(f"url_{side}"))
+        pairs = pairs.join(urls, f"id_{side}", "left")
+    return pairs.select("id_a", "id_b", "url_a", "url_b", "shared", "similarity")
+
+
 # --------------------------------------------------------------------------- hosts
 
 
@@ -154,27 +179,22 @@ def host_link_matrix(spark: SparkSession, tables: str) -> DataFrame:
 
 def host_link_summary(spark: SparkSession, tables: str) -> DataFrame:
     """Per host: its pages, internal links, and links out to and in from other hosts."""
-    link_edges = _edges(spark, tables)
-    dictionary = read_table(spark, tables, "url_dictionary")
     pages = (
-        G.vertex_hosts(link_edges, dictionary)
+        G.vertex_hosts(_edges(spark, tables), read_table(spark, tables, "url_dictionary"))
         .filter(F.col("host").isNotNull())
-        .groupBy("host")
-        .agg(F.count(F.lit(1)).alias("pages"))
+        .select("host", F.lit(1).alias("pages"), *(F.lit(0).alias(c) for c in ("internal", "external_out", "external_in")))
     )
-    matrix = _host_edges(spark, tables)
-    internal = matrix.filter(F.col("src_host") == F.col("dst_host")).select(
-        F.col("src_host").alias("host"), F.col("edges").alias("internal")
-    )
-    cross = matrix.filter(F.col("src_host") != F.col("dst_host"))
-    out = cross.groupBy(F.col("src_host").alias("host")).agg(F.sum("edges").alias("external_out"))
-    into = cross.groupBy(F.col("dst_host").alias("host")).agg(F.sum("edges").alias("external_in"))
-    summary = pages.join(internal, "host", "left").join(out, "host", "left").join(into, "host", "left")
-    return summary.select(
-        "host",
-        "pages",
-        *[F.coalesce(F.col(c), F.lit(0)).cast("long").alias(c) for c in ("internal", "external_out", "external_in")],
+    # Every pair of hosts counts for both, so one grouping gives all counts.
+    none, own = F.lit(0), F.col("src_host") == F.col("dst_host")
+    ends = F.array(
+        F.struct(F.col("src_host").alias("host"), F.when(own, F.col("edges")).otherwise(none).alias("internal"),
+                 F.when(own, none).otherwise(F.col("edges")).alias("external_out"), none.cast("long").alias("external_in")),
+        F.struct(F.col("dst_host").alias("host"), none.cast("long").alias("internal"), none.cast("long").alias("external_out"),
+                 F.when(own, none).otherwise(F.col("edges")).alias("external_in")),
     )
+    links = _host_edges(spark, tables).select(F.explode(ends).alias("e")).select("e.host", F.lit(0).alias("pages"), "e.internal", "e.external_out", "e.external_in")
+    counts = [F.sum(c).cast("long").alias(c) for c in ("pages", "internal", "external_out", "external_in")]
+    return pages.unionByName(links).groupBy("host").agg(*counts)
 
 
 def top_linked_hosts(spark: SparkSession, tables: str, k: int = 30) -> DataFrame:
@@ -393,8 +413,8 @@ def link_rank_convergence(spark: SparkSession, tables: str) -> DataFrame:
 def host_link_rank(spark: SparkSession, tables: str) -> DataFrame:
     """Link ranks of hosts, where all links from one host to another are one."""
     link_edges = _edges(spark, tables)
-    host = F.regexp_extract("url", "://([^/?#:]*)", 1).alias("host")
-    hosts = cut_lineage(G.graph_vertices(link_edges).join(read_table(spark, tables, "url_dictionary").select("id", host), "id"))
+    named = read_table(spark, tables, "url_dictionary").select("id", url_host_text(F.col("url")).alias("host")).where("host is not null")
+    hosts = cut_lineage(G.graph_vertices(link_edges).join(named, "id"))
     pairs = (
         G.edges_only(link_edges)
         .join(hosts.select(F.col("id").alias("src"), F.col("host").alias("from_host")), "src")
@@ -407,19 +427,9 @@ def host_link_rank(spark: SparkSession, tables: str) -> DataFrame:
 
 
 def click_depth(spark: SparkSession, tables: str, start: str = f"http://{DEFAULT_SITE}") -> DataFrame:
-    """Fewest links from the page ``start`` to every vertex; null if no path
-    leads there.  Each step is one join of the newest vertices with the edges."""
-    vertices = cut_lineage(G.graph_vertices(_edges(spark, tables)))
-    edges = G.edges_only(_edges(spark, tables)).distinct()
+    """Fewest links from the page ``start`` to every vertex; null if no path leads there."""
     home = read_table(spark, tables, "url_dictionary").where(F.col("url") == start).select("id")
-    reached = cut_lineage(vertices.join(home, "id", "left_semi").select("id", F.lit(0).alias("depth")))
-    depth = 0
-    while not reached.where(F.col("depth") == depth).isEmpty():
-        newest = reached.where(F.col("depth") == depth).select(F.col("id").alias("src"))
-        depth += 1
-        found = edges.join(newest, "src").select(F.col("dst").alias("id")).distinct().join(reached, "id", "left_anti")
-        reached = cut_lineage(reached.union(found.select("id", F.lit(depth).alias("depth"))))
-    return vertices.join(reached, "id", "left")
+    return S.link_distances(_edges(spark, tables), home)
 
 
 def dangling_mass(spark: SparkSession, tables: str) -> DataFrame:
@@ -470,20 +480,23 @@ def write_score_snapshots(spark: SparkSession, tables: str) -> DataFrame:
 
     Each snapshot is the iteration's lineage cut as well as its output; the
     neighbour lists are built once and joined to every snapshot.
+    ``current_table(spark, "link_rank_snapshots", "iteration=3")`` reads the
+    newest snapshot of an iteration.  A graph without vertices has none.
     """
     link_edges = _edges(spark, tables)
     lists = cut_lineage(G.adjacency_lists(link_edges))
     run_dir = new_run_dir(spark, "link_rank_snapshots")
+    snapshots = [spark.createDataFrame([], "iteration int, id long, rank double, neighbors array<long>")]
 
     def store(k: int, state: DataFrame) -> DataFrame:
         path = f"{run_dir}/iteration={k}"
         state.join(lists, "id", "left").select("id", "rank", "neighbors", "out_degree", "in_degree").write.parquet(path)
-        return spark.read.parquet(path).select("id", "out_degree", "in_degree", "rank")
+        written = spark.read.parquet(path)
+        snapshots.append(written.select(F.lit(k).alias("iteration"), "id", "rank", "neighbors"))
+        return written.select("id", "out_degree", "in_degree", "rank")
 
     R.link_rank(link_edges, ITERATIONS, DAMPING, store=store)
-    return spark.read.parquet(run_dir).select(
-        F.col("iteration").cast("int").alias("iteration"), "id", "rank", "neighbors"
-    )
+    return reduce(DataFrame.unionByName, snapshots)
 
 
 def label_scores(spark: SparkSession, tables: str) -> DataFrame:

@@ -28,6 +28,17 @@ def parse_graph_text(spark: SparkSession, tables: str) -> DataFrame:
     return spark.read.parquet(f"{run_dir}/parsed").select("id", "rank", "neighbors")
 
 
+def read_hits_lines(spark: SparkSession, lines: DataFrame) -> DataFrame:
+    """Typed rows ``(id, score, neighbors)`` of saved HITS state in ``lines(line)``.
+
+    Lines saved before the first round have no score and get 1, the score that
+    HITS starts from.  Bad lines go, unchanged, to a quarantine table.
+    """
+    parsed, bad = T.parse_state_lines(lines, layout="hits")
+    bad.write.parquet(f"{new_run_dir(spark, 'read_hits_text')}/quarantine")
+    return parsed.select("id", F.coalesce("score", F.lit(1.0)).alias("score"), "neighbors")
+
+
 def hits_from_text(spark: SparkSession, tables: str) -> DataFrame:
     """Ten unnormalised HITS rounds on the saved text graph, from 1 everywhere."""
     run_dir = new_run_dir(spark, "hits_from_text")

@@ -37,53 +37,31 @@ def parse_keyed_lines(lines: DataFrame, value: str, col: str = "line") -> tuple[
     return staged.where("doc_id is not null").select("doc_id", value), staged.where("doc_id is null").select(F.col("_line").alias(col))
 
 
-def read_crawl(spark: SparkSession, path: str) -> DataFrame:
-    """``(doc_id, payload)`` from crawl text files; blank lines are skipped."""
-    lines = spark.read.text(path).filter(F.col("value") != "")
-    pos = F.instr(F.col("value"), "\t")
-    return lines.select(
-        F.col("value").substr(F.lit(1), pos - 1).try_cast("long").alias("doc_id"),
-        F.col("value").substr(pos + 1, F.length("value")).alias("payload"),
-    ).filter(F.col("doc_id").isNotNull())
-
-
-def read_url_table(spark: SparkSession, path: str) -> DataFrame:
-    """``(id, url)`` from ``id TAB url`` lines, split at the first tab.
-
-    Blank lines are skipped, and a repeated id keeps its greatest URL, as
-    tables have no row order.
+def parse_state_lines(lines: DataFrame, col: str = "line", layout: str = "rank") -> tuple[DataFrame, DataFrame]:
+    """Parse adjacency lines and saved link rank or HITS state.
+
+    Returns ``(parsed, bad)``: ``parsed(id, score, neighbors)`` with one row per
+    id, and the bad lines unchanged.  A line has 2 fields (id, neighbours) or 3,
+    with the score before the neighbours (``layout="rank"``) or behind them
+    (``"hits"``).  It is valid with a decimal id within 64 bits, a finite
+    decimal score, and ``HANG`` or space-separated decimal ids as neighbours
+    (empty tokens skipped).  A two-field line has no score.  When valid lines
+    share an id, the greatest line wins.  Spaces, tabs and carriage returns at
+    the end of ``"rank"`` lines are ignored.
     """
-    lines = spark.read.text(path).filter(F.col("value") != "")
-    pos = F.instr(F.col("value"), "\t")
-    rows = lines.filter(pos > 0).select(
-        F.col("value").substr(F.lit(1), pos - 1).try_cast("long").alias("id"),
-        F.col("value").substr(pos + 1, F.length("value")).alias("url"),
-    )
-    return rows.filter(F.col("id").isNotNull()).groupBy("id").agg(F.max("url").alias("url"))
-
-
-def parse_graph_lines(lines: DataFrame, col: str = "line") -> tuple[DataFrame, DataFrame]:
-    """Parse adjacency or link rank-state text lines.
-
-    Returns ``(parsed, bad)``: ``parsed(id, rank, neighbors)`` with one row per
-    id, and the bad lines unchanged.  A line is stripped of trailing spaces,
-    tabs and carriage returns and split on tabs; it is valid with 2 fields
-    (id, neighbours) or 3 (id, rank, neighbours), a decimal id within 64 bits,
-    a finite decimal rank, and ``HANG`` or space-separated decimal ids as
-    neighbours (empty tokens skipped).  When valid lines share an id, the
-    greatest stripped line wins.
-    """
-    stripped = F.regexp_replace(F.col("_line"), r"[ \t\r]+$", "")
-    fields = F.split(F.col("_stripped"), "\t")
+    if layout not in ("rank", "hits"):
+        raise ValueError(f"unknown layout {layout!r}")
+    text = F.regexp_replace(F.col("_line"), r"[ \t\r]+$", "") if layout == "rank" else F.col("_line")
+    fields = F.split(F.col("_text"), "\t")
     nfields = F.size(F.col("_fields"))
     id_text = F.col("_fields")[0]
-    rank_text = F.when(nfields == 3, F.col("_fields")[1])
-    list_text = F.element_at(F.col("_fields"), -1)
+    score_text = F.when(nfields == 3, F.col("_fields")[1 if layout == "rank" else 2])
+    list_text = F.rtrim(F.element_at(F.col("_fields"), -1) if layout == "rank" else F.get(F.col("_fields"), 1))
     tokens = F.filter(F.split(list_text, " "), lambda t: t != "")
-    rank_value = rank_text.try_cast("double")
+    score_value = score_text.try_cast("double")
     staged = (
         lines.select(F.col(col).alias("_line"))
-        .withColumn("_stripped", stripped)
+        .withColumn("_text", text)
         .withColumn("_fields", fields)
         .withColumn("_tokens", F.when(list_text == EMPTY_LIST, F.array().cast("array<string>")).otherwise(tokens))
     )
@@ -94,7 +72,7 @@ def parse_graph_lines(lines: DataFrame, col: str = "line") -> tuple[DataFrame, D
         & id_text.try_cast("long").isNotNull()
         & F.when(
             nfields == 3,
-            rank_text.rlike(_DECIMAL) & ~F.isnan(rank_value) & (F.abs(rank_value) < F.lit(float("inf"))),
+            score_text.rlike(_DECIMAL) & ~F.isnan(score_value) & (F.abs(score_value) < F.lit(float("inf"))),
         ).otherwise(F.lit(True))
         & ((list_text == EMPTY_LIST) | ((F.size(F.col("_tokens")) > 0) & ids_ok))
     )
@@ -102,16 +80,19 @@ def parse_graph_lines(lines: DataFrame, col: str = "line") -> tuple[DataFrame, D
     good = staged.filter(F.col("_valid")).select(
         id_text.cast("long").alias("id"),
         F.struct(
-            F.col("_stripped").alias("line"),
-            rank_value.alias("rank"),
+            F.col("_text").alias("line"),
+            score_value.alias("score"),
             F.transform(F.col("_tokens"), lambda t: t.cast("long")).alias("neighbors"),
         ).alias("_row"),
     )
-    parsed = good.groupBy("id").agg(F.max("_row").alias("_row")).select(
-        "id", F.col("_row.rank").alias("rank"), F.col("_row.neighbors").alias("neighbors")
-    )
-    bad = staged.filter(~F.col("_valid")).select(F.col("_line").alias(col))
-    return parsed, bad
+    parsed = good.groupBy("id").agg(F.max("_row").alias("_row")).select("id", "_row.score", "_row.neighbors")
+    return parsed, staged.filter(~F.col("_valid")).select(F.col("_line").alias(col))
+
+
+def parse_graph_lines(lines: DataFrame, col: str = "line") -> tuple[DataFrame, DataFrame]:
+    """``(id, rank, neighbors)`` of adjacency or link rank state lines, and the bad ones."""
+    parsed, bad = parse_state_lines(lines, col)
+    return parsed.withColumnRenamed("score", "rank"), bad
 
 
 def parsed_graph_edges(parsed: DataFrame) -> DataFrame:
@@ -128,26 +109,10 @@ def read_adjacency(spark: SparkSession, path: str) -> tuple[DataFrame, DataFrame
     return parsed_graph_edges(parsed), bad
 
 
-def read_scores(spark: SparkSession, path: str, layout: str = "rank", initial: float | None = None) -> DataFrame:
-    """``(id, score, neighbors)`` of saved link rank or HITS state.
-
-    ``layout="rank"`` reads ``id TAB rank TAB list``; ``"hits"`` reads
-    ``id TAB list TAB score``.  A two-field line takes ``initial`` as score.
-    """
-    lines = spark.read.text(path).select(F.regexp_replace("value", r"[\r]+$", "").alias("v")).filter(F.col("v") != "")
-    fields = F.split(F.col("v"), "\t")
-    if layout == "rank":
-        score_text, list_text = fields[1], F.trim(F.element_at(fields, -1))
-    elif layout == "hits":
-        score_text, list_text = fields[2], F.trim(fields[1])
-    else:
-        raise ValueError(f"unknown layout {layout!r}")
-    tokens = F.filter(F.split(list_text, " "), lambda t: t != "")
-    neighbors = F.when(list_text == EMPTY_LIST, F.array().cast("array<long>")).otherwise(
-        F.transform(tokens, lambda t: t.try_cast("long"))
-    )
-    score = F.when(F.size(fields) == 2, F.lit(initial).cast("double")).otherwise(score_text.try_cast("double"))
-    return lines.select(fields[0].try_cast("long").alias("id"), score.alias("score"), neighbors.alias("neighbors"))
+def read_scores(spark: SparkSession, path: str, layout: str = "rank") -> tuple[DataFrame, DataFrame]:
+    """``(id, score, neighbors)`` of a folder of saved link rank or HITS state, and
+    its bad lines."""
+    return parse_state_lines(spark.read.text(path).withColumnRenamed("value", "line"), "line", layout)
 
 
 def url_table_lines(table: DataFrame) -> DataFrame:

@@ -172,7 +172,8 @@ def stream_link_extraction(spark: SparkSession, tables: str, run_dir: str | None
     )
     sink = links.unionByName(quarantine).writeStream.format("parquet").outputMode("append")
     _run(sink.partitionBy("kind").option("path", out), f"{run_dir}/_checkpoint")
-    links = spark.read.parquet(out).filter(F.col("kind") == "link")
+    written = "doc_id long, fetched_at timestamp, src_url string, dst_url string, payload string, reason string, kind string"
+    links = spark.read.schema(written).parquet(out).filter(F.col("kind") == "link")
     return links.select("doc_id", "fetched_at", "src_url", "dst_url").distinct()
 
 

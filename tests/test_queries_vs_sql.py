@@ -16,7 +16,7 @@ for module in (crawl_jobs, graph_jobs, maintenance_jobs, text_jobs, crawl_stream
         if hasattr(module, name):
             JOBS[name] = getattr(module, name)
 
-# The ranking jobs iterate ten times; the small tables keep them quick.
+# The ranking jobs iterate ten times, so they run once, on the harder tables.
 SLOW = {"hits_job", "hits_max_normalized", "hits_restart", "hits_site_subgraph", "top_authority_urls",
         "top_hub_urls", "link_rank_job", "rank_change_report", "write_score_snapshots",
         "link_rank_dropping_isolated", "hits_from_text"}
@@ -26,11 +26,8 @@ def test_every_sql_has_a_job():
     assert set(oracle_queries()) == set(JOBS)
 
 
-@pytest.mark.parametrize("folder", ["sf0.001", "odd"])
-@pytest.mark.parametrize("name", sorted(oracle_queries()))
+@pytest.mark.parametrize("name, folder", [(n, f) for n in sorted(oracle_queries()) for f in ("sf0.001", "odd") if f == "odd" or n not in SLOW])
 def test_job_matches_sql(spark, name, folder):
-    if folder == "odd" and name in SLOW:
-        pytest.skip("ranking jobs are checked on sf0.001")
     tables = tables_dir(folder)
     rows = [tuple(r) for r in JOBS[name](spark, tables).collect()]
     _, expected = duckdb_rows(oracle_queries()[name], tables)

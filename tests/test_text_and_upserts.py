@@ -7,8 +7,10 @@ import tempfile
 
 from pyspark.sql import functions as F
 
+from linkrank.context import current_lines, current_table
 from linkrank.operators import graph as G
 from linkrank.operators import upserts as U
+from linkrank.plans import graph_jobs, text_jobs
 from linkrank.sources import text as T
 
 # Made-up graph text lines, valid and broken.
@@ -49,7 +51,8 @@ def test_url_table_round_trip(spark):
     table = spark.createDataFrame([(0, "http://a.test/x\ty"), (5, "http://b.test/?q=1")], "id long, url string")
     path = os.path.join(tempfile.mkdtemp(prefix="linkrank-text-"), "urls")
     T.write_url_table(table, path)
-    assert sorted(tuple(r) for r in T.read_url_table(spark, path).collect()) == sorted(tuple(r) for r in table.collect())
+    lines = [r.value.split("\t", 1) for r in spark.read.text(path).collect()]
+    assert sorted((int(i), url) for i, url in lines) == sorted(tuple(r) for r in table.collect())
 
 
 def _fetches(spark, rows):
@@ -90,28 +93,46 @@ def test_merge_out_links_replaces_recrawled_pages(spark):
     assert got == [(1, 2), (1, 2), (2, 3), (2, 3), (4, -1)]
 
 
-def test_crawl_text_lines_read_back(spark):
-    path = os.path.join(tempfile.mkdtemp(prefix="linkrank-text-"), "crawl")
-    # Made-up crawl lines: two good ones, a blank line and one without an id.
-    lines = spark.createDataFrame([("7\teJwDAAAAAAE=",), ("8\tabc",), ("",), ("x\tabc",)], "line string")
-    T.write_lines(lines, path)
-    got = sorted(tuple(r) for r in T.read_crawl(spark, path).collect())
-    assert got == [(7, "eJwDAAAAAAE="), (8, "abc")]
-
-
 def test_score_files_round_trip(spark):
     edges = spark.createDataFrame([(1, 2), (1, 3), (2, 3), (3, None)], "src long, dst long")
     scores = spark.createDataFrame([(1, 0.25), (2, 0.5), (3, 0.25)], "id long, rank double")
     folder = tempfile.mkdtemp(prefix="linkrank-text-")
-    T.write_scores(scores, edges, f"{folder}/rank", "rank", "rank")
-    T.write_scores(scores, edges, f"{folder}/hits", "hits", "rank")
     for layout in ("rank", "hits"):
-        back = sorted((r.id, r.score, tuple(r.neighbors)) for r in T.read_scores(spark, f"{folder}/{layout}", layout).collect())
-        assert back == [(1, 0.25, (2, 3)), (2, 0.5, (3,)), (3, 0.25, ())]
-    two_field = os.path.join(folder, "fresh")
-    T.write_adjacency(edges, two_field)
-    fresh = sorted((r.id, r.score) for r in T.read_scores(spark, two_field, "rank", initial=1 / 3).collect())
-    assert fresh == [(1, 1 / 3), (2, 1 / 3), (3, 1 / 3)]
+        T.write_scores(scores, edges, f"{folder}/{layout}", layout, "rank")
+        back, bad = T.read_scores(spark, f"{folder}/{layout}", layout)
+        assert sorted((r.id, r.score, tuple(r.neighbors)) for r in back.collect()) == [(1, 0.25, (2, 3)), (2, 0.5, (3,)), (3, 0.25, ())]
+        assert bad.isEmpty()
+    T.write_adjacency(edges, f"{folder}/fresh")
+    fresh, _ = T.read_scores(spark, f"{folder}/fresh")
+    assert sorted((r.id, r.score) for r in fresh.collect()) == [(1, None), (2, None), (3, None)]
+
+
+def test_saved_hits_lines_go_on_or_to_quarantine(spark):
+    # Made-up lines, good ones first.
+    good = ["1\t2 3 \t0.5", "2\tHANG", "3\t1\t2", "3\t1\t10", "4\tHANG\t1e3"]
+    bad = ["5\t1\tNaN", "6\t1 x\t1", "", "7", "8\t1\t1\t1", "9\t1\t2\r", "x\t1\t1", "10\t\t1", "99999999999999999999\t1\t1"]
+    lines = spark.createDataFrame([(x,) for x in good + bad], "line string")
+    found = {r.id: (r.score, r.neighbors) for r in text_jobs.read_hits_lines(spark, lines).collect()}
+    assert found == {1: (0.5, [2, 3]), 2: (1.0, []), 3: (2.0, [1]), 4: (1000.0, [])}
+    assert sorted(r.line for r in current_table(spark, "read_hits_text", "quarantine").collect()) == sorted(bad)
+
+
+def test_exports_are_found_under_a_stable_name(spark, tmp_path):
+    jobs = [(text_jobs.write_adjacency_text, "adjacency_text", "graph"), (text_jobs.write_reverse_adjacency_text, "reverse_adjacency_text", "graph")]
+    for turn, rows in enumerate(([(1, 2), (2, None)], [(1, 3), (3, 1)], [])):
+        tables = f"{tmp_path}/{turn}"
+        spark.createDataFrame(rows, "src long, dst long").write.parquet(f"{tables}/link_edges.parquet")
+        spark.createDataFrame([(i, f"http://a.test/{i}") for i, _ in rows], "id long, url string").write.parquet(f"{tables}/url_dictionary.parquet")
+        for job, name, table in [*jobs, (text_jobs.write_url_dictionary_text, "dictionary_text", "urls")]:
+            written = sorted(r.line for r in job(spark, tables).collect())
+            assert sorted(r.line for r in current_lines(spark, name, table).collect()) == written and len(written) == len(set(written)) >= len(rows)
+        snapshots = graph_jobs.write_score_snapshots(spark, tables).collect()
+        if rows:
+            third = sorted((r.id, r["rank"]) for r in snapshots if r.iteration == 3)
+            assert sorted((r.id, r["rank"]) for r in current_table(spark, "link_rank_snapshots", "iteration=3").collect()) == third
+            assert {r.iteration for r in snapshots} == set(range(1, 11))
+        else:
+            assert snapshots == []
 
 
 def test_drop_invalid_urls_and_missing_page_urls(spark):

@@ -30,6 +30,7 @@ HREF_CASES = [
     ("", "http://a.test/p"),
     ("/%zz", None),
     ("http://a_b.test/x", None),
+    ("//[::1]/x", None),
     ("/a/b/.", "http://a.test/a/b/"),
     ("/a/b/../", "http://a.test/a/"),
     ("/./", "http://a.test/"),
@@ -45,6 +46,13 @@ PAGE_CASES = [
     ("  \t", None),
     ("/", None),
     ("http://a.test/x\r", None),
+    ("http://[::1]/x", None),
+    ("http://[::1]:80", None),
+    ("http://1.2.3.4/[", None),
+    ("http://1.2.3.4/x", "http://1.2.3.4/x"),
+    ("www.http://www.a.test/www.", "http://a.test"),
+    ("ht tp://a.test/\tb\n//c/", "http://a.test/b/c"),
+    ("https://a.test?u=https://b.test//", "http://a.test?u=http://b.test/"),
 ]
 
 
@@ -60,33 +68,21 @@ def test_page_urls_canonical(spark):
     assert [(r.url, r.got) for r in got] == [(r.url, r.want) for r in got]
 
 
-def _jvm_canonical(uri_class, url: str):
-    url = url.replace(" ", "").replace("\t", "").replace("\n", "")
-    if url == "":
-        return None
-    if url.startswith("www."):
-        url = url.replace("www.", "")
-    url = url.replace("https://", "http://")
-    if url.endswith("/"):
-        url = url[:-1]
-    try:
-        uri = uri_class(url)
-    except Exception:
-        return None
-    uri = uri.normalize()
-    if uri.getHost() is None:
-        return None
-    return str(uri.toString()).lower()
-
-
 @pytest.mark.parametrize("seed", [1, 2])
-def test_canonical_url_matches_java_uri(spark, seed):
+def test_parsing_and_path_steps_match_java_uri(spark, seed):
     rng = random.Random(seed)
-    pieces = ["/", "//", ".", "..", "a", "B", "?", "#", ":", "%2F", "%zz", "_", " ", "www.", "https://", "é", "-", "80", "@"]
-    prefixes = ["http://a.test", "https://www.b.test:0080", "", "http://x_y.test", "//c.test", "www.d.test", "http://e.test:"]
-    cases = [rng.choice(prefixes) + "".join(rng.choice(pieces) for _ in range(rng.randint(0, 9))) for _ in range(1500)]
-    df = spark.createDataFrame([(c,) for c in cases], "url string")
-    got = {r.url: r.c for r in df.select("url", canonical_url("url").alias("c")).collect()}
-    uri_class = spark.sparkContext._jvm.java.net.URI
-    wrong = [(c, got[c], _jvm_canonical(uri_class, c)) for c in cases if got[c] != _jvm_canonical(uri_class, c)]
-    assert wrong == []
+    pieces = ["/", "//", ".", "..", "a", "B", "?", "#", ":", "%2F", "%zz", "_", "é", "-", "80", "@"]
+    prefixes = ["http://a.test", "http://b.test:0080", "", "http://x_y.test", "//c.test", "http://e.test:"]
+    # Texts that the other rules leave alone.
+    cases = {rng.choice(prefixes) + "".join(rng.choice(pieces) for _ in range(rng.randint(0, 9))) + "z" for _ in range(1500)}
+    found = spark.createDataFrame([(c,) for c in cases], "url string").select("url", canonical_url("url").alias("c")).collect()
+    jvm = spark.sparkContext._jvm
+
+    def parsed(text):
+        try:
+            uri = jvm.java.net.URI(text)
+        except Exception:
+            return None
+        return uri.normalize().toString().lower() if uri.getHost() else None
+
+    assert [(r.url, r.c) for r in found] == [(r.url, parsed(r.url)) for r in found]
