@@ -18,7 +18,7 @@ def _escaped(text: Column) -> Column:
     return F.regexp_replace(text, r"<(\\*)\|", r"<$1\\|")
 
 
-def speaker_perspectives(turns: DataFrame, context: tuple[str, ...] = ("system",), part_turns: int = TURNS) -> DataFrame:
+def speaker_perspectives(turns: DataFrame, context: tuple[str, ...] = ("system",), part_turns: int = TURNS, silent: bool = True) -> DataFrame:
     """Render each conversation from the perspective of each speaker.
 
     ``turns`` has ``conv_id``, ``turn``, ``role`` (the speaker) and ``text``.
@@ -29,8 +29,10 @@ def speaker_perspectives(turns: DataFrame, context: tuple[str, ...] = ("system",
     of ``turns``.
 
     Long conversations continue in further parts of ``part_turns`` turn
-    numbers each, so no row grows without bound.  Turns without a number come
-    last, in a part of their own (-1).  Repeated rows count once; turns of equal
+    numbers each, so no row grows without bound.  Every part begins with the
+    opening context: what ``context`` speakers say in the first part before
+    anyone else speaks.  Turns without a number come last, in a part of their
+    own (-1).  With ``silent=False``, parts in which the speaker says nothing are left out.  Repeated rows count once; turns of equal
     number go by speaker and text.  A null speaker is called ``unknown``, a
     null text is empty, and rows without ``conv_id`` are left out.
     """
@@ -40,6 +42,12 @@ def speaker_perspectives(turns: DataFrame, context: tuple[str, ...] = ("system",
         .distinct()
         .withColumn("part", F.coalesce(F.floor(F.col("turn") / part_turns), F.lit(-1)).cast("long"))
     )
+    setting = F.col("role").isin(*context)
+    begins = said.where("turn is not null").groupBy("conv_id").agg(F.min("part").alias("first_part"), F.min(F.when(~setting, F.col("turn"))).alias("first_word"))
+    opening = (
+        said.where(setting).join(begins, "conv_id").where("part = first_part and (first_word is null or turn < first_word)")
+        .groupBy("conv_id", "first_part").agg(F.array_sort(F.collect_list(F.struct("turn", "role", "text"))).alias("opening"))
+    )
     speakers = said.where(~F.col("role").isin(*context)).select("conv_id", F.col("role").alias("speaker")).distinct()
     parts = said.groupBy("conv_id", "part").agg(F.array_sort(F.collect_list(F.struct("turn", "role", "text"))).alias("said"))
 
@@ -56,8 +64,9 @@ def speaker_perspectives(turns: DataFrame, context: tuple[str, ...] = ("system",
         span = F.array(F.struct(start.alias("start"), F.length(turn["body"]).alias("length")))
         return F.struct((start + F.length(turn["body"])).alias("at"), F.when(turn["own"], F.concat(done["mask"], span)).otherwise(done["mask"]).alias("mask"))
 
-    return (
-        parts.join(speakers, "conv_id")
+    again = F.when(F.col("part") != F.col("first_part"), F.concat("opening", "said")).otherwise(F.col("said"))
+    rows = (
+        parts.join(opening, "conv_id", "left").withColumn("said", again).join(speakers, "conv_id")
         .select("conv_id", "speaker", "part", F.transform("said", rendered).alias("said"))
         .select(
             "conv_id", "speaker", "part",
@@ -66,3 +75,4 @@ def speaker_perspectives(turns: DataFrame, context: tuple[str, ...] = ("system",
             F.size("said").alias("turns"),
         )
     )
+    return rows if silent else rows.where(F.size("mask") > 0)

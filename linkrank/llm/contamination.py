@@ -13,15 +13,22 @@ from __future__ import annotations
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.types import ArrayType
 
 from linkrank.context import cut_lineage
 
 #: Rows of (id, hash) up to which a checked table is sent to every executor.
-BROADCAST_ROWS = 200_000
+BROADCAST_BYTES = 32 << 20
 
 
 def _small_or_shuffled(table: DataFrame) -> DataFrame:
-    return F.broadcast(table) if table.count() <= BROADCAST_ROWS else table
+    """Broadcast a table of at most ``BROADCAST_BYTES``, at eight bytes for each number
+    and each element of an array."""
+    values = F.lit(0)
+    for column in table.schema:
+        values = values + (F.size(column.name) if isinstance(column.dataType, ArrayType) else F.lit(1))
+    held = table.agg(F.sum(values)).first()[0] or 0
+    return F.broadcast(table) if 8 * held <= BROADCAST_BYTES else table
 
 
 def word_shingles(text: str | Column, size: int = 5) -> Column:

@@ -8,8 +8,6 @@ gives the matches.
 
 from __future__ import annotations
 
-from collections import Counter
-
 import numpy as np
 import pyarrow as pa
 from pyspark.sql import Column, DataFrame, Window
@@ -20,7 +18,7 @@ from linkrank.llm.words import bound_batches, kept_in_worker
 
 UNKNOWN = "und"
 SEGMENT = 512
-BATCH_CHARS = 1 << 19
+BATCH_CHARS = 1 << 21
 
 #: The score is the winner's probability if this many characters had to decide.
 SCORED_CHARS = 20
@@ -41,9 +39,8 @@ def _normal(text: str) -> np.ndarray:
     return points[letter | np.concatenate([[True], letter[:-1]])]
 
 
-def suffix_automaton(symbols: list[int], alphabet: int) -> np.ndarray:
-    """Transitions of the suffix automaton of ``symbols``: row 0 is the start,
-    and a 0 says that the sample has no such continuation."""
+def suffix_automaton(symbols: list[int]) -> list[dict[int, int]]:
+    """Transitions of the suffix automaton of ``symbols``, by state; 0 is the start."""
     steps: list[dict[int, int]] = [{}]
     link, length = [-1], [0]
     last = 0
@@ -70,34 +67,70 @@ def suffix_automaton(symbols: list[int], alphabet: int) -> np.ndarray:
         while at >= 0 and steps[at].get(symbol) == target:
             steps[at][symbol] = copy
             at = link[at]
-    table = np.zeros((len(steps), alphabet), np.int32)
-    for state, known in enumerate(steps):
-        table[state, list(known)] = list(known.values())
-    return table
+    return steps
+
+
+class Transitions:
+    """Transitions of an automaton in one flat hash table, so that their number counts
+    and not that of states times letters."""
+
+    def __init__(self, steps: list[dict[int, int]]):
+        """Symbols are numbers from 1 to 2**31 - 1."""
+        sizes = np.fromiter(map(len, steps), np.int64, len(steps))
+        keys = np.repeat(np.arange(len(steps)), sizes) << 31 | np.fromiter((s for known in steps for s in known), np.int64, sizes.sum())
+        to = np.fromiter((t for known in steps for t in known.values()), np.int64, sizes.sum())
+        bits = len(keys).bit_length() + 2
+        self.shift = np.uint64(64 - bits)
+        # A key that finds its slot taken goes to the next free one behind it.
+        self.keys = np.full((1 << bits) + len(keys) + 1, -1, np.int64)
+        self.to = np.zeros(len(self.keys), np.int32)
+        slot = self._slot(keys)
+        while len(keys):
+            free = self.keys[slot] < 0
+            self.keys[slot[free]] = keys[free]
+            placed = self.keys[slot] == keys
+            self.to[slot[placed]] = to[placed]
+            keys, to, slot = keys[~placed], to[~placed], slot[~placed] + 1
+
+    def _slot(self, keys: np.ndarray) -> np.ndarray:
+        return ((keys.view(np.uint64) * np.uint64(0x9E3779B97F4A7C15)) >> self.shift).view(np.int64)
+
+    def after(self, states: np.ndarray, symbols: np.ndarray) -> np.ndarray:
+        """The next state for each state and symbol, or 0 if there is none."""
+        keys = states << 31 | symbols
+        slot = self._slot(keys)
+        held = self.keys[slot]
+        out = np.where(held == keys, self.to[slot], 0)
+        open_ = np.flatnonzero((held != keys) & (held >= 0))
+        while len(open_):
+            slot[open_] += 1
+            held = self.keys[slot[open_]]
+            found = held == keys[open_]
+            out[open_[found]] = self.to[slot[open_[found]]]
+            open_ = open_[~found & (held >= 0)]
+        return out
 
 
 class CrossParser:
     """Phrase counts of texts under the samples of several languages."""
 
-    def __init__(self, samples: dict[str, str], symbols: int = 63):
+    def __init__(self, samples: dict[str, str]):
         normal = {language: _normal(text) for language, text in sorted(samples.items())}
-        seen = Counter()
-        for points in normal.values():
-            seen.update(points.tolist())
-        self.classes = np.zeros(0x110000, np.uint8)  # 0: in no sample
-        for i, (point, _) in enumerate(sorted(seen.items(), key=lambda x: (-x[1], x[0]))[:symbols]):
-            self.classes[point] = i + 1
+        letters = np.unique(np.concatenate([np.zeros(0, np.uint32), *normal.values()]))
+        self.classes = np.zeros(0x110000, np.int32)  # 0: in no sample
+        self.classes[letters] = np.arange(1, len(letters) + 1)
         self.languages = list(normal)
-        self.tables = [suffix_automaton(self.classes[p].tolist(), symbols + 1) for p in normal.values()]
-        for table in self.tables:
-            table[:, 0] = 0
+        self.tables = [Transitions(suffix_automaton(self.classes[p].tolist())) for p in normal.values()]
+        every = np.arange(len(letters) + 1)
+        self.begins = [table.after(np.zeros(len(every), np.int64), every) for table in self.tables]
         self.bits = np.array([np.log2(len(p) + 1) for p in normal.values()])
 
     def phrases(self, texts: list[np.ndarray]) -> np.ndarray:
         """Number of phrases of each text (rows) in each language (columns).
 
         All segments of :data:`SEGMENT` characters advance together, so a
-        phrase also ends where a segment does.
+        phrase also ends where a segment does.  A letter that the sample of a
+        language lacks counts as two phrases, one that it has as one at most.
         """
         codes = self.classes[np.concatenate(texts)]
         sizes = np.array([len(t) for t in texts])
@@ -110,17 +143,20 @@ class CrossParser:
         owner, start, length = owner[order], start[order], length[order]
         active = np.searchsorted(-length, -np.arange(length[0]), side="left")
         counts = np.zeros((len(texts), len(self.tables)), np.int64)
-        for i, table in enumerate(self.tables):
-            flat, width = table.ravel(), table.shape[1]
-            state, ended = np.zeros(len(owner), np.int64), np.ones(len(owner), np.int64)
+        for i, (table, begin) in enumerate(zip(self.tables, self.begins)):
+            # No step leads on from state -1, so the next letter begins a phrase.
+            state, begun = np.full(len(owner), -1, np.int64), np.zeros(len(owner), np.int64)
             for step, n in enumerate(active):
                 code = codes[start[:n] + step]
-                after = flat[state[:n] * width + code]
+                after = table.after(state[:n], code)
                 stuck = np.flatnonzero(after == 0)
-                after[stuck] = flat[code[stuck]]
-                ended[stuck] += 1
+                after[stuck] = begin[code[stuck]]
+                begun[stuck] += 1
+                missing = stuck[after[stuck] == 0]
+                begun[missing] += 1
+                after[missing] = -1
                 state[:n] = after
-            counts[:, i] = np.bincount(owner, ended, len(texts))
+            counts[:, i] = np.bincount(owner, begun, len(texts))
         return counts
 
     def predict(self, texts: pa.Array) -> list[tuple[str, float]]:
@@ -143,26 +179,21 @@ class CrossParser:
         return out
 
 
-def language_samples(docs: DataFrame, text: str = "text", lang: str = "lang", texts: int = 40, chars: int = 400) -> dict[str, str]:
-    """Sample text of each language in ``docs``: excerpts of ``chars``
-    characters from at most ``texts`` documents a language, picked by a hash
-    of their ``doc_id``.  Rows without a language or text are left out."""
+def language_samples(docs: DataFrame, text: str = "text", lang: str = "lang", texts: int = 20, usual: int = 10_000) -> dict[str, str]:
+    """Sample text of each language in ``docs``: ``texts`` whole documents a
+    language, picked by a hash of their ``doc_id``.  Documents of more than
+    ``usual`` characters are picked last, the shortest first, so that samples stay
+    small.  Rows without a language or text are left out."""
     known = docs.where(F.col(lang).isNotNull() & (F.col(text) != ""))
-    order = F.xxhash64("doc_id")
+    order = Window.partitionBy("language").orderBy("size", "pick", "doc_id")
     picked = (
-        known.select("doc_id", F.col(lang).alias("language"), order.alias("pick"))
-        .withColumn("place", F.row_number().over(Window.partitionBy("language").orderBy("pick", "doc_id")))
-        .where(F.col("place") <= texts)
-    )
-    begin = F.pmod("pick", F.greatest(F.length("text") - chars, F.lit(1))) + 1
-    rows = (
-        known.select("doc_id", F.col(text).alias("text")).join(F.broadcast(picked), "doc_id")
-        .select("language", "pick", F.substring("text", begin, F.lit(chars)).alias("part"))
-        .collect()
+        known.select("doc_id", F.col(lang).alias("language"), F.greatest(F.length(text), F.lit(usual)).alias("size"), F.xxhash64("doc_id").alias("pick"))
+        .withColumn("place", F.row_number().over(order)).where(F.col("place") <= texts)
     )
+    rows = known.select("doc_id", F.col(text).alias("text")).join(F.broadcast(picked), "doc_id").select("language", "pick", "text").collect()
     samples: dict[str, list[str]] = {}
     for row in sorted(rows):
-        samples.setdefault(row["language"], []).append(row["part"])
+        samples.setdefault(row["language"], []).append(row["text"])
     return {language: " ".join(parts) for language, parts in samples.items()}
 
 

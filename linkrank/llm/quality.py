@@ -1,35 +1,38 @@
 """A text quality classifier with subword embeddings.
 
-Every word and every run of three or four bytes has a learned vector, found by
-hash.  A document is the mean of its vectors, and a softmax layer gives the
+Every word, every pair of near words and every run of three or four bytes has a
+learned vector, found by hash.  A document is the mean of its vectors, and a softmax layer gives the
 probability of each label.
 """
 
 from __future__ import annotations
 
+from collections.abc import Iterator
+
 import numpy as np
 import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import DoubleType
 
-from linkrank.llm.words import bound_batches, mix, pieces, split_words
+from linkrank.llm.words import CHUNK_BYTES, bound_batches, mix, pieces, split_words
 
 BUCKETS = 1 << 18
 
-#: Bucket of the mark that a word gets if one of the two words before is the same.
-REPEATED = 0
+#: Words this far apart form pairs, which have vectors as single words do.
+PAIRS = (1, 2)
 
 
 def features(texts: list[bytes | None]) -> tuple[np.ndarray, np.ndarray]:
     """Buckets of all words and byte runs, and the number of the text of each."""
     words = split_words(texts)
     hashes = words.hashes()
-    again = np.zeros(len(hashes), bool)
-    for back in (1, 2):
-        again[back:] |= (hashes[back:] == hashes[:-back]) & (words.text[back:] == words.text[:-back])
-    found = [np.where(again, REPEATED, 1 + hashes % np.uint64(BUCKETS - 1)).astype(np.int64)]
-    owner = [words.text]
+    found, owner = [(hashes % np.uint64(BUCKETS)).astype(np.int64)], [words.text]
+    for apart in PAIRS:
+        near = words.text[apart:] == words.text[:-apart]
+        pair = mix(hashes[apart:][near] + mix(hashes[:-apart][near], apart), apart)
+        found.append((pair % np.uint64(BUCKETS)).astype(np.int64))
+        owner.append(words.text[apart:][near])
     raw = np.frombuffer(words.buffer, np.uint8).astype(np.uint64)
     ends = np.cumsum([len(t or b"") + 1 for t in texts])
     text = np.repeat(np.arange(len(texts)), np.diff(ends, prepend=0))[: len(raw)]
@@ -38,12 +41,12 @@ def features(texts: list[bytes | None]) -> tuple[np.ndarray, np.ndarray]:
         run = run[:-1] | raw[size - 1 :] << np.uint64(8 * size - 8)
         if size > 2 and len(run):
             inside = text[: len(run)] == text[size - 1 :]
-            found.append((1 + mix(run[inside], size) % np.uint64(BUCKETS - 1)).astype(np.int64))
+            found.append((mix(run[inside], size) % np.uint64(BUCKETS)).astype(np.int64))
             owner.append(text[: len(run)][inside])
     return np.concatenate(found), np.concatenate(owner)
 
 
-def train(texts: list[bytes], labels: list[int], size: int = 8, epochs: int = 8, rate: float = 2.0, seed: int = 1) -> tuple[np.ndarray, float]:
+def train(texts: list[bytes], labels: list[int], size: int = 8, epochs: int = 12, rate: float = 3.0, seed: int = 1) -> tuple[np.ndarray, float]:
     """Fit vectors and output layer by stochastic gradient descent.
 
     Returns the model folded into one number for each bucket and a constant:
@@ -75,35 +78,45 @@ def train(texts: list[bytes], labels: list[int], size: int = 8, epochs: int = 8,
     return (vectors @ (output[1] - output[0])).astype(np.float32), float(constant[1] - constant[0])
 
 
-def fit_quality(docs: DataFrame, labels: DataFrame, text: str = "text", label: str = "quality", most: int = 6000, chars: int = 2000) -> tuple[np.ndarray, float]:
-    """Train on labelled documents: excerpts of ``chars`` characters from at
-    most ``most`` of them, picked by a hash of ``doc_id``.  Rows with a label
-    other than 0 and 1 are left out."""
-    order = F.xxhash64("doc_id")
+def fit_quality(docs: DataFrame, labels: DataFrame, text: str = "text", label: str = "quality", most: int = 6000, usual: int = 10_000) -> tuple[np.ndarray, float]:
+    """Train on the whole texts of at most ``most`` labelled documents, picked by a
+    hash of ``doc_id``.  Texts of more than ``usual`` bytes are picked last, the shortest
+    first, so that training stays small.  Rows with a label other than 0 and 1 are left out."""
     known = labels.where(F.col(label).isin(0, 1)).select("doc_id", F.col(label).cast("int").alias("label"))
-    chosen = docs.select("doc_id").join(known, "doc_id").orderBy(order, "doc_id", "label").limit(most)
-    begin = F.pmod(order, F.greatest(F.length("text") - chars, F.lit(1))) + 1
-    rows = (
-        docs.select("doc_id", F.col(text).alias("text")).join(F.broadcast(chosen), "doc_id")
-        .select(order.alias("pick"), "label", F.substring("text", begin, F.lit(chars)).alias("part"))
-        .where("part is not null").collect()
-    )
+    sizes = docs.where(F.col(text).isNotNull()).select("doc_id", F.greatest(F.octet_length(text), F.lit(usual)).alias("size"), F.xxhash64("doc_id").alias("pick"))
+    chosen = sizes.join(known, "doc_id").orderBy("size", "pick", "doc_id", "label").limit(most)
+    rows = docs.select("doc_id", F.col(text).alias("text")).join(F.broadcast(chosen), "doc_id").where("text is not null").select("pick", "label", "text").collect()
     rows.sort()
-    return train([r["part"].encode() for r in rows], [r["label"] for r in rows])
+    return train([r["text"].encode() for r in rows], [r["label"] for r in rows])
+
+
+def _parts(text: bytes) -> Iterator[bytes]:
+    """A text in parts of about ``CHUNK_BYTES``, cut at spaces."""
+    at = 0
+    while at < len(text):
+        end = text.find(b" ", at + CHUNK_BYTES)
+        end = len(text) if end < 0 else end
+        yield text[at:end]
+        at = end
 
 
 def quality_score(text: str | Column, model: tuple[np.ndarray, float]) -> Column:
     """Probability, from 0 to 1, that each whole text has label 1.  A null or
-    empty text gets what the model says without evidence."""
+    empty text gets what the model says without evidence.  Texts of many megabytes are
+    read in parts, without the pairs and runs across their few borders."""
     bound_batches()
     weights, constant = model
 
     def score(texts: pa.Array) -> pa.Array:
         out = [np.zeros(0)]
         for _, run in pieces(texts):
-            ids, owner = features(run)
-            count = np.bincount(owner, minlength=len(run))
-            odds = np.bincount(owner, weights[ids], len(run)) / np.maximum(count, 1) + constant
+            count, total = np.zeros(len(run)), np.zeros(len(run))
+            # A long text is a run of its own.
+            for part in [run] if len(run) > 1 else ([p] for p in _parts(run[0] or b"")):
+                ids, owner = features(part)
+                count += np.bincount(owner, minlength=len(run))
+                total += np.bincount(owner, weights[ids], len(run))
+            odds = total / np.maximum(count, 1) + constant
             out.append(1 / (1 + np.exp(-np.clip(odds, -500, 500))))
         return pa.array(np.concatenate(out))
 
