@@ -97,6 +97,28 @@ def current_lines(spark: SparkSession, job: str, table: str) -> DataFrame:
     return spark.read.text(current_path(spark, job, table)).withColumnRenamed("value", "line")
 
 
+def input_versions(spark: SparkSession, *paths: str) -> tuple[str, ...]:
+    """The paths with size and time of change, so that changed inputs are told apart."""
+    found = []
+    for path in paths:
+        hadoop_path = spark.sparkContext._jvm.org.apache.hadoop.fs.Path(path)
+        fs = hadoop_path.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
+        found.append(f"{path} {fs.getContentSummary(hadoop_path).getLength()} {fs.getFileStatus(hadoop_path).getModificationTime()}")
+    return tuple(found)
+
+
+def resumed_run_dir(spark: SparkSession, job: str, last: str, *inputs: str) -> str:
+    """The folder of the newest run of ``job`` over ``inputs`` if it stopped before its
+    ``last`` table, else a fresh one.  Runs over equal inputs must follow each other."""
+    pattern = spark.sparkContext._jvm.org.apache.hadoop.fs.Path(f"{output_root(spark)}/{job}/run-*/{RunFolder.mark(inputs)}")
+    found = pattern.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()).globStatus(pattern) or []
+    if found:
+        newest = max(str(status.getPath().getParent()) for status in found)
+        if RunFolder(spark, newest, *inputs).done(last) is None:
+            return newest
+    return new_run_dir(spark, job)
+
+
 class RunFolder:
     """The output folder of one job run, which a rerun can resume.
 
@@ -113,12 +135,17 @@ class RunFolder:
         jvm = spark.sparkContext._jvm
         self._path_class = jvm.org.apache.hadoop.fs.Path
         self._fs = self._path_class(self.path).getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
-        mark = f"_inputs-{sha256(repr(inputs).encode()).hexdigest()[:16]}"
+        mark = self.mark(inputs)
         marks = self._fs.globStatus(self._path_class(f"{self.path}/_inputs-*")) or []
         if any(status.getPath().getName() != mark for status in marks):
             raise ValueError(f"{self.path} holds a run over other inputs than {inputs}")
         self._fs.mkdirs(self._path_class(f"{self.path}/{mark}"))
 
+    @staticmethod
+    def mark(inputs: tuple[str, ...]) -> str:
+        """Name of the empty folder that says which inputs a run has."""
+        return f"_inputs-{sha256(repr(inputs).encode()).hexdigest()[:16]}"
+
     def _complete(self, path: str) -> bool:
         return bool(self._fs.exists(self._path_class(f"{path}/_SUCCESS")))
 

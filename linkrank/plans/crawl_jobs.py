@@ -12,7 +12,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from linkrank.context import RunFolder, cut_lineage, new_run_dir
+from linkrank.context import RunFolder, cut_lineage, input_versions, new_run_dir, resumed_run_dir
 from linkrank.functions.codec import decode_payload
 from linkrank.functions.links import captured_href_sql, is_mail_link_sql, link_matches_sql, link_texts_sql, plain_text_sql
 from linkrank.functions.urls import href_reason, let_sql, page_url_reason, resolve_href_sql, url_host_text
@@ -171,11 +171,12 @@ def crawl_to_rankings(
 
     Writes the quarantine, links, dictionary, site graph, forward and reverse
     lists, a snapshot per link rank iteration and HITS round, and the three top
-    lists under one run folder.  Given the ``run_dir`` of a stopped run, it
-    reuses every complete table and resumes both rankings from their last
-    complete snapshot.
+    lists under one run folder.  A run that follows a stopped one over the same
+    inputs reuses every complete table and resumes both rankings from their last
+    complete snapshot; so does one that gets the stopped run's ``run_dir``.
     """
-    run = RunFolder(spark, run_dir or new_run_dir(spark, "crawl_to_rankings"), tables, site)
+    inputs = (site, str(k), *input_versions(spark, *(f"{tables.rstrip('/')}/{name}.parquet" for name in ("crawl_dump", "doc_urls"))))
+    run = RunFolder(spark, run_dir or resumed_run_dir(spark, "crawl_to_rankings", "top_lists", *inputs), *inputs)
     edges, dictionary = _build_graph(spark, tables, site, run)
     run.write("forward", G.adjacency_lists(edges))
     run.write("reverse", G.reverse_graph(edges))
