@@ -30,6 +30,9 @@ SEED_WORDS = 6
 #: Suffixes that begin alike and are sorted in one task.
 SORTED_TOGETHER = 10_000
 
+#: Bits of the map that keeps most suffixes without a match out of the shuffle.
+MAP_BITS = 1 << 26
+
 _LENGTHS = StructType().add("left", "integer").add("right", "integer")
 
 
@@ -47,9 +50,41 @@ def _selected(values: np.ndarray) -> np.ndarray:
     return np.flatnonzero(high == values)
 
 
-def _suffixes(begin_words: int):
+def _key_map(keys: DataFrame) -> np.ndarray:
+    """A bit for each remainder of ``key`` by ``MAP_BITS`` that occurs: at most
+    ``MAP_BITS`` / 8 bytes, however many keys there are."""
+    bit = F.pmod("key", F.lit(MAP_BITS)) + 1
+    parts = keys.groupBy(F.bitmap_bucket_number(bit).alias("part")).agg(F.bitmap_construct_agg(F.bitmap_bit_position(bit)).alias("bits")).collect()
+    found = np.zeros((MAP_BITS // 2**15, 2**12), np.uint8)
+    for row in parts:
+        found[row["part"] - 1] = np.frombuffer(row["bits"], np.uint8)
+    return found.ravel()
+
+
+def _marked(hashes: np.ndarray, key_map: np.ndarray) -> np.ndarray:
+    """Which hashes have their bit in a map; the others are surely not in its keys."""
+    bit = (hashes % np.uint64(MAP_BITS)).astype(np.int64)
+    return (key_map[bit >> 3] >> (bit & 7)) & 1 == 1
+
+
+def _texts_of(texts: DataFrame, wanted: DataFrame) -> DataFrame:
+    """``texts`` joined with the rows of ``wanted``, by ``doc_id``.  Most texts without
+    such a row are dropped where they are read, before the shuffle."""
+    key = F.xxhash64("doc_id").alias("key")
+    key_map = _key_map(wanted.select(key))
+
+    def keep(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            mask = _marked(batch.column(2).to_numpy().view(np.uint64), key_map)
+            yield batch.filter(pa.array(mask)).select(["doc_id", "text"])
+
+    return texts.select("doc_id", "text", key).mapInArrow(keep, "doc_id long, text binary").join(wanted, "doc_id")
+
+
+def _suffixes(begin_words: int, shared: np.ndarray | None = None):
     """Selected suffixes: the hash of their first words, and ``around``, the
-    hash of all words that a passage with these first words can reach."""
+    hash of all words that a passage with these first words can reach.  With the
+    map ``shared``, those whose key is surely not in it are left out."""
 
     def suffixes(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
@@ -63,6 +98,9 @@ def _suffixes(begin_words: int):
                 first, keys = words.windows(hashes, begin_words)
                 chosen = np.isin(first, _selected(values), assume_unique=True)
                 first, keys = first[chosen], keys[chosen]
+                if shared is not None:
+                    marked = _marked(keys, shared)
+                    first, keys = first[marked], keys[marked]
                 text = words.text[first]
                 low = np.maximum(first - STRETCH + 1, words.first[text])
                 high = np.minimum(first + begin_words + STRETCH - 1, words.first[text + 1])
@@ -152,11 +190,12 @@ def shared_passages(docs: DataFrame, text: str = "text", least: int = 50) -> Dat
     texts = docs.where(F.col("doc_id").isNotNull() & (F.octet_length(text) >= 2 * least - 1)).select(
         F.col("doc_id").cast("long"), F.col(text).cast("binary").alias("text")
     )
-    suffixes = texts.mapInArrow(_suffixes(begin_words), "doc_id long, start long, key long, around long")
+    columns = "doc_id long, start long, key long, around long"
     alike = cut_lineage(
-        suffixes.groupBy("key").agg(F.count("*").alias("n"), F.min("doc_id").alias("first"), F.max("doc_id").alias("last"))
+        texts.mapInArrow(_suffixes(begin_words), columns).select("doc_id", "key").groupBy("key").agg(F.count("*").alias("n"), F.min("doc_id").alias("first"), F.max("doc_id").alias("last"))
         .where("first != last").select("key", "n")
     )
+    suffixes = texts.mapInArrow(_suffixes(begin_words, _key_map(alike)), columns)
     shared = cut_lineage(suffixes.join(alike, "key").select("doc_id", "start", "key", "around", "n"))
     # Two suffixes are simply compared.  Of more, those with equal surroundings
     # share all their passages, so two of them, of different documents if there
@@ -164,12 +203,12 @@ def shared_passages(docs: DataFrame, text: str = "text", least: int = 50) -> Dat
     place = F.struct("doc_id", "start")
     several = shared.where("n > 2")
     mixed = several.groupBy("key").agg(F.min("around").alias("low"), F.max("around").alias("high")).where("low != high").select("key")
-    standing = (
+    standing = cut_lineage(
         several.join(mixed, "key", "left_semi").groupBy("key", "around").agg(F.min(place).alias("a"), F.max(place).alias("b"))
         .select(F.explode(F.array_distinct(F.array("a", "b"))).alias("s")).groupBy("s.doc_id").agg(F.collect_list("s.start").alias("starts"))
     )
     around_them = cut_lineage(
-        texts.join(standing, "doc_id").select("doc_id", "text", "starts").mapInArrow(_passages(least), "doc_id long, start long, key long")
+        _texts_of(texts, standing).select("doc_id", "text", "starts").mapInArrow(_passages(least), "doc_id long, start long, key long")
     )
     # Groups of one document say nothing about others, unless surroundings are equal.
     entries = (
@@ -199,16 +238,16 @@ def shared_passages(docs: DataFrame, text: str = "text", least: int = 50) -> Dat
         .groupBy("doc_id", "other_id", "shift", "run").agg(F.min("start").alias("low"), (F.max("start") + begin_words).alias("high"))
         .withColumn("match", F.xxhash64("doc_id", "other_id", "shift", "run"))
     )
-    asked = matches.select(
+    asked = cut_lineage(matches.select(
         F.explode(F.array(
             F.struct("doc_id", F.struct("match", F.lit(0).alias("side"), "low", "high").alias("ask")),
             F.struct(F.col("other_id").alias("doc_id"), F.struct(
                 "match", F.lit(1).alias("side"), (F.col("low") + F.col("shift")).alias("low"), (F.col("high") + F.col("shift")).alias("high")
             ).alias("ask")),
         )).alias("a")
-    ).groupBy("a.doc_id").agg(F.collect_list("a.ask").alias("asks"))
+    ).groupBy("a.doc_id").agg(F.collect_list("a.ask").alias("asks")))
     around = cut_lineage(
-        texts.join(asked, "doc_id").select("text", "asks")
+        _texts_of(texts, asked).select("text", "asks")
         .mapInArrow(_surroundings, "match long, side int, before binary, behind binary")
     )
     ends = around.where("side = 0").join(
