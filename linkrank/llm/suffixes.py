@@ -3,8 +3,8 @@
 Only suffixes that start at selected words are kept: those whose hash is the
 smallest in some stretch of text, so equal passages select equal words.
 Suffixes that begin alike can still share too little, so they are grouped again
-by all that a passage around their first words can hold.  Each group is sorted,
-neighbours form matches, and each match grows to the left and right as long as
+by all that a passage around their first words can hold.  Each group is put in the
+order of its documents, neighbours form matches, and each match grows to the left and right as long as
 the words agree.
 """
 
