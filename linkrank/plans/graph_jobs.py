@@ -19,6 +19,7 @@ from linkrank.functions.urls import url_host_text
 from linkrank.operators import graph as G
 from linkrank.operators import ranking as R
 from linkrank.operators import structure as S
+from linkrank.operators.communities import communities
 from linkrank.sources.tables import read_table
 
 DEFAULT_SITE = "dailyorbit.test"
@@ -203,6 +204,15 @@ def top_linked_hosts(spark: SparkSession, tables: str, k: int = 30) -> DataFrame
     return R.top_pages(summary, "external_in", k, ("host",)).select("position", "host", "external_in")
 
 
+def host_communities(spark: SparkSession, tables: str) -> DataFrame:
+    """Groups of hosts that link to each other more than chance would have it, each
+    called after its smallest host.  Hosts without links to others stay alone."""
+    hosts = G.vertex_hosts(_edges(spark, tables), read_table(spark, tables, "url_dictionary")).select("host").dropna().distinct()
+    links = _host_edges(spark, tables).where("src_host != dst_host")
+    found = communities(links.select(F.col("src_host").alias("a"), F.col("dst_host").alias("b"), F.col("edges").alias("weight")))
+    return hosts.join(found.withColumnRenamed("name", "host"), "host", "left").select("host", F.coalesce("community", "host").alias("community"))
+
+
 def filter_site(spark: SparkSession, tables: str, site: str = DEFAULT_SITE) -> DataFrame:
     """Dictionary rows whose host contains ``site``."""
     return G.filter_site(read_table(spark, tables, "url_dictionary"), site).select("id", "url")
