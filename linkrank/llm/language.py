@@ -14,7 +14,8 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
-from linkrank.llm.words import bound_batches, kept_in_worker
+from linkrank.context import bound_batches
+from linkrank.llm.words import kept_in_worker
 
 UNKNOWN = "und"
 SEGMENT = 512

@@ -22,8 +22,8 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import ArrayType, BooleanType, LongType, StructType
 
-from linkrank.context import cut_lineage
-from linkrank.llm.words import CHUNK_BYTES, Words, bound_batches, mix, pieces, split_words
+from linkrank.context import bound_batches, cut_lineage
+from linkrank.llm.words import CHUNK_BYTES, Words, mix, pieces, split_words
 
 BANDS, ROWS = 20, 4
 

@@ -19,8 +19,8 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import ArrayType, StructType
 
-from linkrank.context import cut_lineage
-from linkrank.llm.words import bound_batches, kept_in_worker, pieces
+from linkrank.context import bound_batches, cut_lineage
+from linkrank.llm.words import kept_in_worker, pieces
 
 CACHED_WORDS = 700_000
 ENCODED_TOGETHER = 4_096

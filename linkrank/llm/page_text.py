@@ -15,9 +15,8 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import ArrayType, LongType, StringType, StructType
 
-from linkrank.context import cut_lineage
+from linkrank.context import bound_batches, cut_lineage
 from linkrank.llm.markup import joined, match_trees, read_page, text_hash
-from linkrank.llm.words import bound_batches
 
 #: A text is template if it stands in its slot under more than half of the titles of a
 #: host, and under so many at least.

@@ -15,7 +15,8 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import DoubleType
 
-from linkrank.llm.words import CHUNK_BYTES, bound_batches, mix, pieces, split_words
+from linkrank.context import bound_batches
+from linkrank.llm.words import CHUNK_BYTES, mix, pieces, split_words
 
 BUCKETS = 1 << 18
 

@@ -21,8 +21,8 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
-from linkrank.context import cut_lineage
-from linkrank.llm.words import bound_batches, pieces, split_words
+from linkrank.context import bound_batches, cut_lineage
+from linkrank.llm.words import pieces, split_words
 
 BLOCK_BYTES = 4 << 20
 BUCKET_WINDOWS = 2_000_000

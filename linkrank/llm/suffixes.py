@@ -18,8 +18,8 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
-from linkrank.context import cut_lineage
-from linkrank.llm.words import bound_batches, mix, pieces, powers, split_words
+from linkrank.context import bound_batches, cut_lineage
+from linkrank.llm.words import mix, pieces, powers, split_words
 
 #: One word is selected from every so many at least.
 STRETCH = 16

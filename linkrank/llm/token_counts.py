@@ -14,7 +14,8 @@ from pyspark.sql import Column
 from pyspark.sql import functions as F
 from pyspark.sql.types import LongType
 
-from linkrank.llm.words import bound_batches, kept_in_worker
+from linkrank.context import bound_batches
+from linkrank.llm.words import kept_in_worker
 
 CACHED_UNITS = 800_000
 CACHED_LENGTH = 64

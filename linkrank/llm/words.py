@@ -14,11 +14,9 @@ from typing import Any
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import SparkSession
 
 CHUNK_BYTES = 1 << 20
 HASHED_TOGETHER = 1 << 14
-BATCH_SETTING = "spark.sql.execution.arrow.maxBytesPerBatch"
 
 _BASE = np.uint64(0x9E3779B97F4A7C15)
 
@@ -34,17 +32,6 @@ def mix(x: np.ndarray, seed: int = 0) -> np.ndarray:
 _BYTE_VALUES = mix(np.arange(256, dtype=np.uint64), 1)
 
 
-def bound_batches(spark: SparkSession | None = None) -> None:
-    """Let text reach Python in batches of a few megabytes.
-
-    Spark's own bound of 64 MB a batch costs several times that in every task
-    once texts are long.  A session that sets the bound keeps it.
-    """
-    spark = spark or SparkSession.active()
-    if BATCH_SETTING not in spark.conf.getAll:
-        spark.conf.set(BATCH_SETTING, "4m")
-
-
 def kept_in_worker(name: str, make: Callable[[], Any]) -> Any:
     """An object that a Python worker keeps from one task to the next.
 

@@ -5,7 +5,10 @@ from __future__ import annotations
 import base64
 import zlib
 
-from linkrank.functions.codec import inflate_payload
+from pyspark.sql import functions as F
+
+from linkrank.context import BATCH_SETTING
+from linkrank.functions.codec import decode_payload, inflate_payload
 from linkrank.operators.crawl import decode_pages
 
 
@@ -61,3 +64,9 @@ def test_decode_pages_keeps_one_row_per_fetch(spark):
     )
     got = sorted((r.doc_id, r.html, r.decode_ok) for r in decode_pages(crawl).collect())
     assert got == [(1, '<a href="/a">', True), (2, "", False)]
+
+
+def test_payloads_reach_python_in_small_batches(spark):
+    spark.conf.unset(BATCH_SETTING)
+    decode_payload(F.col("payload"))
+    assert spark.conf.get(BATCH_SETTING) == "4m"
