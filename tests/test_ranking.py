@@ -108,3 +108,7 @@ def test_salted_hub_step_adds_every_edge_once(spark, graph):
     assert {r.salt for r in salted.collect()} > {0}
     hubs = R.hub_step(authority, salted, hot, R.Digits.for_sums(6, 3)).collect()
     assert {r.id: float(r.hub) for r in hubs} == {0: 5, 1: 3, 2: 5, 4: 3}
+
+
+def test_cached_partitions_stay_small_as_graphs_grow(spark):
+    assert R.edge_partitions(500_000_000) >= 500
