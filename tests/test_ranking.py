@@ -112,3 +112,12 @@ def test_salted_hub_step_adds_every_edge_once(spark, graph):
 
 def test_cached_partitions_stay_small_as_graphs_grow(spark):
     assert R.edge_partitions(500_000_000) >= 500
+
+
+def test_early_hits_rounds_use_fewer_parts(spark, monkeypatch):
+    used, step = [], R.authority_step
+    monkeypatch.setattr(R, "authority_step", lambda hubs, edges, digits: used.append(digits.whole) or step(hubs, edges, digits))
+    edges = spark.createDataFrame([(0, 1), (1, 0)] * 1000, "src long, dst long")
+    scores = {r.id: (r.authority, r.hub) for r in R.hits(edges, 4).collect()}
+    assert scores == {0: (1e12, 1e12), 1: (1e12, 1e12)}
+    assert used == [1, 1, 2, 2]
