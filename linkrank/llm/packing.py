@@ -13,6 +13,7 @@ from collections.abc import Iterator
 from itertools import chain
 from struct import pack
 
+import numpy as np
 import pyarrow as pa
 from pyspark import TaskContext
 from pyspark.sql import Column, DataFrame
@@ -24,6 +25,7 @@ from linkrank.llm.words import kept_in_worker, pieces
 
 CACHED_WORDS = 700_000
 ENCODED_TOGETHER = 4_096
+WORDS_PER_TEXT = 16
 TASK_TOKENS = 40_000_000
 
 _PIECES = ArrayType(StructType().add("piece", "integer").add("start", "long").add("length", "long").add("ids_crc32", "long"))
@@ -37,26 +39,46 @@ class WordIds(dict):
 
         os.environ["TOKENIZERS_PARALLELISM"] = "false"
         self.tokenizer = Tokenizer.from_str(model)
+        added = self.tokenizer.get_added_tokens_decoder().items()
+        plain = [(i, t.content) for i, t in added if t.special and not (t.lstrip or t.rstrip or t.single_word or t.normalized)]
+        self.mark_id, self.mark = plain[-1] if plain else (None, None)
 
     def add(self, words: set[bytes]) -> None:
         """Look up the words not met yet.  A word and the punctuation after it
         are separate to the tokenizer, and so is case, so both share stems."""
         if len(self) > CACHED_WORDS:
             self.clear()
-        split = {word: self._split(word) for word in words.difference(self)}
-        parts = set(chain.from_iterable(split.values())).difference(self)
-        new = list(parts)
+        split = {word: self._split(word) for word in words if word not in self}
+        new = [part for part in set(chain.from_iterable(split.values())) if part not in self]
         for at in range(0, len(new), ENCODED_TOGETHER):
-            some = new[at : at + ENCODED_TOGETHER]
-            found = self.tokenizer.encode_batch_fast([part.decode() for part in some], add_special_tokens=False)
-            for part, encoding in zip(some, found):
-                ids = encoding.ids
-                self[part] = pack(f"<{len(ids)}I", *ids)
+            self._encode(new[at : at + ENCODED_TOGETHER])
         for word, (stem, tail) in split.items():
-            self[word] = self[stem] + self[tail]
+            if word not in self:
+                self[word] = self[stem] + self[tail] if tail else self[stem]
+
+    def _encode(self, parts: list[bytes]) -> None:
+        """Encode parts, several in one text with a special token behind each, as
+        a text costs the tokenizer more than a word."""
+        texts = [part.decode() for part in parts]
+        if self.mark:
+            runs = (texts[i : i + WORDS_PER_TEXT] for i in range(0, len(texts), WORDS_PER_TEXT))
+            found = self.tokenizer.encode_batch_fast([self.mark.join([*run, ""]) for run in runs], add_special_tokens=False)
+            ids = np.concatenate([np.zeros(0, "<u4"), *(np.array(encoding.ids, "<u4") for encoding in found)])
+            ends = np.flatnonzero(ids == self.mark_id) * 4
+            # There are more if a part holds the special token itself.
+            if len(ends) == len(parts):
+                joined, begin = ids.tobytes(), 0
+                for part, end in zip(parts, ends.tolist()):
+                    self[part] = joined[begin:end]
+                    begin = end + 4
+                return
+        for part, encoding in zip(parts, self.tokenizer.encode_batch_fast(texts, add_special_tokens=False)):
+            self[part] = pack(f"<{len(encoding.ids)}I", *encoding.ids)
 
     @staticmethod
     def _split(word: bytes) -> tuple[bytes, bytes]:
+        if word.isalpha():
+            return word.lower(), b""
         if b"<|" in word:  # may be a special token, which has its own case
             return word, b""
         stem = word.rstrip(b".,;:!?")

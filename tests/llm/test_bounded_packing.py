@@ -2,9 +2,14 @@
 
 from __future__ import annotations
 
+import os
 from collections import defaultdict
+from struct import pack
 
-from linkrank.llm.packing import OpenSequences, pack_best_fit
+import pytest
+
+from linkrank.llm.jobs import tokenizer_path
+from linkrank.llm.packing import OpenSequences, WordIds, pack_best_fit
 
 
 def test_the_fullest_sequence_closes_first():
@@ -29,3 +34,28 @@ def test_no_piece_is_lost_or_overlaps_when_sequences_close(spark):
             assert offset == end
             end += length
         assert end <= 100
+
+
+@pytest.mark.skipif(not os.environ.get("TOKENIZER_DIR"), reason="TOKENIZER_DIR is not set")
+def test_new_words_share_texts():
+    with open(tokenizer_path("word_bpe_49k.json"), encoding="utf-8") as file:
+        known = WordIds(file.read())
+    alone, texts = known.tokenizer, []
+
+    class Counted:
+        def encode_batch_fast(self, some, **options):
+            texts.extend(some)
+            return alone.encode_batch_fast(some, **options)
+
+    known.tokenizer = Counted()
+
+    def check(words):
+        known.add({word.encode() for word in words})
+        for word in words:
+            ids = alone.encode(word, add_special_tokens=False).ids
+            assert known[word.encode()] == pack(f"<{len(ids)}I", *ids)
+
+    check([f"{chr(97 + i % 26)}{chr(97 + i // 26)}{end}" for i in range(500) for end in ("", "é.", "'s", "7!?")])
+    assert len(texts) < 200
+    # Made up: texts that hold special tokens themselves.
+    check(["<|endoftext|>", "One<|endoftext|>two", "<|endoftext", "|>", "Dž", "İx", "é,"])
